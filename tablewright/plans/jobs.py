@@ -29,7 +29,7 @@ from tablewright.functions.rules import (
 from tablewright.functions.text import canonical_company, strip_edges, token_stats, tokenize
 from tablewright.operators import clustering, diff, profile, quality, relational, stats
 from tablewright.operators.classifier import train_and_predict
-from tablewright.operators.indexing import align_by_position, dense_positions
+from tablewright.operators import indexing
 from tablewright.plans import flowers as flower_plans
 from tablewright.plans import survey as survey_plans
 from tablewright.plans.stages import Stage, run_chain
@@ -170,7 +170,7 @@ def exclude_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flower rows numbered densely from 0 in a total, partition-free order."""
     order = ["sepal_length", "sepal_width", "species", "petal_length", "petal_width"]
-    return dense_positions(_flowers(spark, tables_dir), order, position="index")
+    return indexing.dense_positions(_flowers(spark, tables_dir), order, position="index")
 
 
 def flower_filter_and_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,7 +509,7 @@ def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current and stored responses paired by position in response_id order."""
     new = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision")).select("response_id")
     old = _snapshot(spark, tables_dir).select("response_id")
-    return align_by_position(new, old, ["response_id"])
+    return indexing.align_by_position(new, old, ["response_id"])
 
 
 def _diff_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -583,3 +583,224 @@ def quality_gate(spark: SparkSession, tables_dir: str, allow_warnings: bool = Fa
     """The raw survey, unchanged, when its declared checks pass; else an error."""
     checks = quality.checks_from_table(read_table(spark, tables_dir, "quality_checks"), target_table=SURVEY)
     return quality.quality_gate(_survey(spark, tables_dir), checks, allow_warnings, SURVEY)
+
+
+# --------------------------------------------------------------------------
+# Streams over the survey export. Each reads the export's Parquet file(s) as a
+# file stream, runs until it has caught up, and returns its sink read back.
+# --------------------------------------------------------------------------
+
+def _survey_stream(spark: SparkSession, tables_dir: str):
+    from tablewright.streaming import read_survey_stream
+
+    return read_survey_stream(spark, tables_dir, file_glob=f"{SURVEY}.parquet")
+
+
+def survey_clean_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Cleaned survey rows appended as the export arrives (exactly once)."""
+    from tablewright.streaming import clean_stream
+
+    root = _out(spark, work_dir, "survey-clean-stream")
+    return clean_stream(_survey_stream(spark, tables_dir), f"{root}/output", f"{root}/checkpoint")
+
+
+def survey_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """A newest-revision-per-response table kept current by a stream."""
+    from tablewright.streaming import upsert_stream
+
+    root = _out(spark, work_dir, "survey-upsert-stream")
+    return upsert_stream(_survey_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
+
+
+def daily_quality_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streaming per-arrival-day counts of rows and uncleanable answers."""
+    from tablewright.streaming import daily_quality_stream
+
+    root = _out(spark, work_dir, "daily-quality")
+    return daily_quality_stream(_survey_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
+
+
+def responses_per_day_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streaming distinct revisions per submission day and location label."""
+    from tablewright.streaming import revisions_per_day_stream
+
+    root = _out(spark, work_dir, "revisions-per-day")
+    return revisions_per_day_stream(_survey_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
+
+
+def responses_per_day_watermarked(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                                  lateness: str = "2 days") -> DataFrame:
+    """Daily distinct revisions by submission day, final after a lateness allowance."""
+    from tablewright.streaming import watermarked_daily_counts
+
+    root = _out(spark, work_dir, "revisions-watermarked")
+    return watermarked_daily_counts(_survey_stream(spark, tables_dir), f"{root}/output", f"{root}/checkpoint",
+                                    lateness)
+
+
+def run_named_job(spark: SparkSession, tables_dir: str, job: str = "lineitem_filter_and_verify") -> DataFrame:
+    """Run a job by name as the command line does, with a configuration."""
+    from tablewright.plans.cli import run_job
+
+    return run_job(spark, job, {"tables_dir": tables_dir})
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what some jobs return, over the
+# tables registered as views under their names. Spark and DuckDB regex
+# dialects differ: DuckDB needs the 'g' flag to replace every match, its \s
+# lacks the vertical tab (written \x0B here), and lists count from 1.
+# --------------------------------------------------------------------------
+
+_LOCATION_NORMALIZED_SQL = (
+    r"regexp_replace(regexp_replace(regexp_replace(lower(location), ',.*', '', 'g'), "
+    r"'[^a-zA-Z ]', '', 'g'), '[\s\x0B]+$', '', 'g')"
+)
+
+_LOCATION_LABEL_SQL = f"""CASE
+    WHEN location IS NULL THEN 'other'
+    WHEN {_LOCATION_NORMALIZED_SQL} IN ('yonkers', 'the bronx', 'manhattan') THEN 'nyc'
+    WHEN {_LOCATION_NORMALIZED_SQL} = 'maryland' THEN 'dc'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, '.*n.*y.*c.*') THEN 'nyc'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, '.*new y.*') THEN 'nyc'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'ny.*') THEN 'nyc'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 's.*f.*') THEN 'sf'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'w.*dc.*') THEN 'dc'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'dc.*') THEN 'dc'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'wash.*') THEN 'dc'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'brooklyn') THEN 'nyc'
+    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, '.*bay.*') THEN 'sf'
+    ELSE 'other' END"""
+
+_SALARY_DIGITS_SQL = r"regexp_replace(regexp_replace(salary, '\..*', '', 'g'), '[^0-9]', '', 'g')"
+_SALARY_SQL = f"CASE WHEN {_SALARY_DIGITS_SQL} = '' THEN NULL ELSE TRY_CAST({_SALARY_DIGITS_SQL} AS DOUBLE) END"
+
+
+def _tokens_sql(column: str) -> str:
+    return (
+        rf"list_transform(string_split_regex(lower({column}), '[\s\x0B/]'), "
+        rf"lambda x: regexp_replace(x, '[^a-z]', '', 'g'))"
+    )
+
+
+CLEAN_SALARY_SQL = f"SELECT response_id, revision, {_SALARY_SQL} AS salary FROM survey_responses"
+
+CLEAN_EXPERIENCE_SQL = r"""
+SELECT response_id, revision,
+       CASE WHEN regexp_full_match(experience_years,
+                 '[\s\x0B]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\s\x0B]*')
+            THEN TRY_CAST(regexp_replace(experience_years, '^[\s\x0B]+|[\s\x0B]+$', '', 'g') AS DOUBLE)
+       END AS experience
+FROM survey_responses
+"""
+
+CLEAN_LOCATION_SQL = f"SELECT response_id, revision, {_LOCATION_LABEL_SQL} AS location FROM survey_responses"
+
+CLEAN_TITLES_SQL = f"SELECT response_id, revision, {_tokens_sql('title')} AS title_tokens FROM survey_responses"
+
+CLEAN_DEMOGRAPHICS_SQL = (
+    f"SELECT response_id, revision, {_tokens_sql('gender_ethnicity')} AS tokens FROM survey_responses"
+)
+
+EXPLODE_TOKENS_SQL = f"""
+SELECT response_id, revision, CAST(p.pos - 1 AS INTEGER) AS pos, p.token
+FROM (SELECT response_id, revision, {_tokens_sql('gender_ethnicity')} AS t FROM survey_responses) s,
+     LATERAL (SELECT unnest(generate_series(1, len(s.t))) AS pos, unnest(s.t) AS token) p
+"""
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (duties, work_history) FROM survey_responses"
+
+LATEST_REVISION_SQL = """
+SELECT * FROM survey_responses
+QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY revision DESC) = 1
+"""
+
+EXACT_DUPLICATES_SQL = """
+SELECT response_id, revision, CAST(count(*) AS BIGINT) AS copies
+FROM survey_responses GROUP BY ALL HAVING count(*) > 1
+"""
+
+CURRENT_VIEW_SQL = """
+SELECT response_id, revision, submitted_at, title, company, salary, gender_ethnicity, experience_years, location
+FROM survey_responses
+QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY revision DESC) = 1
+"""
+
+SNAPSHOT_READ_SQL = "SELECT * FROM responses_snapshot"
+
+LINEITEM_KEPT_SQL = "SELECT * FROM lineitem WHERE l_returnflag <> 'R'"
+
+CUSTOMER_SQL = "SELECT * FROM customer"
+
+SALARY_SUMMARY_SQL = f"""
+WITH latest AS ({LATEST_REVISION_SQL}),
+cleaned AS (SELECT {_LOCATION_LABEL_SQL} AS location, {_SALARY_SQL} AS salary FROM latest)
+SELECT location, CAST(count(*) AS BIGINT) AS responses, CAST(count(salary) AS BIGINT) AS with_salary,
+       avg(salary) AS mean_salary, min(salary) AS min_salary, max(salary) AS max_salary
+FROM cleaned GROUP BY location
+"""
+
+COMPANY_CANONICAL_SQL = r"""
+WITH c AS (
+  SELECT response_id, company,
+         regexp_replace(regexp_replace(regexp_replace(lower(company), '^[\s\x0B]+|[\s\x0B]+$', '', 'g'),
+                        '[\s\x0B]+', ' ', 'g'), '^the ', '') AS f
+  FROM survey_responses)
+SELECT CASE WHEN f = '' THEN NULL ELSE f END AS canonical,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT response_id) AS BIGINT) AS responses,
+       CAST(count(DISTINCT company) AS BIGINT) AS variants
+FROM c GROUP BY 1
+"""
+
+LATE_ARRIVAL_SQL = """
+SELECT CAST(submitted_at AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(epoch_us(received_at) - epoch_us(submitted_at) > CAST(172800000000 AS BIGINT)) AS BIGINT) AS late_rows,
+       CAST(count_if(received_at < submitted_at) AS BIGINT) AS early_rows,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(submitted_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM survey_responses GROUP BY 1
+"""
+
+TITLE_TOKEN_FREQUENCY_SQL = f"""
+WITH latest AS ({LATEST_REVISION_SQL}),
+tokens AS (SELECT unnest({_tokens_sql('title')}) AS token FROM latest),
+counts AS (SELECT token, CAST(count(*) AS BIGINT) AS occurrences FROM tokens WHERE token <> '' GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, token) AS INTEGER) AS rank, token, occurrences
+FROM counts ORDER BY occurrences DESC, token LIMIT 100
+"""
+
+DOCUMENT_TOKENS_SQL = f"""
+WITH t AS (SELECT doc_id, {_tokens_sql('text')} AS pieces FROM documents)
+SELECT doc_id, CAST(len(pieces) AS INTEGER) AS tokens,
+       CAST(len(list_filter(pieces, lambda x: length(x) > 0)) AS INTEGER) AS nonempty_tokens,
+       CAST(list_sum(list_transform(pieces, lambda x: length(x))) AS BIGINT) AS letters
+FROM t
+"""
+
+DIFF_COUNTS_SQL = f"""
+WITH n AS ({CURRENT_VIEW_SQL}), s AS (SELECT * FROM responses_snapshot),
+j AS (SELECT n.*, s.revision AS s_revision, s.submitted_at AS s_submitted_at, s.title AS s_title,
+             s.company AS s_company, s.salary AS s_salary, s.gender_ethnicity AS s_gender_ethnicity,
+             s.experience_years AS s_experience_years, s.location AS s_location
+      FROM n JOIN s USING (response_id))
+SELECT * FROM (VALUES
+  ('revision', (SELECT CAST(count_if(revision IS DISTINCT FROM s_revision) AS BIGINT) FROM j)),
+  ('submitted_at', (SELECT CAST(count_if(submitted_at IS DISTINCT FROM s_submitted_at) AS BIGINT) FROM j)),
+  ('title', (SELECT CAST(count_if(title IS DISTINCT FROM s_title) AS BIGINT) FROM j)),
+  ('company', (SELECT CAST(count_if(company IS DISTINCT FROM s_company) AS BIGINT) FROM j)),
+  ('salary', (SELECT CAST(count_if(salary IS DISTINCT FROM s_salary) AS BIGINT) FROM j)),
+  ('gender_ethnicity', (SELECT CAST(count_if(gender_ethnicity IS DISTINCT FROM s_gender_ethnicity) AS BIGINT) FROM j)),
+  ('experience_years', (SELECT CAST(count_if(experience_years IS DISTINCT FROM s_experience_years) AS BIGINT) FROM j)),
+  ('location', (SELECT CAST(count_if(location IS DISTINCT FROM s_location) AS BIGINT) FROM j))
+) AS t(column_name, changed)
+"""
+
+ALIGN_BY_POSITION_SQL = f"""
+WITH n AS (SELECT response_id, row_number() OVER (ORDER BY response_id) - 1 AS idx
+           FROM (SELECT DISTINCT response_id FROM survey_responses)),
+s AS (SELECT response_id, row_number() OVER (ORDER BY response_id) - 1 AS idx FROM responses_snapshot)
+SELECT CAST(coalesce(n.idx, s.idx) AS BIGINT) AS "index", n.response_id AS new_response_id,
+       s.response_id AS stored_response_id
+FROM n FULL OUTER JOIN s ON n.idx = s.idx
+"""

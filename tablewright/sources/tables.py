@@ -61,3 +61,15 @@ def with_fixed_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project ``df`` onto ``schema``: the named columns, in order, cast to the
     declared types. Missing columns are an error; extra columns are dropped."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Full schema of the survey export as delivered (streams need it up front).
+SURVEY_EXPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("submitted_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+    + [T.StructField(c, T.StringType()) for c in SURVEY_ANSWERS]
+)

@@ -1,0 +1,40 @@
+"""Each job that has reference SQL returns what the SQL returns (DuckDB)."""
+
+from __future__ import annotations
+
+import pytest
+
+from tablewright.plans import jobs
+from tests.compare import assert_same, duckdb_rows, spark_rows
+
+TABLES = ["survey_responses", "responses_snapshot", "lineitem", "customer", "documents"]
+
+CASES = [
+    (jobs.clean_salary, jobs.CLEAN_SALARY_SQL),
+    (jobs.clean_experience, jobs.CLEAN_EXPERIENCE_SQL),
+    (jobs.clean_location, jobs.CLEAN_LOCATION_SQL),
+    (jobs.clean_titles, jobs.CLEAN_TITLES_SQL),
+    (jobs.clean_demographics, jobs.CLEAN_DEMOGRAPHICS_SQL),
+    (jobs.explode_tokens, jobs.EXPLODE_TOKENS_SQL),
+    (jobs.drop_columns, jobs.DROP_COLUMNS_SQL),
+    (jobs.survey_latest_revision, jobs.LATEST_REVISION_SQL),
+    (jobs.survey_exact_duplicates, jobs.EXACT_DUPLICATES_SQL),
+    (jobs.snapshot_write, jobs.CURRENT_VIEW_SQL),
+    (jobs.snapshot_read, jobs.SNAPSHOT_READ_SQL),
+    (jobs.lineitem_filter_and_verify, jobs.LINEITEM_KEPT_SQL),
+    (jobs.csv_roundtrip, jobs.CUSTOMER_SQL),
+    (jobs.salary_summary_by_location, jobs.SALARY_SUMMARY_SQL),
+    (jobs.company_canonical_counts, jobs.COMPANY_CANONICAL_SQL),
+    (jobs.late_arrival_counts, jobs.LATE_ARRIVAL_SQL),
+    (jobs.title_token_frequency, jobs.TITLE_TOKEN_FREQUENCY_SQL),
+    (jobs.document_tokens, jobs.DOCUMENT_TOKENS_SQL),
+    (jobs.diff_counts, jobs.DIFF_COUNTS_SQL),
+    (jobs.align_by_position, jobs.ALIGN_BY_POSITION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
+    tables_dir = f"{data_root}/{scale}"
+    assert_same(spark_rows(job(spark, tables_dir)), duckdb_rows(sql, tables_dir, TABLES))
