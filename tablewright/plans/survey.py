@@ -161,8 +161,11 @@ def publish_stages(spark: SparkSession, raw: DataFrame, folder: str, stages=ENRI
     """Write each stage's output as a named catalog table and list them.
 
     Stage k reads the table written by stage k-1, so every stage runs once.
-    Each table is registered as ``<prefix><stage name>`` (in ``database`` when
-    given) over its own Parquet folder. Returns one row per stage:
+    Each stage is written to its own new Parquet folder under ``folder`` and
+    registered as the external table ``<prefix><stage name>`` (in ``database``
+    when given). An earlier external registration of that name is replaced;
+    dropping an external table removes only its catalog entry, never files. A
+    managed table of that name is an error. Returns one row per stage:
     stage_order, stage_name, row_count, columns.
     """
     catalogue = []
@@ -171,13 +174,23 @@ def publish_stages(spark: SparkSession, raw: DataFrame, folder: str, stages=ENRI
         table = f"{prefix}{stage.name}"
         name = f"{database}.{table}" if database else table
         path = f"{folder.rstrip('/')}/{i:02d}-{stage.name}"
-        stage(current).write.format("parquet").option("path", path).mode("overwrite").saveAsTable(name)
+        stage(current).write.mode("errorifexists").parquet(path)
+        _register_external(spark, name, path)
         current = spark.table(name)
         catalogue.append((i, name, current.count(), list(current.columns)))
     schema = "stage_order int, stage_name string, row_count bigint, columns array<string>"
     return spark.createDataFrame(catalogue, schema)
 
 
+def _register_external(spark: SparkSession, name: str, path: str) -> None:
+    """Register the Parquet folder ``path`` as the external table ``name``."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def merge_latest(target: DataFrame, updates: DataFrame, key: str = KEY, order: str = REVISION) -> DataFrame:
     """Upsert ``updates`` into ``target`` by ``key``, keeping the newest revision.
 

@@ -59,10 +59,15 @@ class CommitLog:
 class VersionedTable:
     """A table whose every version is a separate Parquet folder.
 
+    Versions live under ``<root>/_versions/`` and the commit records under
+    ``<root>/_commits/``; both names start with ``_``, which Spark's file
+    listing skips, so the root never reads as a mixed Parquet folder. Records
+    hold folder names relative to the root, so the whole table can be moved.
+
     ``commit`` writes a new version beside the old ones and then records it;
     ``read`` returns the newest recorded version. Replacing the table is
     therefore atomic for readers, and a reader may keep using an older version
-    while a writer produces the next.
+    while a writer produces the next. Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -74,27 +79,37 @@ class VersionedTable:
         records = self.log.records()
         return records[-1] if records else None
 
+    def version_path(self, record: dict) -> str:
+        return f"{self.root}/{record['path']}"
+
     def read(self) -> DataFrame | None:
         latest = self.latest()
         if latest is None:
             return None
-        return self.spark.read.parquet(latest["path"])
+        return self.spark.read.parquet(self.version_path(latest))
 
     def commit(self, df: DataFrame, step: str = "commit", info: dict | None = None) -> DataFrame:
         """Write ``df`` as the next version and return it read back."""
         latest = self.latest()
         version = 0 if latest is None else latest["version"] + 1
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        written = self.spark.read.parquet(path)
+        name = f"_versions/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(f"{self.root}/{name}")
+        written = self.spark.read.parquet(f"{self.root}/{name}")
         rows = written.count()
-        self.log.append(step, version, path, rows, info)
+        self.log.append(step, version, name, rows, info)
         return written
 
     def committed_steps(self) -> set[str]:
         return {r["step"] for r in self.log.records()}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` on its Hadoop file system."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

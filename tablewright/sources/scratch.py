@@ -17,11 +17,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Return the shared scratch folder, setting a local one only when unset."""
+    """Return the shared scratch folder, setting a local one only when unset.
+
+    A machine-local folder is only usable when every task runs on this
+    machine, so it is created only for a ``local`` master; a cluster session
+    without ``spark.checkpoint.dir`` is an error.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="tablewright-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():

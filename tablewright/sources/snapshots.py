@@ -1,8 +1,19 @@
 """Named Parquet snapshots of a table.
 
-A snapshot is a Parquet folder at a location on any Hadoop file system. Reading
-a location where nothing is stored raises ``SnapshotNotFound``, which callers
-can tell apart from every other read error.
+A snapshot lives at a location on any Hadoop file system. Two layouts read
+the same way:
+
+- a plain Parquet file or folder (a snapshot stored by another tool);
+- a versioned snapshot written by ``write_snapshot``: every write adds a new
+  version folder and then a commit record (see ``VersionedTable``), and the
+  newest recorded version is the snapshot. Writing never deletes anything, so
+  a crashed write leaves the previous snapshot readable, and a folder that
+  was only partly written is never read.
+
+Reading a location where nothing is stored raises ``SnapshotNotFound``, which
+callers can tell apart from every other read error. Writing to a location
+that holds data this module did not write raises ``SnapshotLocationInUse``
+rather than replacing it.
 """
 
 from __future__ import annotations
@@ -10,6 +21,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources.commits import VersionedTable, path_exists
+
 
 class SnapshotNotFound(LookupError):
     """Nothing is stored at the snapshot location."""
@@ -19,8 +32,22 @@ class SnapshotNotFound(LookupError):
         self.location = location
 
 
+class SnapshotLocationInUse(FileExistsError):
+    """The location holds data that was not written as a versioned snapshot."""
+
+    def __init__(self, location: str):
+        super().__init__(
+            f"{location} holds data that is not a versioned snapshot; choose another location"
+        )
+        self.location = location
+
+
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """Read the snapshot at ``location`` with the schema it was stored with."""
+    versions = VersionedTable(spark, location)
+    stored = versions.read()
+    if stored is not None:
+        return stored
     try:
         return spark.read.parquet(location)
     except AnalysisException as err:
@@ -30,7 +57,23 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, location: str) -> DataFrame:
-    """Store ``df`` as the snapshot at ``location``, replacing what was there,
-    and return the snapshot read back from the location."""
-    df.write.mode("overwrite").parquet(location)
-    return read_snapshot(df.sparkSession, location)
+    """Store ``df`` as the snapshot at ``location`` and return it read back.
+
+    The new version supersedes every earlier one: reads see only its rows.
+    """
+    spark = df.sparkSession
+    versions = VersionedTable(spark, location)
+    if versions.latest() is None and path_exists(spark, location) and _holds_plain_data(spark, location):
+        raise SnapshotLocationInUse(location)
+    return versions.commit(df, step="snapshot")
+
+
+def _holds_plain_data(spark: SparkSession, location: str) -> bool:
+    """True when the location has entries other than the versioned layout's
+    own ``_commits`` and ``_versions`` folders."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(jvm_path):
+        return True
+    names = {status.getPath().getName() for status in fs.listStatus(jvm_path)}
+    return bool(names - {"_commits", "_versions"})

@@ -73,8 +73,11 @@ def test_many_checks_one_aggregate(spark):
     assert (rows[3]["passing"], rows[3]["status"]) == (1, "Error")
     assert (rows[4]["considered"], rows[4]["ratio"], rows[4]["status"]) == (2, 0.5, "Success")
     # One aggregate: a single shuffle-free scan plus one final aggregation.
-    plan = report._jdf.queryExecution().executedPlan().toString()
+    # With adaptive execution the plan text lists the final and the initial
+    # plan; only the final one runs.
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("HashAggregate") <= 2
+    assert plan.count("Exchange") <= 1
 
 
 def test_value_breakdown_sums_to_rows(spark):

@@ -15,7 +15,12 @@ from tablewright.operators.diff import (
     schema_compare,
     snapshot_check,
 )
-from tablewright.sources.snapshots import SnapshotNotFound, read_snapshot, write_snapshot
+from tablewright.sources.snapshots import (
+    SnapshotLocationInUse,
+    SnapshotNotFound,
+    read_snapshot,
+    write_snapshot,
+)
 
 SCHEMA = "id long, name string, score double, at timestamp_ntz"
 ROWS = [
@@ -48,6 +53,15 @@ def test_write_replaces_previous_snapshot(spark, workdir):
     write_snapshot(table(spark), loc)
     again = write_snapshot(table(spark, ROWS[:1]), loc)
     assert again.count() == 1
+    assert read_snapshot(spark, loc).count() == 1
+
+
+def test_write_refuses_data_it_did_not_write(spark, workdir):
+    loc = f"{workdir}/plain"
+    table(spark).write.parquet(loc)
+    with pytest.raises(SnapshotLocationInUse):
+        write_snapshot(table(spark, ROWS[:1]), loc)
+    assert read_snapshot(spark, loc).count() == 4
 
 
 def test_changes_are_found(spark):
