@@ -136,6 +136,10 @@ def first_known(tokens: Column | str, rules: RuleList) -> Column:
     Returns a struct ``(token, label)``: the first token, in token order, whose
     label is not the list's default; else the last token with the default
     label. A null or empty list gives null. Token order beats rule order.
+
+    Each token is classified once. Callers that need both fields should put
+    the struct in its own column first and then read the fields, so that the
+    classification is not repeated per field.
     """
     t = _col(tokens)
     labelled = F.transform(
@@ -145,11 +149,7 @@ def first_known(tokens: Column | str, rules: RuleList) -> Column:
     fallback = F.struct(
         F.get(t, F.size(t) - 1).alias("token"), F.lit(rules.default).alias("label")
     )
-    return (
-        F.when(t.isNull() | (F.size(t) == 0), F.lit(None))
-        .when(F.size(known) > 0, F.get(known, 0))
-        .otherwise(fallback)
-    )
+    return F.when(F.size(t) > 0, F.coalesce(F.get(known, 0), fallback))
 
 
 def ethnicity_of(text: Column | str, rules: RuleList = ETHNICITY_RULES) -> Column:

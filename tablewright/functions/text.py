@@ -31,11 +31,15 @@ def tokenize(c: Column | str) -> Column:
 
 
 def token_stats(tokens: Column | str) -> tuple[Column, Column, Column]:
-    """Return (pieces, non-empty pieces, total letters) of a token array."""
+    """Return (pieces, non-empty pieces, total letters) of a token array.
+
+    Built from array built-ins (no lambda), so it stays in generated code.
+    A null array gives null for all three.
+    """
     t = _col(tokens)
     pieces = F.size(t)
-    nonempty = F.size(F.filter(t, lambda x: F.length(x) > 0))
-    letters = F.aggregate(t, F.lit(0).cast("bigint"), lambda acc, x: acc + F.length(x))
+    nonempty = F.size(F.array_remove(t, ""))
+    letters = F.length(F.array_join(t, "")).cast("bigint")
     none = t.isNull()
     return (
         F.when(none, None).otherwise(pieces),

@@ -400,11 +400,11 @@ def title_family_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     family = rules_from_table(table, "title_family")
     seniority = rules_from_table(table, "seniority")
     latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "title"))
-    t = tokenize("title")
-    return latest.select(
+    tokens = latest.select("response_id", tokenize("title").alias("t"))
+    return tokens.select(
         "response_id",
-        first_known(t, family)["label"].alias("title_family"),
-        first_known(t, seniority)["label"].alias("seniority"),
+        first_known("t", family)["label"].alias("title_family"),
+        first_known("t", seniority)["label"].alias("seniority"),
     )
 
 
@@ -429,8 +429,10 @@ def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The survey tokenizer on long documents: pieces, non-empty pieces, letters."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    pieces, nonempty, letters = token_stats(tokenize("text"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", tokenize("text").alias("pieces"))
+    # The token array is its own projection; the optimizer keeps an expensive
+    # expression that is used three times computed once instead of inlining it.
+    pieces, nonempty, letters = token_stats("pieces")
     return docs.select("doc_id", pieces.cast("int").alias("tokens"), nonempty.cast("int").alias("nonempty_tokens"),
                        letters.cast("bigint").alias("letters"))
 

@@ -69,8 +69,12 @@ def add_ethnicity(df: DataFrame, tokens: str = "gender_ethnicity") -> DataFrame:
     """Add ``genEth`` (the deciding token) and ``ethnicity`` (its label): the
     first token with a known label, else the last token and the default label;
     a null token list gives null for both."""
-    decided = first_known(F.col(tokens), ETHNICITY_RULES)
-    return df.select("*", decided["token"].alias("genEth"), decided["label"].alias("ethnicity"))
+    decided = df.select("*", first_known(F.col(tokens), ETHNICITY_RULES).alias("_tw_decided"))
+    return decided.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.col("_tw_decided.token").alias("genEth"),
+        F.col("_tw_decided.label").alias("ethnicity"),
+    )
 
 
 # The survey cleaning stages, in order. Stage one is the raw table itself.
