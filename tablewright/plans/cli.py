@@ -50,6 +50,20 @@ def run_job(spark: SparkSession, name: str, config: dict) -> DataFrame:
     return result
 
 
+def load_config(spark: SparkSession, path: str) -> dict:
+    """Read a JSON configuration from any Hadoop file system path (a file, or a
+    folder holding one text file)."""
+    texts = [r[0] for r in spark.read.text(path, wholetext=True).limit(2).collect()]
+    if len(texts) != 1:
+        raise ValueError(f"{path} must hold exactly one configuration file")
+    return json.loads(texts[0])
+
+
+def run_job_from_config(spark: SparkSession, name: str, config_path: str) -> DataFrame:
+    """Run job ``name`` with the JSON configuration stored at ``config_path``."""
+    return run_job(spark, name, load_config(spark, config_path))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))

@@ -640,11 +640,22 @@ def responses_per_day_watermarked(spark: SparkSession, tables_dir: str, work_dir
                                     lateness)
 
 
-def run_named_job(spark: SparkSession, tables_dir: str, job: str = "lineitem_filter_and_verify") -> DataFrame:
-    """Run a job by name as the command line does, with a configuration."""
-    from tablewright.plans.cli import run_job
+def run_named_job(spark: SparkSession, tables_dir: str, job: str = "lineitem_filter_and_verify",
+                  config_path: str | None = None) -> DataFrame:
+    """Run a job by name from a configuration file, as the command line does.
 
-    return run_job(spark, job, {"tables_dir": tables_dir})
+    Without ``config_path`` a configuration naming ``tables_dir`` is written to
+    a new folder in the scratch folder first.
+    """
+    import json
+
+    from tablewright.plans.cli import run_job_from_config
+
+    if config_path is None:
+        config_path = new_folder(spark, "job-config")
+        text = json.dumps({"tables_dir": tables_dir})
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(config_path)
+    return run_job_from_config(spark, job, config_path)
 
 
 # --------------------------------------------------------------------------
