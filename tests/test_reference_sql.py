@@ -7,7 +7,8 @@ import pytest
 from tablewright.plans import jobs
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
-TABLES = ["survey_responses", "responses_snapshot", "lineitem", "customer", "documents"]
+TABLES = ["survey_responses", "responses_snapshot", "lineitem", "customer", "documents", "flower_lines",
+          "label_rules"]
 
 CASES = [
     (jobs.clean_salary, jobs.CLEAN_SALARY_SQL),
@@ -30,6 +31,42 @@ CASES = [
     (jobs.document_tokens, jobs.DOCUMENT_TOKENS_SQL),
     (jobs.diff_counts, jobs.DIFF_COUNTS_SQL),
     (jobs.align_by_position, jobs.ALIGN_BY_POSITION_SQL),
+    (jobs.survey_clean, jobs.SURVEY_CLEAN_SQL),
+    (jobs.survey_enrich, jobs.SURVEY_ENRICH_SQL),
+    (jobs.sorted_preview, jobs.SORTED_PREVIEW_SQL),
+    (jobs.stage_chain, jobs.STAGE_CHAIN_SQL),
+    (jobs.first_known_label, jobs.FIRST_KNOWN_LABEL_SQL),
+    (jobs.first_known_by_key, jobs.FIRST_KNOWN_BY_KEY_SQL),
+    (jobs.attach_labels, jobs.ATTACH_LABELS_SQL),
+    (jobs.ethnicity_distribution, jobs.ETHNICITY_DISTRIBUTION_SQL),
+    (jobs.classify_location, jobs.CLASSIFY_LOCATION_SQL),
+    (jobs.classify_tokens, jobs.CLASSIFY_TOKENS_SQL),
+    (jobs.salary_outliers, jobs.SALARY_OUTLIERS_SQL),
+    (jobs.diff_cells, jobs.DIFF_CELLS_SQL),
+    (jobs.table_diff_by_key, jobs.TABLE_DIFF_BY_KEY_SQL),
+    (jobs.snapshot_check, jobs.SNAPSHOT_CHECK_SQL),
+    (jobs.schema_compare, jobs.SCHEMA_COMPARE_SQL),
+    (jobs.table_diff, jobs.TABLE_DIFF_SQL),
+    (jobs.column_profile, jobs.COLUMN_PROFILE_SQL),
+    (jobs.survey_validate_quarantine, jobs.SURVEY_VALIDATE_QUARANTINE_SQL),
+    (jobs.survey_latest_merge, jobs.SURVEY_LATEST_MERGE_SQL),
+    (jobs.survey_upsert_stream, jobs.LATEST_REVISION_SQL),
+    (jobs.survey_clean_stream, jobs.SURVEY_CLEAN_SQL),
+    (jobs.survey_clean_resumable, jobs.SURVEY_CLEAN_SQL),
+    (jobs.daily_quality_metrics, jobs.DAILY_QUALITY_SQL),
+    (jobs.responses_per_day_stream, jobs.RESPONSES_PER_DAY_SQL),
+    (jobs.quality_gate, jobs.SURVEY_TABLE_SQL),
+    (jobs.survey_csv_roundtrip, jobs.SURVEY_ANSWERS_SQL),
+    (jobs.run_named_job, jobs.LINEITEM_KEPT_SQL),
+    (jobs.csv_scan, jobs.CSV_SCAN_SQL),
+    (jobs.exclude_value, jobs.EXCLUDE_VALUE_SQL),
+    (jobs.check_allowed_values, jobs.CHECK_ALLOWED_VALUES_SQL),
+    (jobs.compliance_ratio, jobs.COMPLIANCE_RATIO_SQL),
+    (jobs.flower_distinct_rows, jobs.FLOWER_DISTINCT_ROWS_SQL),
+    (jobs.species_measure_summary, jobs.SPECIES_MEASURE_SUMMARY_SQL),
+    (jobs.row_index, jobs.ROW_INDEX_SQL),
+    (jobs.classify_by_rule_table, jobs.CLASSIFY_BY_RULE_TABLE_SQL),
+    (jobs.title_family_label, jobs.TITLE_FAMILY_LABEL_SQL),
 ]
 
 
