@@ -80,6 +80,14 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def _sketch_input(c, dt: T.DataType):
+    """The value as text for a Theta sketch. Sketches skip empty strings, so
+    every value gets the same one-character prefix: distinct values stay
+    distinct and the empty string is counted like any other value."""
+    text = c if _is_text(dt) else c.cast("string")
+    return F.concat(F.lit("v"), text)
+
+
 def approx_column_profile(df: DataFrame, lg_nominal: int = 12) -> DataFrame:
     """Cheap profile: column_name, rows, nulls (exact) and approx_distinct
     (Theta sketch estimate; exact below 2**lg_nominal distinct values)."""
@@ -87,9 +95,8 @@ def approx_column_profile(df: DataFrame, lg_nominal: int = 12) -> DataFrame:
     items = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        text = c if _is_text(f.dataType) else c.cast("string")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append(F.theta_sketch_agg(text, lg_nominal).alias(f"s{i}"))
+        aggs.append(F.theta_sketch_agg(_sketch_input(c, f.dataType), lg_nominal).alias(f"s{i}"))
         items.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
@@ -102,5 +109,7 @@ def approx_column_profile(df: DataFrame, lg_nominal: int = 12) -> DataFrame:
 
 
 def approx_distinct(c, lg_nominal: int = 14):
-    """A distinct-count estimate of a column (Theta sketch; exact while small)."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_nominal)).cast("bigint")
+    """A distinct-count estimate of a column's non-null values (Theta sketch;
+    exact while small). The empty string counts as a value."""
+    text = F.concat(F.lit("v"), c.cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(text, lg_nominal)).cast("bigint")
