@@ -25,7 +25,9 @@ def train_and_predict(rows: DataFrame, features: Sequence[str], label: str, held
     """
     marked = rows.withColumn("held_out", held_out)
     train = marked.filter(~F.col("held_out"))
-    indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="error")
+    # Held-out rows may carry labels that no training row has; "keep" indexes
+    # them instead of failing, and the model never predicts them.
+    indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(features), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     model_stage = LogisticRegression(featuresCol="_features", labelCol="_label",
