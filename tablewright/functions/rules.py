@@ -54,6 +54,14 @@ class RuleList:
     default: str
     null_label: str | None = field(default=None)
 
+    @property
+    def labels(self) -> tuple[str, ...]:
+        """Every label the list can give, the default included."""
+        seen = dict.fromkeys([r.label for r in self.rules] + [self.default])
+        if self.null_label is not None:
+            seen[self.null_label] = None
+        return tuple(seen)
+
     def classify(self, c: Column | str) -> Column:
         """Label each value by the first matching rule; no match gives the default.
 

@@ -32,6 +32,7 @@ def dense_positions(
     order: list[str | Column],
     group: list[str] | None = None,
     position: str = "index",
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``position``: the 0-based place of each row in ``order``, counted
     separately per ``group`` when given. Positions run 0..n-1 without gaps.
@@ -40,6 +41,10 @@ def dense_positions(
     Rows that tie on every order key take consecutive positions in an
     unspecified order, so include enough columns to make the order total when
     the positions must be reproducible.
+
+    The offsets table has one row per sorted partition (and group). Without
+    groups, or with ``few_groups`` (the caller knows there are few), its size
+    is bounded by the partition count and it is broadcast.
     """
     group = group or []
     keys = _sort_keys([*group, *order])
@@ -56,6 +61,8 @@ def dense_positions(
     offsets = sizes.select(
         _PID, *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
+    if not group or few_groups:
+        offsets = F.broadcast(offsets)
     joined = staged.join(offsets, on=[_PID, *group], how="inner")
     pos = (F.col("_offset") + F.col(_MID) - F.col("_first")).alias(position)
     return joined.select(pos, *df.columns)

@@ -30,23 +30,35 @@ def summary_by(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequence[float],
-                    names: Sequence[str]) -> DataFrame:
-    """Per group, the quantiles of ``value`` with linear interpolation: sort
-    the n values, take position p(n-1) from 0, interpolate between neighbours.
-
-    Null values are ignored; groups without values have no row.
-    """
-    vals = df.select(group, value).filter(F.col(value).isNotNull())
-    ranked = dense_positions(vals, [value], group=[group], position="_pos")
-    sizes = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+def rank_values(df: DataFrame, group: str, value: str, position: str = "_pos",
+                few_groups: bool = False) -> DataFrame:
+    """The rows with a non-null ``value``, each with its dense 0-based
+    ``position`` among its group's values in ascending order. All columns are
+    kept, and the ranked rows are stored once, so later uses read them back
+    instead of recomputing the input."""
+    return dense_positions(df.filter(F.col(value).isNotNull()), [value], group=[group], position=position,
+                           few_groups=few_groups)
+
+
+def quantiles_of_ranked(ranked: DataFrame, group: str, value: str, probabilities: Sequence[float],
+                        names: Sequence[str], position: str = "_pos", few_groups: bool = False) -> DataFrame:
+    """Per group of ``rank_values`` output: n and the quantiles of ``value``
+    with linear interpolation (position p(n-1) from 0, interpolated between
+    neighbours). Only the rows at the wanted positions are picked; a group's
+    values are never gathered. ``few_groups`` says the number of groups is
+    known to be small, so the table of wanted positions is broadcast."""
+    sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     wanted = []
     for p in probabilities:
         h = (F.col("_n") - 1) * F.lit(float(p))
         wanted += [F.floor(h), F.ceil(h)]
-    needed = sizes.select(group, "_n", F.explode(F.array_distinct(F.array(*wanted))).alias("_pos"))
-    picked = ranked.join(needed, on=[group, "_pos"], how="inner")
-    at = picked.groupBy(group, "_n").agg(F.map_from_entries(F.collect_list(F.struct("_pos", value))).alias("_v"))
+    needed = sizes.select(group, "_n", F.explode(F.array_distinct(F.array(*wanted))).alias(position))
+    if few_groups:
+        needed = F.broadcast(needed)
+    picked = ranked.select(group, position, value).join(needed, on=[group, position], how="inner")
+    at = picked.groupBy(group, "_n").agg(
+        F.map_from_entries(F.collect_list(F.struct(position, value))).alias("_v")
+    )
     outs = []
     for p, name in zip(probabilities, names):
         h = (F.col("_n") - 1) * F.lit(float(p))
@@ -56,6 +68,17 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequen
     return at.select(group, F.col("_n").alias("n"), *outs)
 
 
+def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequence[float],
+                    names: Sequence[str], few_groups: bool = False) -> DataFrame:
+    """Per group, the quantiles of ``value`` with linear interpolation: sort
+    the n values, take position p(n-1) from 0, interpolate between neighbours.
+
+    Null values are ignored; groups without values have no row.
+    """
+    ranked = rank_values(df.select(group, value), group, value, few_groups=few_groups)
+    return quantiles_of_ranked(ranked, group, value, probabilities, names, few_groups=few_groups)
+
+
 def approx_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequence[float],
                      names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Per group, approximate quantiles of ``value`` that are values of the
@@ -71,16 +94,29 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probabilities: Seque
     )
 
 
-def iqr_outliers(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFrame:
+def iqr_outliers(df: DataFrame, group: str, value: str, k: float = 1.5,
+                 groups: Sequence[str] | None = None) -> DataFrame:
     """Rows whose ``value`` lies below q1 - k(q3 - q1) or above q3 + k(q3 - q1)
-    of their group, with q1 and q3 attached. The bounds table has one row per
-    group and is joined back on the group key."""
-    bounds = exact_quantiles(df, group, value, [0.25, 0.75], ["q1", "q3"])
+    of their group, with q1 and q3 attached.
+
+    The rows are ranked and stored once; the bounds are computed from the
+    stored ranking and joined back to it. ``groups``, when given, is the full
+    set of values the group column can take (for example the labels of a rule
+    list): the bounds table then has at most that many rows and is broadcast,
+    so a group holding a third of all rows is never shuffled into one task.
+    Without it the join is left to adaptive execution.
+    """
+    few = groups is not None
+    ranked = rank_values(df, group, value, few_groups=few)
+    bounds = quantiles_of_ranked(ranked, group, value, [0.25, 0.75], ["q1", "q3"], few_groups=few)
+    bounds = bounds.select(group, "q1", "q3")
+    if few:
+        bounds = F.broadcast(bounds)
     iqr = F.col("q3") - F.col("q1")
     v = F.col(value)
     return (
-        df.filter(v.isNotNull())
-        .join(bounds.select(group, "q1", "q3"), on=group, how="inner")
+        ranked.drop("_pos")
+        .join(bounds, on=group, how="inner")
         .filter((v < F.col("q1") - k * iqr) | (v > F.col("q3") + k * iqr))
     )
 

@@ -146,9 +146,10 @@ def first_known_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest revision per response, left-joined with its ethnicity label."""
-    latest = survey_plans.latest_revisions(
-        _survey(spark, tables_dir).select("response_id", "revision", "company", "location", "gender_ethnicity")
-    )
+    survey = _survey(spark, tables_dir).select("response_id", "revision", "company", "location", "gender_ethnicity")
+    # response_id is never null. Saying so up front gives both sides of the
+    # join the same plan, so the newest revisions are shuffled once and reused.
+    latest = survey_plans.latest_revisions(survey.filter(F.col("response_id").isNotNull()))
     labels = labelled_tokens_by_key(latest)
     return latest.select("response_id", "revision", "company", "location").join(labels, "response_id", "left")
 
@@ -328,7 +329,10 @@ def salary_quantiles_by_location_approx(spark: SparkSession, tables_dir: str) ->
 
 def salary_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses whose salary lies outside 1.5 IQR of their location's quartiles."""
-    out = stats.iqr_outliers(_latest_salaries(spark, tables_dir), "location", "salary")
+    # Location labels come from a fixed rule list, so the bounds table has at
+    # most one row per label and is broadcast.
+    out = stats.iqr_outliers(_latest_salaries(spark, tables_dir), "location", "salary",
+                             groups=LOCATION_RULES.labels)
     return out.select("response_id", "location", "salary", "q1", "q3")
 
 
