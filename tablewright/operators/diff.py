@@ -79,11 +79,17 @@ def common_columns(new: DataFrame, stored: DataFrame, exclude: list[str] = ()) -
     ]
 
 
-def join_on_key(new: DataFrame, stored: DataFrame, key: list[str], how: str) -> DataFrame:
-    """Join two tables on ``key``; each side's other columns are kept as one
-    struct (``_tw_new`` / ``_tw_old``) so their names never collide."""
-    n = new.select(*key, F.struct(*[F.col(c) for c in new.columns]).alias(_NEW))
-    s = stored.select(*key, F.struct(*[F.col(c) for c in stored.columns]).alias(_OLD))
+def join_on_key(new: DataFrame, stored: DataFrame, key: list[str], how: str,
+                columns: list[str] | None = None) -> DataFrame:
+    """Join two tables on ``key``; each side's ``columns`` (all by default) are
+    kept as one struct (``_tw_new`` / ``_tw_old``) so their names never
+    collide. The struct is never null for a row that exists, so a null struct
+    marks a key missing on that side. Carrying only the compared columns keeps
+    other (possibly long) columns out of the shuffle."""
+    ncols = new.columns if columns is None else columns
+    scols = stored.columns if columns is None else columns
+    n = new.select(*key, F.struct(*[F.col(f"`{c}`") for c in ncols]).alias(_NEW))
+    s = stored.select(*key, F.struct(*[F.col(f"`{c}`") for c in scols]).alias(_OLD))
     return n.join(s, on=key, how=how)
 
 
@@ -99,7 +105,7 @@ def diff_cells(new: DataFrame, stored: DataFrame, key: list[str],
     """Every differing cell of rows present on both sides, aligned by ``key``:
     key columns, column_name, new_value, stored_value (values as text)."""
     cols = columns or common_columns(new, stored, exclude=key)
-    joined = join_on_key(new, stored, key, "inner")
+    joined = join_on_key(new, stored, key, "inner", cols)
     cells = F.array(
         *[
             F.struct(
@@ -123,7 +129,7 @@ def diff_counts(new: DataFrame, stored: DataFrame, key: list[str],
     """Per compared column, the number of keys on both sides whose values
     differ; zero counts included. One join and one aggregate."""
     cols = columns or common_columns(new, stored, exclude=key)
-    joined = join_on_key(new, stored, key, "inner")
+    joined = join_on_key(new, stored, key, "inner", cols)
     counts = joined.agg(
         *[F.count_if(d).alias(f"d{i}") for i, (_, d, _) in enumerate(_cell_diffs(stored, cols))]
     )
@@ -139,7 +145,7 @@ def diff_by_key(new: DataFrame, stored: DataFrame, key: list[str],
     """One row per key that differs: change (``added``, ``removed``,
     ``changed``) and the differing column names (stored order) for a change."""
     cols = columns or common_columns(new, stored, exclude=key)
-    joined = join_on_key(new, stored, key, "full_outer")
+    joined = join_on_key(new, stored, key, "full_outer", cols)
     flags = F.array(*[F.when(d, F.lit(c)) for c, d, _ in _cell_diffs(stored, cols)])
     changed_cols = F.filter(flags, lambda x: x.isNotNull())
     change = (
@@ -163,7 +169,7 @@ def key_change_counts(new: DataFrame, stored: DataFrame, key: list[str],
     """Counts of a keyed diff: one row per item -- ``removed``, ``added`` and
     each compared column with its number of differing keys."""
     cols = columns or common_columns(new, stored, exclude=key)
-    joined = join_on_key(new, stored, key, "full_outer")
+    joined = join_on_key(new, stored, key, "full_outer", cols)
     both = F.col(_NEW).isNotNull() & F.col(_OLD).isNotNull()
     counts = joined.agg(
         F.count_if(F.col(_NEW).isNull()).alias("removed"),
@@ -190,7 +196,7 @@ def compare_by_key(new: DataFrame, stored: DataFrame, key: list[str]) -> DataFra
     ignored); values are then compared over the common non-key columns."""
     same = _same_schema(new, stored)
     cols = common_columns(new, stored, exclude=key)
-    joined = join_on_key(new, stored, key, "full_outer")
+    joined = join_on_key(new, stored, key, "full_outer", cols)
     both = F.col(_NEW).isNotNull() & F.col(_OLD).isNotNull()
     changed = [F.when(both & d, 1).otherwise(0) for _, d, _ in _cell_diffs(stored, cols)]
     cell_sum = sum(changed[1:], changed[0]) if changed else F.lit(0)
@@ -246,9 +252,11 @@ def positional_diff(new: DataFrame, stored: DataFrame, order: list[str]) -> Data
     missing = sorted(c for c in st if nt.get(c) != st[c])
     added = sorted(c for c in nt if st.get(c) != nt[c])
     cols = [c for c in stored.columns if c in nt and nt[c] == st[c]]
-    n = dense_positions(new, order, position="_tw_pos")
-    s = dense_positions(stored, order, position="_tw_pos")
-    joined = join_on_key(n, s, ["_tw_pos"], "full_outer")
+    # Only the order columns and the compared columns travel through the sort.
+    carried = list(dict.fromkeys([*[o for o in order if isinstance(o, str)], *cols]))
+    n = dense_positions(new.select(*carried), order, position="_tw_pos")
+    s = dense_positions(stored.select(*carried), order, position="_tw_pos")
+    joined = join_on_key(n, s, ["_tw_pos"], "full_outer", cols)
     both = F.col(_NEW).isNotNull() & F.col(_OLD).isNotNull()
     changed = [F.when(both & d, 1).otherwise(0) for _, d, _ in _cell_diffs(stored, cols)]
     cell_sum = sum(changed[1:], changed[0]) if changed else F.lit(0)
