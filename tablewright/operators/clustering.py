@@ -39,6 +39,9 @@ def kmeans_stable(points: DataFrame, features: Sequence[str], k: int = 3, seed:
     ``cluster`` column). Raises if no stable assignment is reached."""
     spark = points.sparkSession
     scratch_root(spark)
+    # Every round scans the points; store them once instead of recomputing
+    # their whole lineage (parsing included) in each round.
+    points = materialize(points, "kmeans-points")
     vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
@@ -117,8 +120,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         e2 = materialize(_canonical_edges(small), "components")
         # Converged when every edge points at its component's root: no node
         # has two different neighbours below it, i.e. the graph is stars.
-        changed = e2.join(e, on=["u", "v"], how="left_anti").limit(1).count()
-        changed += e.join(e2, on=["u", "v"], how="left_anti").limit(1).count()
+        both_rounds = e2.withColumn("_in_new", F.lit(True)).join(
+            e.withColumn("_in_old", F.lit(True)), on=["u", "v"], how="full_outer"
+        )
+        changed = both_rounds.filter(F.col("_in_new").isNull() | F.col("_in_old").isNull()).limit(1).count()
         e = e2
         if changed == 0:
             break

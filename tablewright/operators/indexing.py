@@ -6,6 +6,12 @@ partition id and its place inside the partition, the sorted rows are written
 once (so the sampled range bounds cannot change between the two uses), and a
 table of per-partition counts -- one row per partition and group -- gives each
 partition its starting offset.
+
+The sort ends with a row id taken before the sort. Range partitioning sends
+equal sort keys to one partition, so without it a value held by a third of
+the rows would be sorted and written by one task; with it the range bounds can
+fall inside a run of equal keys. Rows that tie on every order key are
+interchangeable, so this only decides which of them comes first.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from tablewright.sources.scratch import materialize
 
 _PID = "_tw_pid"
 _MID = "_tw_mid"
+_SEQ = "_tw_seq"
 
 
 def _sort_keys(order: list[str | Column]) -> list[Column]:
@@ -49,7 +56,9 @@ def dense_positions(
     group = group or []
     keys = _sort_keys([*group, *order])
     staged = (
-        df.orderBy(*keys)
+        df.withColumn(_SEQ, F.monotonically_increasing_id())
+        .orderBy(*keys, F.col(_SEQ))
+        .drop(_SEQ)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
