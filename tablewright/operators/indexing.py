@@ -77,9 +77,6 @@ def dense_positions(
     return joined.select(pos, *df.columns)
 
 
-def group_sizes(df: DataFrame, group: list[str], name: str = "n") -> DataFrame:
-    return df.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
-
 
 def align_by_position(left: DataFrame, right: DataFrame, order: list[str],
                       left_prefix: str = "new_", right_prefix: str = "stored_",

@@ -71,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     with open(args.config, encoding="utf-8") as fh:
         config = json.load(fh)
-    builder = SparkSession.builder.appName(f"tablewright-{args.job}")
+    # The web UI is a server; it stays off unless the configuration turns it on.
+    builder = SparkSession.builder.appName(f"tablewright-{args.job}").config("spark.ui.enabled", "false")
     for key, value in (config.get("spark") or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -23,12 +23,6 @@ from tablewright.sources.tables import LONG_TEXT_COLUMNS, SNAPSHOT_COLUMNS, SURV
 KEY = "response_id"
 REVISION = "revision"
 
-CLEAN_COLUMNS = (
-    "response_id", "revision", "title", "company", "salary", "gender_ethnicity", "experience", "location",
-)
-ENRICHED_COLUMNS = CLEAN_COLUMNS + ("genEth", "ethnicity")
-
-
 def replace_column(df: DataFrame, name: str, value: Column, new_name: str | None = None) -> DataFrame:
     """Replace column ``name`` by ``value`` at the same position, optionally renamed."""
     out = new_name or name
