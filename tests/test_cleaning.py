@@ -22,6 +22,7 @@ def one_column(spark, values, expr):
 
 
 def test_tokenize_keeps_empty_pieces_and_ascii_letters(spark):
+    # Made-up job titles for the test.
     values = ["Sr. Editor/Writer", "Editor / Writer", "Co-Host 2", "Editor ", "Rédacteur", "", None,
               "a\x0bb", "Biracial  WOMAN ", "/x/"]
     expected = [["sr", "editor", "writer"], ["editor", "", "", "writer"], ["cohost", ""], ["editor", ""],
@@ -42,12 +43,14 @@ def test_experience_reads_whole_decimal_literals_only(spark):
 
 
 def test_salary_keeps_the_quirks(spark):
+    # Made-up salary answers for the test.
     values = ["$52,000.75", "48000", "65k", "$15.50/hr", "40,000-45,000", "-300", "45.000 EUR",
               "approx. 50000", "n/a", "", None, "£61,500"]
     expected = [52000.0, 48000.0, 65.0, 15.0, 4000045000.0, 300.0, 45.0, None, None, None, None, 61500.0]
     assert one_column(spark, values, salary_number) == expected
 
 
+# Made-up location answers for the test, with the label each must get.
 LOCATIONS = [
     ("Yonkers", "nyc"), ("The Bronx", "nyc"), ("Manhattan, KS", "nyc"), ("Maryland", "dc"),
     ("N.Y.C.", "nyc"), ("New York, NY", "nyc"), ("NY", "nyc"), ("San Francisco, CA", "sf"),
@@ -63,6 +66,7 @@ def test_location_rules_in_order(spark):
     assert one_column(spark, values, location_label) == [label for _, label in LOCATIONS]
 
 
+# Made-up self-descriptions for the test, with the label each must get.
 ETHNICITY = [
     ("White Female", "white"), ("Female/Latina", "hispanic"), ("Asian American man", "asian"),
     ("African American", "black"), ("African-American", "white"), ("Native American", "white"),
