@@ -18,6 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import jobs
 
+# Session settings for large inputs; the configuration's "spark" entries
+# override them. Adaptive execution coalesces small shuffle partitions, splits
+# skewed join partitions and turns joins with a small side into broadcasts at
+# run time; partitions aim at 256 MB so a task's share fits executor memory.
+# spark.sql.shuffle.partitions should be set per cluster to about the largest
+# shuffled input divided by 256 MB; adaptive execution then coalesces.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 # Jobs that can be run by name.
 JOBS = {
     "survey_clean": jobs.survey_clean,
@@ -71,9 +87,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     with open(args.config, encoding="utf-8") as fh:
         config = json.load(fh)
-    # The web UI is a server; it stays off unless the configuration turns it on.
-    builder = SparkSession.builder.appName(f"tablewright-{args.job}").config("spark.ui.enabled", "false")
-    for key, value in (config.get("spark") or {}).items():
+    builder = SparkSession.builder.appName(f"tablewright-{args.job}")
+    for key, value in {**SESSION_DEFAULTS, **(config.get("spark") or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = run_job(spark, args.job, config)
