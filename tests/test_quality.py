@@ -84,3 +84,22 @@ def test_value_breakdown_sums_to_rows(spark):
     df = flags(spark, ["A", "A", "x", None, "N "])
     rows = {r["flag"]: (r["rows"], r["allowed"]) for r in value_breakdown(df, "flag", ["A", "N"]).collect()}
     assert rows == {"A": (2, True), "x": (1, False), None: (1, True), "N ": (1, False)}
+
+
+def test_invalid_checks_are_reported_without_stopping_the_others(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
+    checks = [
+        Check(1, "id", "not_null"),
+        Check(2, "id", "predicate", predicate="id >> 0"),
+        Check(3, "missing", "not_null", level="Warning"),
+        Check(4, "id", "predicate", predicate="id + 1"),
+        Check(5, "name", "not_null", row_filter="nope = 1"),
+    ]
+    rows = {r["check_id"]: r for r in evaluate_checks(df, checks, "t").collect()}
+    assert (rows[1]["considered"], rows[1]["status"]) == (2, "Success")
+    for i, level in [(2, "Error"), (3, "Warning"), (4, "Error"), (5, "Error")]:
+        assert rows[i]["ratio"] is None and rows[i]["status"] == level
+        assert "cannot be evaluated" in rows[i]["message"]
+    with pytest.raises(QualityGateError) as err:
+        quality_gate(df, checks[:2])
+    assert [r["check_id"] for r in err.value.report] == [2]
