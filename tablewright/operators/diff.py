@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.indexing import dense_positions
+from tablewright.operators.indexing import paired_positions
 from tablewright.sources.snapshots import SnapshotNotFound, read_snapshot, write_snapshot
 
 _NEW = "_tw_new"
@@ -254,8 +254,7 @@ def positional_diff(new: DataFrame, stored: DataFrame, order: list[str]) -> Data
     cols = [c for c in stored.columns if c in nt and nt[c] == st[c]]
     # Only the order columns and the compared columns travel through the sort.
     carried = list(dict.fromkeys([*[o for o in order if isinstance(o, str)], *cols]))
-    n = dense_positions(new.select(*carried), order, position="_tw_pos")
-    s = dense_positions(stored.select(*carried), order, position="_tw_pos")
+    n, s = paired_positions(new.select(*carried), stored.select(*carried), order, position="_tw_pos")
     joined = join_on_key(n, s, ["_tw_pos"], "full_outer", cols)
     both = F.col(_NEW).isNotNull() & F.col(_OLD).isNotNull()
     changed = [F.when(both & d, 1).otherwise(0) for _, d, _ in _cell_diffs(stored, cols)]

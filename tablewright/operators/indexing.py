@@ -78,6 +78,24 @@ def dense_positions(
 
 
 
+def paired_positions(left: DataFrame, right: DataFrame, order: list[str],
+                     position: str = "index") -> tuple[DataFrame, DataFrame]:
+    """Dense positions of two tables in the same ``order``, numbered separately.
+
+    When both tables have the same columns and types they are numbered in one
+    range sort grouped by side (one shuffle and one stored table instead of
+    two); otherwise each side is numbered on its own.
+    """
+    if [(f.name, f.dataType) for f in left.schema.fields] != [(f.name, f.dataType) for f in right.schema.fields]:
+        return (dense_positions(left, order, position=position),
+                dense_positions(right, order, position=position))
+    side = "_tw_side"
+    both = left.withColumn(side, F.lit(0)).unionByName(right.withColumn(side, F.lit(1)))
+    numbered = dense_positions(both, order, group=[side], position=position, few_groups=True)
+    return (numbered.filter(F.col(side) == 0).drop(side),
+            numbered.filter(F.col(side) == 1).drop(side))
+
+
 def align_by_position(left: DataFrame, right: DataFrame, order: list[str],
                       left_prefix: str = "new_", right_prefix: str = "stored_",
                       position: str = "index") -> DataFrame:
@@ -85,8 +103,7 @@ def align_by_position(left: DataFrame, right: DataFrame, order: list[str],
 
     A full outer join keeps rows without a partner; their other side is null.
     """
-    lp = dense_positions(left, order, position=position)
-    rp = dense_positions(right, order, position=position)
+    lp, rp = paired_positions(left, right, order, position)
     lp = lp.select(position, *[F.col(c).alias(left_prefix + c) for c in left.columns])
     rp = rp.select(position, *[F.col(c).alias(right_prefix + c) for c in right.columns])
     return lp.join(rp, on=position, how="full_outer")

@@ -31,18 +31,19 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
 def latest_per_key(df: DataFrame, key: str | list[str], order: str | list[str]) -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` value(s).
 
-    One shuffle on the key with partial aggregation (``max_by``), instead of a
-    window that would sort every row of a key together. Rows that tie on the
-    key and the order columns must be identical (or interchangeable).
+    One shuffle on the key with partial (map-side) aggregation, instead of a
+    window that would sort every row of a key together. Each column is its own
+    ``max_by``, so columns that later steps do not use are pruned from the
+    aggregate and never read; rows that tie on the key and the order columns
+    must therefore be identical (or interchangeable), as repeated deliveries
+    of one revision are.
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
-    rest = [c for c in df.columns if c not in keys]
     ordering: Column = F.struct(*[F.col(c) for c in orders]) if len(orders) > 1 else F.col(orders[0])
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_latest")
-    )
-    return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in rest]).select(*df.columns)
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(*[F.max_by(F.col(f"`{c}`"), ordering).alias(c) for c in rest])
+    return picked.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def count_copies(df: DataFrame, columns: list[str] | None = None, name: str = "copies") -> DataFrame:
