@@ -660,513 +660,3 @@ def run_named_job(spark: SparkSession, tables_dir: str, job: str = "lineitem_fil
         text = json.dumps({"tables_dir": tables_dir})
         spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(config_path)
     return run_job_from_config(spark, job, config_path)
-
-
-# --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what some jobs return, over the
-# tables registered as views under their names. Spark and DuckDB regex
-# dialects differ: DuckDB needs the 'g' flag to replace every match, its \s
-# lacks the vertical tab (written \x0B here), and lists count from 1.
-# --------------------------------------------------------------------------
-
-_LOCATION_NORMALIZED_SQL = (
-    r"regexp_replace(regexp_replace(regexp_replace(lower(location), ',.*', '', 'g'), "
-    r"'[^a-zA-Z ]', '', 'g'), '[\s\x0B]+$', '', 'g')"
-)
-
-_LOCATION_LABEL_SQL = f"""CASE
-    WHEN location IS NULL THEN 'other'
-    WHEN {_LOCATION_NORMALIZED_SQL} IN ('yonkers', 'the bronx', 'manhattan') THEN 'nyc'
-    WHEN {_LOCATION_NORMALIZED_SQL} = 'maryland' THEN 'dc'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, '.*n.*y.*c.*') THEN 'nyc'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, '.*new y.*') THEN 'nyc'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'ny.*') THEN 'nyc'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 's.*f.*') THEN 'sf'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'w.*dc.*') THEN 'dc'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'dc.*') THEN 'dc'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'wash.*') THEN 'dc'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, 'brooklyn') THEN 'nyc'
-    WHEN regexp_full_match({_LOCATION_NORMALIZED_SQL}, '.*bay.*') THEN 'sf'
-    ELSE 'other' END"""
-
-_SALARY_DIGITS_SQL = r"regexp_replace(regexp_replace(salary, '\..*', '', 'g'), '[^0-9]', '', 'g')"
-_SALARY_SQL = f"CASE WHEN {_SALARY_DIGITS_SQL} = '' THEN NULL ELSE TRY_CAST({_SALARY_DIGITS_SQL} AS DOUBLE) END"
-
-
-def _tokens_sql(column: str) -> str:
-    return (
-        rf"list_transform(string_split_regex(lower({column}), '[\s\x0B/]'), "
-        rf"lambda x: regexp_replace(x, '[^a-z]', '', 'g'))"
-    )
-
-
-CLEAN_SALARY_SQL = f"SELECT response_id, revision, {_SALARY_SQL} AS salary FROM survey_responses"
-
-_EXPERIENCE_SQL = r"""CASE WHEN regexp_full_match(experience_years,
-                 '[\s\x0B]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\s\x0B]*')
-            THEN TRY_CAST(regexp_replace(experience_years, '^[\s\x0B]+|[\s\x0B]+$', '', 'g') AS DOUBLE)
-       END"""
-
-CLEAN_EXPERIENCE_SQL = f"SELECT response_id, revision, {_EXPERIENCE_SQL} AS experience FROM survey_responses"
-
-CLEAN_LOCATION_SQL = f"SELECT response_id, revision, {_LOCATION_LABEL_SQL} AS location FROM survey_responses"
-
-CLEAN_TITLES_SQL = f"SELECT response_id, revision, {_tokens_sql('title')} AS title_tokens FROM survey_responses"
-
-CLEAN_DEMOGRAPHICS_SQL = (
-    f"SELECT response_id, revision, {_tokens_sql('gender_ethnicity')} AS tokens FROM survey_responses"
-)
-
-EXPLODE_TOKENS_SQL = f"""
-SELECT response_id, revision, CAST(p.pos - 1 AS INTEGER) AS pos, p.token
-FROM (SELECT response_id, revision, {_tokens_sql('gender_ethnicity')} AS t FROM survey_responses) s,
-     LATERAL (SELECT unnest(generate_series(1, len(s.t))) AS pos, unnest(s.t) AS token) p
-"""
-
-DROP_COLUMNS_SQL = "SELECT * EXCLUDE (duties, work_history) FROM survey_responses"
-
-LATEST_REVISION_SQL = """
-SELECT * FROM survey_responses
-QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY revision DESC) = 1
-"""
-
-EXACT_DUPLICATES_SQL = """
-SELECT response_id, revision, CAST(count(*) AS BIGINT) AS copies
-FROM survey_responses GROUP BY ALL HAVING count(*) > 1
-"""
-
-CURRENT_VIEW_SQL = """
-SELECT response_id, revision, submitted_at, title, company, salary, gender_ethnicity, experience_years, location
-FROM survey_responses
-QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY revision DESC) = 1
-"""
-
-SNAPSHOT_READ_SQL = "SELECT * FROM responses_snapshot"
-
-LINEITEM_KEPT_SQL = "SELECT * FROM lineitem WHERE l_returnflag <> 'R'"
-
-CUSTOMER_SQL = "SELECT * FROM customer"
-
-SALARY_SUMMARY_SQL = f"""
-WITH latest AS ({LATEST_REVISION_SQL}),
-cleaned AS (SELECT {_LOCATION_LABEL_SQL} AS location, {_SALARY_SQL} AS salary FROM latest)
-SELECT location, CAST(count(*) AS BIGINT) AS responses, CAST(count(salary) AS BIGINT) AS with_salary,
-       avg(salary) AS mean_salary, min(salary) AS min_salary, max(salary) AS max_salary
-FROM cleaned GROUP BY location
-"""
-
-COMPANY_CANONICAL_SQL = r"""
-WITH c AS (
-  SELECT response_id, company,
-         regexp_replace(regexp_replace(regexp_replace(lower(company), '^[\s\x0B]+|[\s\x0B]+$', '', 'g'),
-                        '[\s\x0B]+', ' ', 'g'), '^the ', '') AS f
-  FROM survey_responses)
-SELECT CASE WHEN f = '' THEN NULL ELSE f END AS canonical,
-       CAST(count(*) AS BIGINT) AS rows,
-       CAST(count(DISTINCT response_id) AS BIGINT) AS responses,
-       CAST(count(DISTINCT company) AS BIGINT) AS variants
-FROM c GROUP BY 1
-"""
-
-LATE_ARRIVAL_SQL = """
-SELECT CAST(submitted_at AS DATE) AS day,
-       CAST(count(*) AS BIGINT) AS rows,
-       CAST(count_if(epoch_us(received_at) - epoch_us(submitted_at) > CAST(172800000000 AS BIGINT)) AS BIGINT) AS late_rows,
-       CAST(count_if(received_at < submitted_at) AS BIGINT) AS early_rows,
-       CAST(max(floor((epoch_us(received_at) - epoch_us(submitted_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
-FROM survey_responses GROUP BY 1
-"""
-
-TITLE_TOKEN_FREQUENCY_SQL = f"""
-WITH latest AS ({LATEST_REVISION_SQL}),
-tokens AS (SELECT unnest({_tokens_sql('title')}) AS token FROM latest),
-counts AS (SELECT token, CAST(count(*) AS BIGINT) AS occurrences FROM tokens WHERE token <> '' GROUP BY token)
-SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, token) AS INTEGER) AS rank, token, occurrences
-FROM counts ORDER BY occurrences DESC, token LIMIT 100
-"""
-
-DOCUMENT_TOKENS_SQL = f"""
-WITH t AS (SELECT doc_id, {_tokens_sql('text')} AS pieces FROM documents)
-SELECT doc_id, CAST(len(pieces) AS INTEGER) AS tokens,
-       CAST(len(list_filter(pieces, lambda x: length(x) > 0)) AS INTEGER) AS nonempty_tokens,
-       CAST(list_sum(list_transform(pieces, lambda x: length(x))) AS BIGINT) AS letters
-FROM t
-"""
-
-DIFF_COUNTS_SQL = f"""
-WITH n AS ({CURRENT_VIEW_SQL}), s AS (SELECT * FROM responses_snapshot),
-j AS (SELECT n.*, s.revision AS s_revision, s.submitted_at AS s_submitted_at, s.title AS s_title,
-             s.company AS s_company, s.salary AS s_salary, s.gender_ethnicity AS s_gender_ethnicity,
-             s.experience_years AS s_experience_years, s.location AS s_location
-      FROM n JOIN s USING (response_id))
-SELECT * FROM (VALUES
-  ('revision', (SELECT CAST(count_if(revision IS DISTINCT FROM s_revision) AS BIGINT) FROM j)),
-  ('submitted_at', (SELECT CAST(count_if(submitted_at IS DISTINCT FROM s_submitted_at) AS BIGINT) FROM j)),
-  ('title', (SELECT CAST(count_if(title IS DISTINCT FROM s_title) AS BIGINT) FROM j)),
-  ('company', (SELECT CAST(count_if(company IS DISTINCT FROM s_company) AS BIGINT) FROM j)),
-  ('salary', (SELECT CAST(count_if(salary IS DISTINCT FROM s_salary) AS BIGINT) FROM j)),
-  ('gender_ethnicity', (SELECT CAST(count_if(gender_ethnicity IS DISTINCT FROM s_gender_ethnicity) AS BIGINT) FROM j)),
-  ('experience_years', (SELECT CAST(count_if(experience_years IS DISTINCT FROM s_experience_years) AS BIGINT) FROM j)),
-  ('location', (SELECT CAST(count_if(location IS DISTINCT FROM s_location) AS BIGINT) FROM j))
-) AS t(column_name, changed)
-"""
-
-ALIGN_BY_POSITION_SQL = f"""
-WITH n AS (SELECT response_id, row_number() OVER (ORDER BY response_id) - 1 AS idx
-           FROM (SELECT DISTINCT response_id FROM survey_responses)),
-s AS (SELECT response_id, row_number() OVER (ORDER BY response_id) - 1 AS idx FROM responses_snapshot)
-SELECT CAST(coalesce(n.idx, s.idx) AS BIGINT) AS "index", n.response_id AS new_response_id,
-       s.response_id AS stored_response_id
-FROM n FULL OUTER JOIN s ON n.idx = s.idx
-"""
-
-# The ethnicity keyword rules in order; the keywords of one label are
-# consecutive in the list, so grouping them with OR keeps the rule order.
-def _ethnicity_label_sql(x: str) -> str:
-    return f"""CASE
-    WHEN contains({x}, 'white') OR contains({x}, 'caucasian') OR contains({x}, 'american') OR contains({x}, 'euro')
-      THEN 'white'
-    WHEN contains({x}, 'hispanic') OR contains({x}, 'latin') OR contains({x}, 'mexican') THEN 'hispanic'
-    WHEN contains({x}, 'asian') OR contains({x}, 'chinese') OR contains({x}, 'korean') OR contains({x}, 'viet')
-      OR contains({x}, 'bengali') THEN 'asian'
-    WHEN contains({x}, 'black') OR contains({x}, 'african') OR contains({x}, 'oc') THEN 'black'
-    ELSE 'unknown/other' END"""
-
-
-def _known_tokens_sql(toks: str) -> str:
-    """Tokens of ``toks`` with a known ethnicity label, as (token, label) structs in token order."""
-    return (
-        f"list_filter(list_transform({toks}, lambda x: {{'token': x, 'label': {_ethnicity_label_sql('x')}}}), "
-        f"lambda s: s.label <> 'unknown/other')"
-    )
-
-
-def _decided_sql(toks: str, known: str) -> str:
-    """genEth and ethnicity columns from a token list and its known tokens."""
-    return f"""CASE WHEN {toks} IS NULL OR len({toks}) = 0 THEN NULL
-            WHEN len({known}) > 0 THEN struct_extract({known}[1], 'token') ELSE {toks}[len({toks})] END AS "genEth",
-       CASE WHEN {toks} IS NULL OR len({toks}) = 0 THEN NULL
-            WHEN len({known}) > 0 THEN struct_extract({known}[1], 'label') ELSE 'unknown/other' END AS ethnicity"""
-
-
-SURVEY_CLEAN_SQL = f"""
-SELECT response_id, revision, {_tokens_sql('title')} AS title, company, {_SALARY_SQL} AS salary,
-       {_tokens_sql('gender_ethnicity')} AS gender_ethnicity, {_EXPERIENCE_SQL} AS experience,
-       {_LOCATION_LABEL_SQL} AS location
-FROM survey_responses
-"""
-
-SURVEY_ENRICH_SQL = f"""
-WITH c AS ({SURVEY_CLEAN_SQL}),
-k AS (SELECT *, {_known_tokens_sql('gender_ethnicity')} AS known FROM c)
-SELECT response_id, revision, title, company, salary, gender_ethnicity, experience, location,
-       {_decided_sql('gender_ethnicity', 'known')}
-FROM k
-"""
-
-SORTED_PREVIEW_SQL = f"WITH e AS ({SURVEY_ENRICH_SQL}) SELECT * FROM e ORDER BY response_id, revision LIMIT 110"
-
-STAGE_CHAIN_SQL = f"""
-SELECT response_id, revision, company, {_SALARY_SQL} AS salary, {_LOCATION_LABEL_SQL} AS location
-FROM survey_responses WHERE {_SALARY_SQL} IS NOT NULL
-"""
-
-FIRST_KNOWN_LABEL_SQL = f"""
-WITH t AS (SELECT response_id, revision, {_tokens_sql('gender_ethnicity')} AS toks FROM survey_responses),
-k AS (SELECT *, {_known_tokens_sql('toks')} AS known FROM t)
-SELECT response_id, revision, ethnicity FROM (SELECT response_id, revision, {_decided_sql('toks', 'known')} FROM k)
-"""
-
-_LATEST_LABELS_SQL = f"""
-WITH latest AS ({LATEST_REVISION_SQL}),
-t AS (SELECT response_id, {_tokens_sql('gender_ethnicity')} AS toks FROM latest),
-k AS (SELECT *, {_known_tokens_sql('toks')} AS known FROM t WHERE toks IS NOT NULL)
-SELECT response_id, {_decided_sql('toks', 'known')} FROM k
-"""
-
-FIRST_KNOWN_BY_KEY_SQL = _LATEST_LABELS_SQL
-
-ATTACH_LABELS_SQL = f"""
-WITH latest AS ({LATEST_REVISION_SQL}), labels AS ({_LATEST_LABELS_SQL})
-SELECT l.response_id, l.revision, l.company, l.location, b."genEth", b.ethnicity
-FROM latest l LEFT JOIN labels b ON l.response_id = b.response_id
-"""
-
-ETHNICITY_DISTRIBUTION_SQL = f"""
-WITH latest AS ({LATEST_REVISION_SQL}),
-t AS (SELECT {_LOCATION_LABEL_SQL} AS location, {_tokens_sql('gender_ethnicity')} AS toks FROM latest),
-k AS (SELECT *, {_known_tokens_sql('toks')} AS known FROM t),
-d AS (SELECT location, {_decided_sql('toks', 'known')} FROM k)
-SELECT location, ethnicity, CAST(count(*) AS BIGINT) AS responses FROM d GROUP BY ALL
-"""
-
-CLASSIFY_LOCATION_SQL = f"""
-SELECT DISTINCT {_LOCATION_NORMALIZED_SQL} AS normalized, {_LOCATION_LABEL_SQL} AS label FROM survey_responses
-"""
-
-CLASSIFY_TOKENS_SQL = f"""
-WITH t AS (SELECT DISTINCT unnest({_tokens_sql('gender_ethnicity')}) AS token FROM survey_responses)
-SELECT token, {_ethnicity_label_sql('token')} AS label FROM t
-"""
-
-SALARY_OUTLIERS_SQL = f"""
-WITH latest AS ({LATEST_REVISION_SQL}),
-v AS (SELECT response_id, {_LOCATION_LABEL_SQL} AS location, {_SALARY_SQL} AS salary FROM latest),
-q AS (SELECT location, quantile_cont(salary, 0.25) AS q1, quantile_cont(salary, 0.75) AS q3
-      FROM v WHERE salary IS NOT NULL GROUP BY location)
-SELECT v.response_id, v.location, v.salary, q.q1, q.q3
-FROM v JOIN q ON v.location = q.location
-WHERE v.salary < q.q1 - 1.5 * (q.q3 - q.q1) OR v.salary > q.q3 + 1.5 * (q.q3 - q.q1)
-"""
-
-# The snapshot's non-key columns in its order, and their text form in a diff.
-_SNAPSHOT_VALUE_COLUMNS = (
-    "revision", "submitted_at", "title", "company", "salary", "gender_ethnicity", "experience_years", "location",
-)
-
-DIFF_CELLS_SQL = f"""
-WITH n AS ({CURRENT_VIEW_SQL}),
-j AS (SELECT n.response_id, {', '.join(f'n.{c} AS n_{c}, s.{c} AS s_{c}' for c in _SNAPSHOT_VALUE_COLUMNS)}
-      FROM n JOIN responses_snapshot s ON n.response_id = s.response_id)
-{' UNION ALL '.join(
-    f"SELECT response_id, '{c}' AS column_name, CAST(n_{c} AS VARCHAR) AS new_value, "
-    f"CAST(s_{c} AS VARCHAR) AS stored_value FROM j WHERE n_{c} IS DISTINCT FROM s_{c}"
-    for c in _SNAPSHOT_VALUE_COLUMNS)}
-"""
-
-TABLE_DIFF_BY_KEY_SQL = f"""
-WITH n AS ({CURRENT_VIEW_SQL}),
-j AS (SELECT coalesce(n.response_id, s.response_id) AS response_id, n.response_id IS NULL AS only_stored,
-             s.response_id IS NULL AS only_new,
-             list_filter([{', '.join(f"CASE WHEN n.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _SNAPSHOT_VALUE_COLUMNS)}],
-                         lambda x: x IS NOT NULL) AS cols
-      FROM n FULL OUTER JOIN responses_snapshot s ON n.response_id = s.response_id)
-SELECT response_id,
-       CASE WHEN only_new THEN 'added' WHEN only_stored THEN 'removed' ELSE 'changed' END AS change,
-       CASE WHEN only_new OR only_stored THEN CAST([] AS VARCHAR[]) ELSE cols END AS columns
-FROM j WHERE only_new OR only_stored OR len(cols) > 0
-"""
-
-SNAPSHOT_CHECK_SQL = f"""
-WITH n AS ({CURRENT_VIEW_SQL}),
-j AS (SELECT n.response_id AS nk, s.response_id AS sk,
-             {' + '.join(f"CAST(n.{c} IS DISTINCT FROM s.{c} AS INTEGER)" for c in _SNAPSHOT_VALUE_COLUMNS)} AS d
-      FROM n FULL OUTER JOIN responses_snapshot s ON n.response_id = s.response_id),
-t AS (SELECT CAST(count(nk) AS BIGINT) AS rows_new, CAST(count(sk) AS BIGINT) AS rows_stored,
-             CAST(count_if(sk IS NULL) AS BIGINT) AS rows_added, CAST(count_if(nk IS NULL) AS BIGINT) AS rows_removed,
-             CAST(coalesce(sum(CASE WHEN nk IS NOT NULL AND sk IS NOT NULL THEN d END), 0) AS BIGINT) AS cells_changed
-      FROM j)
-SELECT CASE WHEN rows_added = 0 AND rows_removed = 0 AND cells_changed = 0 THEN 'matched' ELSE 'different' END
-         AS status, rows_new, rows_stored, rows_added, rows_removed, cells_changed
-FROM t
-"""
-
-# Spark's names for the DuckDB types of the survey tables.
-_SPARK_TYPE_SQL = """CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
-    WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean'
-    ELSE lower(data_type) END"""
-
-SCHEMA_COMPARE_SQL = f"""
-WITH n AS (SELECT column_name, {_SPARK_TYPE_SQL} AS t FROM information_schema.columns
-           WHERE table_name = 'survey_responses'),
-s AS (SELECT column_name, {_SPARK_TYPE_SQL} AS t FROM information_schema.columns
-      WHERE table_name = 'responses_snapshot')
-SELECT coalesce(n.column_name, s.column_name) AS column_name, n.t AS new_type, s.t AS stored_type,
-       CASE WHEN n.t IS NULL THEN 'removed' WHEN s.t IS NULL THEN 'added'
-            WHEN n.t = s.t THEN 'same' ELSE 'type_changed' END AS status
-FROM n FULL OUTER JOIN s ON n.column_name = s.column_name
-"""
-
-TABLE_DIFF_SQL = f"""
-WITH nv AS ({LATEST_REVISION_SQL}),
-n AS (SELECT *, row_number() OVER (ORDER BY response_id) AS idx FROM nv),
-s AS (SELECT *, row_number() OVER (ORDER BY response_id) AS idx FROM responses_snapshot),
-ncols AS (SELECT column_name, {_SPARK_TYPE_SQL} AS t FROM information_schema.columns
-          WHERE table_name = 'survey_responses'),
-scols AS (SELECT column_name, {_SPARK_TYPE_SQL} AS t FROM information_schema.columns
-          WHERE table_name = 'responses_snapshot'),
-j AS (SELECT n.idx AS ni, s.idx AS si,
-             {' + '.join(f"CAST(n.{c} IS DISTINCT FROM s.{c} AS INTEGER)" for c in ('response_id',) + _SNAPSHOT_VALUE_COLUMNS)} AS d
-      FROM n FULL OUTER JOIN s ON n.idx = s.idx),
-t AS (SELECT CAST(count(ni) AS BIGINT) AS rows_new, CAST(count(si) AS BIGINT) AS rows_stored,
-             CAST(count_if(ni IS NULL OR si IS NULL) AS BIGINT) AS unpaired,
-             CAST(coalesce(sum(CASE WHEN ni IS NOT NULL AND si IS NOT NULL THEN d END), 0) AS BIGINT) AS cells_changed
-      FROM j),
-m AS (SELECT coalesce(list(column_name ORDER BY column_name), CAST([] AS VARCHAR[])) AS columns_missing
-      FROM (SELECT column_name, t FROM scols EXCEPT SELECT column_name, t FROM ncols)),
-a AS (SELECT coalesce(list(column_name ORDER BY column_name), CAST([] AS VARCHAR[])) AS columns_added
-      FROM (SELECT column_name, t FROM ncols EXCEPT SELECT column_name, t FROM scols))
-SELECT rows_new, rows_stored, unpaired, columns_missing, columns_added, cells_changed,
-       CASE WHEN unpaired = 0 AND cells_changed = 0 AND len(columns_missing) = 0 AND len(columns_added) = 0
-            THEN 'matched' ELSE 'different' END AS status
-FROM t, m, a
-"""
-
-# The raw survey's columns in order, with whether each holds text.
-_SURVEY_PROFILE_COLUMNS = (
-    ("response_id", False), ("revision", False), ("submitted_at", False), ("received_at", False),
-    ("title", True), ("company", True), ("salary", True), ("gender_ethnicity", True),
-    ("experience_years", True), ("location", True), ("duties", True), ("work_history", True),
-)
-
-COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"""SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count({c}) AS BIGINT) AS nulls,
-       CAST({f"count_if({c} = '')" if text else '0'} AS BIGINT) AS empties,
-       CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values,
-       {f'CAST(min(length({c})) AS INTEGER)' if text else 'CAST(NULL AS INTEGER)'} AS min_length,
-       {f'CAST(max(length({c})) AS INTEGER)' if text else 'CAST(NULL AS INTEGER)'} AS max_length
-FROM survey_responses"""
-    for c, text in _SURVEY_PROFILE_COLUMNS
-)
-
-SURVEY_VALIDATE_QUARANTINE_SQL = f"""
-WITH r AS (
-  SELECT response_id, revision,
-         list_filter([CASE WHEN {_SALARY_SQL} IS NULL THEN 'salary_unreadable' END,
-                      CASE WHEN ({_EXPERIENCE_SQL}) IS NULL THEN 'experience_unreadable' END,
-                      CASE WHEN location IS NULL OR regexp_full_match(location, '[\\s\\x0B]*') THEN 'location_missing' END,
-                      CASE WHEN received_at < submitted_at THEN 'arrival_before_submission' END],
-                     lambda x: x IS NOT NULL) AS reasons
-  FROM survey_responses)
-SELECT response_id, revision, len(reasons) = 0 AS accepted, reasons FROM r
-"""
-
-SURVEY_LATEST_MERGE_SQL = f"""
-WITH u AS (
-  SELECT *, 0 AS src FROM responses_snapshot
-  UNION ALL
-  SELECT response_id, revision, submitted_at, title, company, salary, gender_ethnicity, experience_years, location,
-         1 AS src FROM survey_responses)
-SELECT response_id, revision, submitted_at, title, company, salary, gender_ethnicity, experience_years, location
-FROM u QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY revision DESC, src DESC) = 1
-"""
-
-DAILY_QUALITY_SQL = f"""
-SELECT CAST(received_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
-       CAST(count_if({_SALARY_SQL} IS NULL) AS BIGINT) AS salary_null,
-       CAST(count_if(({_EXPERIENCE_SQL}) IS NULL) AS BIGINT) AS experience_null,
-       CAST(count_if({_LOCATION_LABEL_SQL} = 'other') AS BIGINT) AS location_other
-FROM survey_responses GROUP BY 1
-"""
-
-RESPONSES_PER_DAY_SQL = f"""
-WITH d AS (SELECT DISTINCT response_id, revision, CAST(submitted_at AS DATE) AS day, {_LOCATION_LABEL_SQL} AS location
-           FROM survey_responses)
-SELECT day, location, CAST(count(*) AS BIGINT) AS revisions FROM d GROUP BY ALL
-"""
-
-SURVEY_TABLE_SQL = "SELECT * FROM survey_responses"
-
-# CSV cannot tell an empty quoted field from a missing one, so an empty answer
-# comes back as null.
-SURVEY_ANSWERS_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in SURVEY_ANSWERS) + " FROM survey_responses"
-
-# Flower lines parsed as headerless CSV: fields split at commas outside double
-# quotes, a wholly quoted field loses its quotes, a number only when the whole
-# field is a plain decimal literal, an empty field null.
-_CSV_FIELDS_SQL = """regexp_extract_all(line || ',', '("[^"]*"|[^,"]*),', 1)"""
-
-
-def _flower_field_sql(i: int, numeric: bool) -> str:
-    raw = f"regexp_replace(f[{i}], '^\"(.*)\"$', '\\1')"
-    if not numeric:
-        return f"CASE WHEN len(f) >= {i} AND {raw} <> '' THEN {raw} END"
-    return (
-        f"CASE WHEN len(f) >= {i} AND regexp_full_match({raw}, "
-        f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST({raw} AS DOUBLE) END"
-    )
-
-
-CSV_SCAN_SQL = f"""
-WITH l AS (SELECT {_CSV_FIELDS_SQL} AS f FROM flower_lines WHERE line <> '')
-SELECT {_flower_field_sql(1, True)} AS petal_length, {_flower_field_sql(2, True)} AS petal_width,
-       {_flower_field_sql(3, True)} AS sepal_length, {_flower_field_sql(4, True)} AS sepal_width,
-       {_flower_field_sql(5, False)} AS species
-FROM l
-"""
-
-EXCLUDE_VALUE_SQL = f"WITH p AS ({CSV_SCAN_SQL}) SELECT * FROM p WHERE species <> 'Iris-setosa'"
-
-CHECK_ALLOWED_VALUES_SQL = f"""
-WITH p AS ({CSV_SCAN_SQL})
-SELECT species, CAST(count(*) AS BIGINT) AS rows,
-       species IS NULL OR species IN ('Iris-setosa', 'Iris-versicolor', 'Iris-virginica') AS allowed
-FROM p GROUP BY species
-"""
-
-COMPLIANCE_RATIO_SQL = f"""
-WITH p AS ({CSV_SCAN_SQL}),
-c AS (SELECT CAST(count(*) AS BIGINT) AS considered,
-             CAST(count_if(species IN ('Iris-versicolor', 'Iris-virginica')) AS BIGINT) AS passing
-      FROM p WHERE species <> 'Iris-setosa')
-SELECT considered, passing, CASE WHEN considered > 0 THEN passing / considered END AS ratio FROM c
-"""
-
-FLOWER_DISTINCT_ROWS_SQL = f"""
-WITH p AS ({CSV_SCAN_SQL})
-SELECT petal_length, petal_width, sepal_length, sepal_width, species, CAST(count(*) AS BIGINT) AS occurrences
-FROM p GROUP BY ALL
-"""
-
-SPECIES_MEASURE_SUMMARY_SQL = f"""
-WITH p AS ({CSV_SCAN_SQL})
-SELECT species, CAST(count(*) AS BIGINT) AS rows, avg(petal_length) AS mean_petal_length,
-       avg(petal_width) AS mean_petal_width, avg(sepal_length) AS mean_sepal_length,
-       avg(sepal_width) AS mean_sepal_width, stddev_samp(sepal_length) AS sd_sepal_length
-FROM p GROUP BY species
-"""
-
-ROW_INDEX_SQL = f"""
-WITH p AS ({CSV_SCAN_SQL})
-SELECT CAST(row_number() OVER (ORDER BY sepal_length NULLS FIRST, sepal_width NULLS FIRST, species NULLS FIRST,
-                                        petal_length NULLS FIRST, petal_width NULLS FIRST) - 1 AS BIGINT) AS "index",
-       petal_length, petal_width, sepal_length, sepal_width, species
-FROM p
-"""
-
-
-def _rule_labels_sql(rule_set: str, values: str, value_col: str) -> str:
-    """Per distinct non-null ``value_col`` of the query ``values``: the label of
-    the first rule of ``rule_set`` (label_rules, by rule_order) that matches."""
-    return f"""(
-  SELECT v.{value_col}, arg_min(r.label, r.rule_order) AS label
-  FROM (SELECT DISTINCT {value_col} FROM ({values}) WHERE {value_col} IS NOT NULL) v
-  JOIN (SELECT DISTINCT rule_order, match_kind, pattern, label FROM label_rules
-        WHERE rule_set = '{rule_set}' AND match_kind <> 'default') r
-    ON (r.match_kind = 'equals' AND v.{value_col} = r.pattern)
-    OR (r.match_kind = 'contains' AND contains(v.{value_col}, r.pattern))
-    OR (r.match_kind = 'full_match' AND regexp_full_match(v.{value_col}, r.pattern))
-  GROUP BY v.{value_col})"""
-
-
-def _rule_default_sql(rule_set: str) -> str:
-    return f"(SELECT min(label) FROM label_rules WHERE rule_set = '{rule_set}' AND match_kind = 'default')"
-
-
-CLASSIFY_BY_RULE_TABLE_SQL = f"""
-WITH v AS (SELECT DISTINCT location,
-                  lower(regexp_replace(location, '^[\\s\\x0B]+|[\\s\\x0B]+$', '', 'g')) AS value
-           FROM survey_responses),
-m AS {_rule_labels_sql('work_mode', 'SELECT value FROM v', 'value')}
-SELECT v.location, coalesce(m.label, {_rule_default_sql('work_mode')}) AS label
-FROM v LEFT JOIN m ON v.value = m.value
-"""
-
-TITLE_FAMILY_LABEL_SQL = f"""
-WITH latest AS ({LATEST_REVISION_SQL}),
-t AS (SELECT response_id, {_tokens_sql('title')} AS toks FROM latest),
-p AS (SELECT response_id, unnest(generate_series(1, len(toks))) AS pos, unnest(toks) AS token FROM t),
-fam AS {_rule_labels_sql('title_family', 'SELECT token FROM p', 'token')},
-sen AS {_rule_labels_sql('seniority', 'SELECT token FROM p', 'token')},
-firsts AS (SELECT p.response_id,
-                  arg_min(fam.label, p.pos) FILTER (WHERE fam.label IS NOT NULL) AS title_family,
-                  arg_min(sen.label, p.pos) FILTER (WHERE sen.label IS NOT NULL) AS seniority
-           FROM p LEFT JOIN fam ON p.token = fam.token AND fam.label <> {_rule_default_sql('title_family')}
-                  LEFT JOIN sen ON p.token = sen.token AND sen.label <> {_rule_default_sql('seniority')}
-           GROUP BY p.response_id)
-SELECT t.response_id,
-       CASE WHEN t.toks IS NULL THEN NULL ELSE coalesce(f.title_family, {_rule_default_sql('title_family')}) END
-         AS title_family,
-       CASE WHEN t.toks IS NULL THEN NULL ELSE coalesce(f.seniority, {_rule_default_sql('seniority')}) END AS seniority
-FROM t LEFT JOIN firsts f ON t.response_id = f.response_id
-"""

@@ -4,69 +4,69 @@ from __future__ import annotations
 
 import pytest
 
-from tablewright.plans import jobs
+from tablewright.plans import jobs, results_sql
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
 TABLES = ["survey_responses", "responses_snapshot", "lineitem", "customer", "documents", "flower_lines",
           "label_rules"]
 
 CASES = [
-    (jobs.clean_salary, jobs.CLEAN_SALARY_SQL),
-    (jobs.clean_experience, jobs.CLEAN_EXPERIENCE_SQL),
-    (jobs.clean_location, jobs.CLEAN_LOCATION_SQL),
-    (jobs.clean_titles, jobs.CLEAN_TITLES_SQL),
-    (jobs.clean_demographics, jobs.CLEAN_DEMOGRAPHICS_SQL),
-    (jobs.explode_tokens, jobs.EXPLODE_TOKENS_SQL),
-    (jobs.drop_columns, jobs.DROP_COLUMNS_SQL),
-    (jobs.survey_latest_revision, jobs.LATEST_REVISION_SQL),
-    (jobs.survey_exact_duplicates, jobs.EXACT_DUPLICATES_SQL),
-    (jobs.snapshot_write, jobs.CURRENT_VIEW_SQL),
-    (jobs.snapshot_read, jobs.SNAPSHOT_READ_SQL),
-    (jobs.lineitem_filter_and_verify, jobs.LINEITEM_KEPT_SQL),
-    (jobs.csv_roundtrip, jobs.CUSTOMER_SQL),
-    (jobs.salary_summary_by_location, jobs.SALARY_SUMMARY_SQL),
-    (jobs.company_canonical_counts, jobs.COMPANY_CANONICAL_SQL),
-    (jobs.late_arrival_counts, jobs.LATE_ARRIVAL_SQL),
-    (jobs.title_token_frequency, jobs.TITLE_TOKEN_FREQUENCY_SQL),
-    (jobs.document_tokens, jobs.DOCUMENT_TOKENS_SQL),
-    (jobs.diff_counts, jobs.DIFF_COUNTS_SQL),
-    (jobs.align_by_position, jobs.ALIGN_BY_POSITION_SQL),
-    (jobs.survey_clean, jobs.SURVEY_CLEAN_SQL),
-    (jobs.survey_enrich, jobs.SURVEY_ENRICH_SQL),
-    (jobs.sorted_preview, jobs.SORTED_PREVIEW_SQL),
-    (jobs.stage_chain, jobs.STAGE_CHAIN_SQL),
-    (jobs.first_known_label, jobs.FIRST_KNOWN_LABEL_SQL),
-    (jobs.first_known_by_key, jobs.FIRST_KNOWN_BY_KEY_SQL),
-    (jobs.attach_labels, jobs.ATTACH_LABELS_SQL),
-    (jobs.ethnicity_distribution, jobs.ETHNICITY_DISTRIBUTION_SQL),
-    (jobs.classify_location, jobs.CLASSIFY_LOCATION_SQL),
-    (jobs.classify_tokens, jobs.CLASSIFY_TOKENS_SQL),
-    (jobs.salary_outliers, jobs.SALARY_OUTLIERS_SQL),
-    (jobs.diff_cells, jobs.DIFF_CELLS_SQL),
-    (jobs.table_diff_by_key, jobs.TABLE_DIFF_BY_KEY_SQL),
-    (jobs.snapshot_check, jobs.SNAPSHOT_CHECK_SQL),
-    (jobs.schema_compare, jobs.SCHEMA_COMPARE_SQL),
-    (jobs.table_diff, jobs.TABLE_DIFF_SQL),
-    (jobs.column_profile, jobs.COLUMN_PROFILE_SQL),
-    (jobs.survey_validate_quarantine, jobs.SURVEY_VALIDATE_QUARANTINE_SQL),
-    (jobs.survey_latest_merge, jobs.SURVEY_LATEST_MERGE_SQL),
-    (jobs.survey_upsert_stream, jobs.LATEST_REVISION_SQL),
-    (jobs.survey_clean_stream, jobs.SURVEY_CLEAN_SQL),
-    (jobs.survey_clean_resumable, jobs.SURVEY_CLEAN_SQL),
-    (jobs.daily_quality_metrics, jobs.DAILY_QUALITY_SQL),
-    (jobs.responses_per_day_stream, jobs.RESPONSES_PER_DAY_SQL),
-    (jobs.quality_gate, jobs.SURVEY_TABLE_SQL),
-    (jobs.survey_csv_roundtrip, jobs.SURVEY_ANSWERS_SQL),
-    (jobs.run_named_job, jobs.LINEITEM_KEPT_SQL),
-    (jobs.csv_scan, jobs.CSV_SCAN_SQL),
-    (jobs.exclude_value, jobs.EXCLUDE_VALUE_SQL),
-    (jobs.check_allowed_values, jobs.CHECK_ALLOWED_VALUES_SQL),
-    (jobs.compliance_ratio, jobs.COMPLIANCE_RATIO_SQL),
-    (jobs.flower_distinct_rows, jobs.FLOWER_DISTINCT_ROWS_SQL),
-    (jobs.species_measure_summary, jobs.SPECIES_MEASURE_SUMMARY_SQL),
-    (jobs.row_index, jobs.ROW_INDEX_SQL),
-    (jobs.classify_by_rule_table, jobs.CLASSIFY_BY_RULE_TABLE_SQL),
-    (jobs.title_family_label, jobs.TITLE_FAMILY_LABEL_SQL),
+    (jobs.clean_salary, results_sql.CLEAN_SALARY_SQL),
+    (jobs.clean_experience, results_sql.CLEAN_EXPERIENCE_SQL),
+    (jobs.clean_location, results_sql.CLEAN_LOCATION_SQL),
+    (jobs.clean_titles, results_sql.CLEAN_TITLES_SQL),
+    (jobs.clean_demographics, results_sql.CLEAN_DEMOGRAPHICS_SQL),
+    (jobs.explode_tokens, results_sql.EXPLODE_TOKENS_SQL),
+    (jobs.drop_columns, results_sql.DROP_COLUMNS_SQL),
+    (jobs.survey_latest_revision, results_sql.LATEST_REVISION_SQL),
+    (jobs.survey_exact_duplicates, results_sql.EXACT_DUPLICATES_SQL),
+    (jobs.snapshot_write, results_sql.CURRENT_VIEW_SQL),
+    (jobs.snapshot_read, results_sql.SNAPSHOT_READ_SQL),
+    (jobs.lineitem_filter_and_verify, results_sql.LINEITEM_KEPT_SQL),
+    (jobs.csv_roundtrip, results_sql.CUSTOMER_SQL),
+    (jobs.salary_summary_by_location, results_sql.SALARY_SUMMARY_SQL),
+    (jobs.company_canonical_counts, results_sql.COMPANY_CANONICAL_SQL),
+    (jobs.late_arrival_counts, results_sql.LATE_ARRIVAL_SQL),
+    (jobs.title_token_frequency, results_sql.TITLE_TOKEN_FREQUENCY_SQL),
+    (jobs.document_tokens, results_sql.DOCUMENT_TOKENS_SQL),
+    (jobs.diff_counts, results_sql.DIFF_COUNTS_SQL),
+    (jobs.align_by_position, results_sql.ALIGN_BY_POSITION_SQL),
+    (jobs.survey_clean, results_sql.SURVEY_CLEAN_SQL),
+    (jobs.survey_enrich, results_sql.SURVEY_ENRICH_SQL),
+    (jobs.sorted_preview, results_sql.SORTED_PREVIEW_SQL),
+    (jobs.stage_chain, results_sql.STAGE_CHAIN_SQL),
+    (jobs.first_known_label, results_sql.FIRST_KNOWN_LABEL_SQL),
+    (jobs.first_known_by_key, results_sql.FIRST_KNOWN_BY_KEY_SQL),
+    (jobs.attach_labels, results_sql.ATTACH_LABELS_SQL),
+    (jobs.ethnicity_distribution, results_sql.ETHNICITY_DISTRIBUTION_SQL),
+    (jobs.classify_location, results_sql.CLASSIFY_LOCATION_SQL),
+    (jobs.classify_tokens, results_sql.CLASSIFY_TOKENS_SQL),
+    (jobs.salary_outliers, results_sql.SALARY_OUTLIERS_SQL),
+    (jobs.diff_cells, results_sql.DIFF_CELLS_SQL),
+    (jobs.table_diff_by_key, results_sql.TABLE_DIFF_BY_KEY_SQL),
+    (jobs.snapshot_check, results_sql.SNAPSHOT_CHECK_SQL),
+    (jobs.schema_compare, results_sql.SCHEMA_COMPARE_SQL),
+    (jobs.table_diff, results_sql.TABLE_DIFF_SQL),
+    (jobs.column_profile, results_sql.COLUMN_PROFILE_SQL),
+    (jobs.survey_validate_quarantine, results_sql.SURVEY_VALIDATE_QUARANTINE_SQL),
+    (jobs.survey_latest_merge, results_sql.SURVEY_LATEST_MERGE_SQL),
+    (jobs.survey_upsert_stream, results_sql.LATEST_REVISION_SQL),
+    (jobs.survey_clean_stream, results_sql.SURVEY_CLEAN_SQL),
+    (jobs.survey_clean_resumable, results_sql.SURVEY_CLEAN_SQL),
+    (jobs.daily_quality_metrics, results_sql.DAILY_QUALITY_SQL),
+    (jobs.responses_per_day_stream, results_sql.RESPONSES_PER_DAY_SQL),
+    (jobs.quality_gate, results_sql.SURVEY_TABLE_SQL),
+    (jobs.survey_csv_roundtrip, results_sql.SURVEY_ANSWERS_SQL),
+    (jobs.run_named_job, results_sql.LINEITEM_KEPT_SQL),
+    (jobs.csv_scan, results_sql.CSV_SCAN_SQL),
+    (jobs.exclude_value, results_sql.EXCLUDE_VALUE_SQL),
+    (jobs.check_allowed_values, results_sql.CHECK_ALLOWED_VALUES_SQL),
+    (jobs.compliance_ratio, results_sql.COMPLIANCE_RATIO_SQL),
+    (jobs.flower_distinct_rows, results_sql.FLOWER_DISTINCT_ROWS_SQL),
+    (jobs.species_measure_summary, results_sql.SPECIES_MEASURE_SUMMARY_SQL),
+    (jobs.row_index, results_sql.ROW_INDEX_SQL),
+    (jobs.classify_by_rule_table, results_sql.CLASSIFY_BY_RULE_TABLE_SQL),
+    (jobs.title_family_label, results_sql.TITLE_FAMILY_LABEL_SQL),
 ]
 
 
