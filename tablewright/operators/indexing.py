@@ -107,3 +107,23 @@ def align_by_position(left: DataFrame, right: DataFrame, order: list[str],
     lp = lp.select(position, *[F.col(c).alias(left_prefix + c) for c in left.columns])
     rp = rp.select(position, *[F.col(c).alias(right_prefix + c) for c in right.columns])
     return lp.join(rp, on=position, how="full_outer")
+
+
+def pair_with_previous(df: DataFrame, group: list[str], order: list[str], prefix: str = "previous_") -> DataFrame:
+    """Each row with the row just before it in ``order`` within its ``group``.
+
+    Rows are numbered per group with ``dense_positions`` and row p is joined to
+    row p - 1 of the same group. Unlike ``lag`` over a window partitioned by
+    the group, no group is ever sorted in one task, and every join key
+    (group, position) is unique, so a group holding a third of the rows is
+    spread like any other. The first row of each group has no row before it
+    and is left out. Returns the row's columns plus every non-group column of
+    the previous row, prefixed.
+    """
+    pos = "_tw_pos"
+    numbered = dense_positions(df, order, group=group, position=pos)
+    rest = [c for c in df.columns if c not in group]
+    before = numbered.select(
+        *group, (F.col(pos) + 1).alias(pos), *[F.col(f"`{c}`").alias(prefix + c) for c in rest]
+    )
+    return numbered.join(before, on=[*group, pos], how="inner").drop(pos)

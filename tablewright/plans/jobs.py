@@ -419,6 +419,41 @@ def sample_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.
     return stats.hash_sample(labelled, "response_id", fraction, seed)
 
 
+def _revision_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct revision of a response with the revision before it."""
+    revisions = _survey(spark, tables_dir).select("response_id", "revision", *SURVEY_ANSWERS).dropDuplicates(
+        ["response_id", "revision"]
+    )
+    return indexing.pair_with_previous(revisions, ["response_id"], ["revision"])
+
+
+def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per revision after a response's first: the revision before it and the
+    answer columns that changed (null-safe, text exact), in export order."""
+    pairs = _revision_pairs(spark, tables_dir)
+    flags = F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"previous_{c}")), F.lit(c)) for c in SURVEY_ANSWERS
+    ])
+    return pairs.select(
+        "response_id", "revision", F.col("previous_revision"),
+        F.filter(flags, lambda x: x.isNotNull()).alias("changed"),
+    )
+
+
+def revision_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per answer column: how many consecutive revision pairs changed it, out
+    of all pairs. One aggregate over the pairs."""
+    pairs = _revision_pairs(spark, tables_dir)
+    counts = pairs.agg(
+        F.count(F.lit(1)).alias("_pairs"),
+        *[F.count_if(~F.col(c).eqNullSafe(F.col(f"previous_{c}"))).alias(f"_c{i}")
+          for i, c in enumerate(SURVEY_ANSWERS)],
+    )
+    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("changes"), F.col("_pairs").alias("pairs"))
+             for i, c in enumerate(SURVEY_ANSWERS)]
+    return counts.select(F.inline(F.array(*items)))
+
+
 def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per submission day: rows, late (> 48 h) and early arrivals, longest delay."""
     s = _survey(spark, tables_dir).select("submitted_at", "received_at")

@@ -512,3 +512,28 @@ SELECT t.response_id,
        CASE WHEN t.toks IS NULL THEN NULL ELSE coalesce(f.seniority, {_rule_default_sql('seniority')}) END AS seniority
 FROM t LEFT JOIN firsts f ON t.response_id = f.response_id
 """
+
+
+_REVISION_PAIRS_SQL = f"""
+WITH r AS (SELECT DISTINCT response_id, revision, {', '.join(SURVEY_ANSWERS)} FROM survey_responses),
+w AS (SELECT *, {', '.join(f'lag({c}) OVER k AS p_{c}' for c in SURVEY_ANSWERS)},
+             lag(revision) OVER k AS previous_revision, row_number() OVER k AS rn
+      FROM r WINDOW k AS (PARTITION BY response_id ORDER BY revision))
+SELECT * FROM w WHERE rn > 1
+"""
+
+REVISION_CHANGES_SQL = f"""
+WITH p AS ({_REVISION_PAIRS_SQL})
+SELECT response_id, revision, previous_revision,
+       list_filter([{', '.join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in SURVEY_ANSWERS)}],
+                   lambda x: x IS NOT NULL) AS changed
+FROM p
+"""
+
+REVISION_CHANGE_COUNTS_SQL = f"""
+WITH p AS ({_REVISION_PAIRS_SQL})
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS DISTINCT FROM p_{c}) AS BIGINT) AS changes, "
+    f"CAST(count(*) AS BIGINT) AS pairs FROM p"
+    for c in SURVEY_ANSWERS)}
+"""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.indexing import align_by_position, dense_positions
+from tablewright.operators.indexing import align_by_position, dense_positions, pair_with_previous
 from tablewright.operators.stats import exact_quantiles
 from tablewright.sources.csv import FLOWER_SCHEMA, parse_lines, read_csv_files, read_csv_typed, write_csv
 
@@ -95,3 +95,14 @@ def test_csv_scan_keeps_one_row_per_non_empty_line(spark, data_root, scale):
 
     lines = spark.read.parquet(f"{data_root}/{scale}/flower_lines.parquet")
     assert jobs.csv_scan(spark, f"{data_root}/{scale}").count() == lines.filter(F.col("line") != "").count()
+
+
+def test_pair_with_previous_matches_lag_for_a_hot_group(spark):
+    rows = [("hot", i, f"v{i % 4}") for i in range(300)] + [("cold", 5, "a"), ("cold", 9, None), ("lone", 1, "x")]
+    df = spark.createDataFrame(rows, "g string, r int, v string").repartition(7)
+    got = sorted(tuple(r) for r in pair_with_previous(df, ["g"], ["r"]).collect())
+    expected = []
+    for g in ("hot", "cold", "lone"):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        expected += [(g, b[1], b[2], a[1], a[2]) for a, b in zip(mine, mine[1:])]
+    assert got == sorted(expected)

@@ -67,6 +67,8 @@ CASES = [
     (jobs.row_index, results_sql.ROW_INDEX_SQL),
     (jobs.classify_by_rule_table, results_sql.CLASSIFY_BY_RULE_TABLE_SQL),
     (jobs.title_family_label, results_sql.TITLE_FAMILY_LABEL_SQL),
+    (jobs.revision_changes, results_sql.REVISION_CHANGES_SQL),
+    (jobs.revision_change_counts, results_sql.REVISION_CHANGE_COUNTS_SQL),
 ]
 
 
