@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.relational import join_null_safe
 from tablewright.sources.scratch import materialize
 
 _PID = "_tw_pid"
@@ -72,7 +73,7 @@ def dense_positions(
     )
     if not group or few_groups:
         offsets = F.broadcast(offsets)
-    joined = staged.join(offsets, on=[_PID, *group], how="inner")
+    joined = join_null_safe(staged, offsets, [_PID, *group])
     pos = (F.col("_offset") + F.col(_MID) - F.col("_first")).alias(position)
     return joined.select(pos, *df.columns)
 

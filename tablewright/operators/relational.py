@@ -61,3 +61,17 @@ def repeated_rows(df: DataFrame, report: list[str], name: str = "copies") -> Dat
     their count; only the ``report`` columns are returned."""
     counted = count_copies(df, df.columns, name)
     return counted.filter(F.col(name) > 1).select(*report, name)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null, as grouping treats them.
+
+    Spark plans ``<=>`` conditions as ordinary equi-join keys, so this joins
+    exactly like ``left.join(right, keys)`` except that null keys match. The
+    result keeps ``left``'s key columns and ``right``'s other columns.
+    """
+    renamed = {k: f"_tw_right_{k}" for k in keys}
+    r = right.select(*[F.col(f"`{k}`").alias(renamed[k]) for k in keys],
+                     *[F.col(f"`{c}`") for c in right.columns if c not in keys])
+    cond = [left[f"`{k}`"].eqNullSafe(r[renamed[k]]) for k in keys]
+    return left.join(r, cond, how).drop(*renamed.values())

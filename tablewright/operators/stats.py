@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.indexing import dense_positions
+from tablewright.operators.relational import join_null_safe
 
 
 def summary_by(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -30,33 +31,38 @@ def summary_by(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def rank_values(df: DataFrame, group: str, value: str, position: str = "_pos",
+def _groups(group: str | Sequence[str]) -> list[str]:
+    return [group] if isinstance(group, str) else list(group)
+
+
+def rank_values(df: DataFrame, group: str | Sequence[str], value: str, position: str = "_pos",
                 few_groups: bool = False) -> DataFrame:
     """The rows with a non-null ``value``, each with its dense 0-based
     ``position`` among its group's values in ascending order. All columns are
     kept, and the ranked rows are stored once, so later uses read them back
-    instead of recomputing the input."""
-    return dense_positions(df.filter(F.col(value).isNotNull()), [value], group=[group], position=position,
+    instead of recomputing the input. A null group value is a group."""
+    return dense_positions(df.filter(F.col(value).isNotNull()), [value], group=_groups(group), position=position,
                            few_groups=few_groups)
 
 
-def quantiles_of_ranked(ranked: DataFrame, group: str, value: str, probabilities: Sequence[float],
+def quantiles_of_ranked(ranked: DataFrame, group: str | Sequence[str], value: str, probabilities: Sequence[float],
                         names: Sequence[str], position: str = "_pos", few_groups: bool = False) -> DataFrame:
     """Per group of ``rank_values`` output: n and the quantiles of ``value``
     with linear interpolation (position p(n-1) from 0, interpolated between
     neighbours). Only the rows at the wanted positions are picked; a group's
     values are never gathered. ``few_groups`` says the number of groups is
     known to be small, so the table of wanted positions is broadcast."""
-    sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    groups = _groups(group)
+    sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     wanted = []
     for p in probabilities:
         h = (F.col("_n") - 1) * F.lit(float(p))
         wanted += [F.floor(h), F.ceil(h)]
-    needed = sizes.select(group, "_n", F.explode(F.array_distinct(F.array(*wanted))).alias(position))
+    needed = sizes.select(*groups, "_n", F.explode(F.array_distinct(F.array(*wanted))).alias(position))
     if few_groups:
         needed = F.broadcast(needed)
-    picked = ranked.select(group, position, value).join(needed, on=[group, position], how="inner")
-    at = picked.groupBy(group, "_n").agg(
+    picked = join_null_safe(ranked.select(*groups, position, value), needed, [*groups, position])
+    at = picked.groupBy(*groups, "_n").agg(
         F.map_from_entries(F.collect_list(F.struct(position, value))).alias("_v")
     )
     outs = []
@@ -65,17 +71,17 @@ def quantiles_of_ranked(ranked: DataFrame, group: str, value: str, probabilities
         lo, hi = F.floor(h), F.ceil(h)
         vlo, vhi = F.col("_v")[lo], F.col("_v")[hi]
         outs.append((vlo + (h - lo) * (vhi - vlo)).alias(name))
-    return at.select(group, F.col("_n").alias("n"), *outs)
+    return at.select(*groups, F.col("_n").alias("n"), *outs)
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequence[float],
+def exact_quantiles(df: DataFrame, group: str | Sequence[str], value: str, probabilities: Sequence[float],
                     names: Sequence[str], few_groups: bool = False) -> DataFrame:
     """Per group, the quantiles of ``value`` with linear interpolation: sort
     the n values, take position p(n-1) from 0, interpolate between neighbours.
 
     Null values are ignored; groups without values have no row.
     """
-    ranked = rank_values(df.select(group, value), group, value, few_groups=few_groups)
+    ranked = rank_values(df.select(*_groups(group), value), group, value, few_groups=few_groups)
     return quantiles_of_ranked(ranked, group, value, probabilities, names, few_groups=few_groups)
 
 
@@ -109,14 +115,13 @@ def iqr_outliers(df: DataFrame, group: str, value: str, k: float = 1.5,
     few = groups is not None
     ranked = rank_values(df, group, value, few_groups=few)
     bounds = quantiles_of_ranked(ranked, group, value, [0.25, 0.75], ["q1", "q3"], few_groups=few)
-    bounds = bounds.select(group, "q1", "q3")
+    bounds = bounds.select(*_groups(group), "q1", "q3")
     if few:
         bounds = F.broadcast(bounds)
     iqr = F.col("q3") - F.col("q1")
     v = F.col(value)
     return (
-        ranked.drop("_pos")
-        .join(bounds, on=group, how="inner")
+        join_null_safe(ranked.drop("_pos"), bounds, _groups(group))
         .filter((v < F.col("q1") - k * iqr) | (v > F.col("q3") + k * iqr))
     )
 

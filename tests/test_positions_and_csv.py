@@ -106,3 +106,11 @@ def test_pair_with_previous_matches_lag_for_a_hot_group(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
         expected += [(g, b[1], b[2], a[1], a[2]) for a, b in zip(mine, mine[1:])]
     assert got == sorted(expected)
+
+
+def test_null_group_is_a_group_of_its_own(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 3.0), (None, 4.0), (None, 10.0)], "g string, v double")
+    got = sorted((r["g"] or "", r["p"]) for r in dense_positions(df, ["v"], group=["g"], position="p").collect())
+    assert got == [("", 0), ("", 1), ("", 2), ("a", 0), ("a", 1)]
+    q = {r["g"]: r["p50"] for r in exact_quantiles(df, "g", "v", [0.5], ["p50"]).collect()}
+    assert q == {"a": 1.5, None: 4.0}
