@@ -412,6 +412,39 @@ def title_family_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def salary_by_title_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay per job family and seniority (rule lists from the rule table) over
+    the newest revision of each response: responses, responses with a cleaned
+    salary, mean and exact median of the cleaned salary.
+
+    The groups are bounded by the labels of the two rule lists, so the
+    quantile tables are broadcast; the labelled rows are stored once because
+    both the counts and the ranking read them.
+    """
+    from tablewright.functions.rules import first_known
+    from tablewright.operators.relational import join_null_safe
+    from tablewright.sources.scratch import materialize
+
+    table = read_table(spark, tables_dir, "label_rules")
+    family = rules_from_table(table, "title_family")
+    seniority = rules_from_table(table, "seniority")
+    latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "title", "salary"))
+    tokens = latest.select(tokenize("title").alias("t"), salary_number("salary").alias("salary"))
+    labelled = materialize(tokens.select(
+        first_known("t", family)["label"].alias("title_family"),
+        first_known("t", seniority)["label"].alias("seniority"),
+        "salary",
+    ), "title-family-salaries")
+    groups = ["title_family", "seniority"]
+    counts = labelled.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count("salary").alias("with_salary"),
+        F.avg("salary").alias("mean_salary"),
+    )
+    medians = stats.exact_quantiles(labelled, groups, "salary", [0.5], ["median_salary"], few_groups=True)
+    return join_null_safe(counts, medians.drop("n"), groups, "left")
+
+
 def sample_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A seeded 1% sample of responses in every location stratum."""
     latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "salary", "location"))

@@ -537,3 +537,12 @@ WITH p AS ({_REVISION_PAIRS_SQL})
     f"CAST(count(*) AS BIGINT) AS pairs FROM p"
     for c in SURVEY_ANSWERS)}
 """
+
+SALARY_BY_TITLE_FAMILY_SQL = f"""
+WITH f AS ({TITLE_FAMILY_LABEL_SQL}),
+latest AS ({LATEST_REVISION_SQL}),
+s AS (SELECT response_id, {_SALARY_SQL} AS salary FROM latest)
+SELECT title_family, seniority, CAST(count(*) AS BIGINT) AS responses, CAST(count(salary) AS BIGINT) AS with_salary,
+       avg(salary) AS mean_salary, quantile_cont(salary, 0.5) AS median_salary
+FROM f JOIN s ON f.response_id = s.response_id GROUP BY ALL
+"""

@@ -69,6 +69,7 @@ CASES = [
     (jobs.title_family_label, results_sql.TITLE_FAMILY_LABEL_SQL),
     (jobs.revision_changes, results_sql.REVISION_CHANGES_SQL),
     (jobs.revision_change_counts, results_sql.REVISION_CHANGE_COUNTS_SQL),
+    (jobs.salary_by_title_family, results_sql.SALARY_BY_TITLE_FAMILY_SQL),
 ]
 
 
