@@ -453,11 +453,23 @@ def sample_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.
 
 
 def _revision_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct revision of a response with the revision before it."""
-    revisions = _survey(spark, tables_dir).select("response_id", "revision", *SURVEY_ANSWERS).dropDuplicates(
-        ["response_id", "revision"]
+    """Each distinct revision of a response with the revision before it.
+
+    Only the (response_id, revision) keys are numbered and paired, which is a
+    small shuffle; the full rows, de-duplicated once and therefore already
+    partitioned by (response_id, revision), are then joined to each side of a
+    pair on exactly those keys, so the long answers move through one shuffle.
+    """
+    survey = _survey(spark, tables_dir)
+    rows = survey.select("response_id", "revision", *SURVEY_ANSWERS).dropDuplicates(["response_id", "revision"])
+    keys = survey.select("response_id", "revision").distinct()
+    pairs = indexing.pair_with_previous(keys, ["response_id"], ["revision"])
+    current = rows.join(pairs, on=["response_id", "revision"], how="inner")
+    before = rows.select(
+        F.col("response_id"), F.col("revision").alias("previous_revision"),
+        *[F.col(c).alias(f"previous_{c}") for c in SURVEY_ANSWERS],
     )
-    return indexing.pair_with_previous(revisions, ["response_id"], ["revision"])
+    return current.join(before, on=["response_id", "previous_revision"], how="inner")
 
 
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
