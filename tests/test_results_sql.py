@@ -1,4 +1,4 @@
-"""Each job that has reference SQL returns what the SQL returns (DuckDB)."""
+"""Each job whose result is stated in SQL returns what DuckDB returns for that SQL."""
 
 from __future__ import annotations
 
@@ -75,6 +75,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_job_matches_results_sql(spark, data_root, job, sql, scale):
     tables_dir = f"{data_root}/{scale}"
     assert_same(spark_rows(job(spark, tables_dir)), duckdb_rows(sql, tables_dir, TABLES))
