@@ -677,8 +677,15 @@ def quality_gate(spark: SparkSession, tables_dir: str, allow_warnings: bool = Fa
 # --------------------------------------------------------------------------
 
 def _survey_stream(spark: SparkSession, tables_dir: str):
+    """The survey table as a file stream. A table stored as a folder of part
+    files is watched itself; a table stored as one file is watched through
+    its folder with a file-name filter, as a stream source must be a folder."""
+    from tablewright.sources.paths import is_directory
     from tablewright.streaming import read_survey_stream
 
+    path = table_path(tables_dir, SURVEY)
+    if is_directory(spark, path):
+        return read_survey_stream(spark, path)
     return read_survey_stream(spark, tables_dir, file_glob=f"{SURVEY}.parquet")
 
 

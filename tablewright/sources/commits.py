@@ -100,10 +100,3 @@ class VersionedTable:
 
     def committed_steps(self) -> set[str]:
         return {r["step"] for r in self.log.records()}
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything exists at ``path`` on its Hadoop file system."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path))

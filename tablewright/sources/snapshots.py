@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.commits import VersionedTable, path_exists
+from tablewright.sources.commits import VersionedTable
+from tablewright.sources.paths import child_names, is_directory, path_exists
 
 
 class SnapshotNotFound(LookupError):
@@ -71,9 +72,6 @@ def write_snapshot(df: DataFrame, location: str) -> DataFrame:
 def _holds_plain_data(spark: SparkSession, location: str) -> bool:
     """True when the location has entries other than the versioned layout's
     own ``_commits`` and ``_versions`` folders."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.isFile(jvm_path):
+    if not is_directory(spark, location):
         return True
-    names = {status.getPath().getName() for status in fs.listStatus(jvm_path)}
-    return bool(names - {"_commits", "_versions"})
+    return bool(child_names(spark, location) - {"_commits", "_versions"})

@@ -124,3 +124,12 @@ def test_watermarked_days_are_written_once_and_never_overcount(spark, survey, wo
 
 def test_workdirs_are_fresh(workdir):
     assert os.listdir(workdir) == []
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, survey, workdir):
+    from tablewright.plans import jobs
+
+    # Large tables are folders of part files rather than one file.
+    survey.repartition(3).write.parquet(f"{workdir}/tables/survey_responses.parquet")
+    out = jobs.survey_clean_stream(spark, f"{workdir}/tables", work_dir=f"{workdir}/run")
+    assert_same(spark_rows(out), spark_rows(survey_plans.clean_survey(survey)))
