@@ -502,7 +502,10 @@ def revision_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per submission day: rows, late (> 48 h) and early arrivals, longest delay."""
     s = _survey(spark, tables_dir).select("submitted_at", "received_at")
-    delay = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("submitted_at").cast("timestamp"))
+    # Both columns are wall-clock times without a zone; timestamp_diff keeps
+    # them zone-less, so a delay across a daylight-saving change in the
+    # session's zone is not shortened or lengthened by an hour.
+    delay = F.timestamp_diff("MICROSECOND", F.col("submitted_at"), F.col("received_at"))
     return s.groupBy(F.to_date("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > F.lit(48 * 3600 * 1_000_000)).alias("late_rows"),
