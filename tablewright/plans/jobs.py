@@ -15,28 +15,43 @@ and ``lineitem``, ``customer``, ``orders``, ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.numbers import decimal_number, salary_number
 from tablewright.functions.rules import (
     ETHNICITY_RULES,
     LOCATION_RULES,
+    first_known,
     location_label,
     normalized_location,
     rules_from_table,
 )
 from tablewright.functions.text import canonical_company, strip_edges, token_stats, tokenize
-from tablewright.operators import clustering, diff, profile, quality, relational, stats
+from tablewright.operators import clustering, diff, indexing, profile, quality, relational, stats
 from tablewright.operators.classifier import train_and_predict
-from tablewright.operators import indexing
+from tablewright.operators.relational import join_null_safe
+from tablewright.operators.similarity import one_edit_clusters
 from tablewright.plans import flowers as flower_plans
 from tablewright.plans import survey as survey_plans
 from tablewright.plans.stages import Stage, run_chain
+from tablewright.sources.commits import VersionedTable
 from tablewright.sources.csv import read_csv_typed, write_csv
-from tablewright.sources.scratch import new_folder
+from tablewright.sources.paths import is_directory
+from tablewright.sources.scratch import materialize, new_folder
 from tablewright.sources.snapshots import read_snapshot, write_snapshot
 from tablewright.sources.tables import SURVEY_ANSWERS, read_table, table_path
+from tablewright.streaming import (
+    clean_stream,
+    daily_quality_stream,
+    read_survey_stream,
+    revisions_per_day_stream,
+    upsert_stream,
+    watermarked_daily_counts,
+)
 
 SURVEY = "survey_responses"
 SNAPSHOT = "responses_snapshot"
@@ -294,8 +309,6 @@ def publish_stage_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def survey_latest_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the survey export into a versioned copy of the stored snapshot."""
-    from tablewright.sources.commits import VersionedTable
-
     table = VersionedTable(spark, _out(spark, table_dir, "survey-merged"))
     target = table.read()
     if target is None:
@@ -353,7 +366,6 @@ def title_token_frequency(spark: SparkSession, tables_dir: str, top: int = 100)
     tokens = latest.select(F.explode(tokenize("title")).alias("token")).filter(F.col("token") != "")
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     ranked = counts.orderBy(F.col("occurrences").desc(), F.col("token").asc()).limit(top)
-    from pyspark.sql import Window
 
     # ``ranked`` holds at most ``top`` rows, so numbering them in one partition is cheap.
     w = Window.orderBy(F.col("occurrences").desc(), F.col("token").asc())
@@ -382,8 +394,6 @@ def distinct_company_estimate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def company_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employer spellings grouped by equal folded names or one-edit neighbours."""
-    from tablewright.operators.similarity import one_edit_clusters
-
     companies = _survey(spark, tables_dir).select("company").filter(F.col("company").isNotNull()).distinct()
     return one_edit_clusters(companies, "company", canonical_company("company"), min_length=8)
 
@@ -398,8 +408,6 @@ def classify_by_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_family_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job family and seniority per response from its title tokens."""
-    from tablewright.functions.rules import first_known
-
     table = read_table(spark, tables_dir, "label_rules")
     family = rules_from_table(table, "title_family")
     seniority = rules_from_table(table, "seniority")
@@ -421,10 +429,6 @@ def salary_by_title_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     quantile tables are broadcast; the labelled rows are stored once because
     both the counts and the ranking read them.
     """
-    from tablewright.functions.rules import first_known
-    from tablewright.operators.relational import join_null_safe
-    from tablewright.sources.scratch import materialize
-
     table = read_table(spark, tables_dir, "label_rules")
     family = rules_from_table(table, "title_family")
     seniority = rules_from_table(table, "seniority")
@@ -547,8 +551,6 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def survey_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Survey answers written as headerless CSV and read back as eight strings."""
-    from pyspark.sql import types as T
-
     answers = _survey(spark, tables_dir).select(*SURVEY_ANSWERS)
     folder = write_csv(answers, _out(spark, out_dir, "survey-csv"))
     schema = T.StructType([T.StructField(c, T.StringType()) for c in SURVEY_ANSWERS])
@@ -683,9 +685,6 @@ def _survey_stream(spark: SparkSession, tables_dir: str):
     """The survey table as a file stream. A table stored as a folder of part
     files is watched itself; a table stored as one file is watched through
     its folder with a file-name filter, as a stream source must be a folder."""
-    from tablewright.sources.paths import is_directory
-    from tablewright.streaming import read_survey_stream
-
     path = table_path(tables_dir, SURVEY)
     if is_directory(spark, path):
         return read_survey_stream(spark, path)
@@ -694,32 +693,24 @@ def _survey_stream(spark: SparkSession, tables_dir: str):
 
 def survey_clean_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cleaned survey rows appended as the export arrives (exactly once)."""
-    from tablewright.streaming import clean_stream
-
     root = _out(spark, work_dir, "survey-clean-stream")
     return clean_stream(_survey_stream(spark, tables_dir), f"{root}/output", f"{root}/checkpoint")
 
 
 def survey_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """A newest-revision-per-response table kept current by a stream."""
-    from tablewright.streaming import upsert_stream
-
     root = _out(spark, work_dir, "survey-upsert-stream")
     return upsert_stream(_survey_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
 
 
 def daily_quality_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streaming per-arrival-day counts of rows and uncleanable answers."""
-    from tablewright.streaming import daily_quality_stream
-
     root = _out(spark, work_dir, "daily-quality")
     return daily_quality_stream(_survey_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
 
 
 def responses_per_day_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streaming distinct revisions per submission day and location label."""
-    from tablewright.streaming import revisions_per_day_stream
-
     root = _out(spark, work_dir, "revisions-per-day")
     return revisions_per_day_stream(_survey_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
 
@@ -727,8 +718,6 @@ def responses_per_day_stream(spark: SparkSession, tables_dir: str, work_dir: str
 def responses_per_day_watermarked(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                   lateness: str = "2 days") -> DataFrame:
     """Daily distinct revisions by submission day, final after a lateness allowance."""
-    from tablewright.streaming import watermarked_daily_counts
-
     root = _out(spark, work_dir, "revisions-watermarked")
     return watermarked_daily_counts(_survey_stream(spark, tables_dir), f"{root}/output", f"{root}/checkpoint",
                                     lateness)
@@ -741,8 +730,6 @@ def run_named_job(spark: SparkSession, tables_dir: str, job: str = "lineitem_fil
     Without ``config_path`` a configuration naming ``tables_dir`` is written to
     a new folder in the scratch folder first.
     """
-    import json
-
     from tablewright.plans.cli import run_job_from_config
 
     if config_path is None:
