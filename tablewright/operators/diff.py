@@ -30,11 +30,33 @@ def _types(df: DataFrame) -> dict[str, str]:
     return {f.name: type_name(f.dataType) for f in df.schema.fields}
 
 
+def _has_map(dt: T.DataType) -> bool:
+    if isinstance(dt, T.MapType):
+        return True
+    if isinstance(dt, T.ArrayType):
+        return _has_map(dt.elementType)
+    if isinstance(dt, T.StructType):
+        return any(_has_map(f.dataType) for f in dt.fields)
+    return False
+
+
 def comparable(c: Column, dt: T.DataType) -> Column:
-    """An orderable, comparable form of a value of type ``dt``."""
+    """An orderable, comparable form of a value of type ``dt``: every map,
+    at any depth, becomes its entries sorted by key and value."""
+    if not _has_map(dt):
+        return c
     if isinstance(dt, T.MapType):
-        return F.array_sort(F.map_entries(c))
-    return c
+        entries = F.transform(
+            F.map_entries(c),
+            lambda e: F.struct(
+                comparable(e["key"], dt.keyType).alias("key"), comparable(e["value"], dt.valueType).alias("value")
+            ),
+        )
+        return F.array_sort(entries)
+    if isinstance(dt, T.ArrayType):
+        return F.transform(c, lambda x: comparable(x, dt.elementType))
+    fields = [comparable(c[f.name], f.dataType).alias(f.name) for f in dt.fields]
+    return F.when(c.isNull(), F.lit(None)).otherwise(F.struct(*fields))
 
 
 def differs(a: Column, b: Column, dt: T.DataType) -> Column:

@@ -15,11 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.operators.diff import comparable
+
 
 def _is_text(dt: T.DataType) -> bool:
     return isinstance(dt, T.StringType)
 
 
+def _value_text(c, dt: T.DataType):
+    """A value as text that is equal exactly when the values are equal; maps
+    at any depth are written as their sorted entries."""
+    return c if _is_text(dt) else comparable(c, dt).cast("string")
+
+
 def _basic_counts(df: DataFrame) -> DataFrame:
     """rows, nulls, empties, min_length and max_length per column, one pass."""
     items = []
@@ -51,7 +59,7 @@ def _as_pairs(df: DataFrame) -> DataFrame:
     """(column_name, value as text) for every non-null cell."""
     cells = F.array(
         *[
-            F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("value"))
+            F.struct(F.lit(f.name).alias("column_name"), _value_text(F.col(f"`{f.name}`"), f.dataType).alias("value"))
             for f in df.schema.fields
         ]
     )
@@ -84,7 +92,7 @@ def _sketch_input(c, dt: T.DataType):
     """The value as text for a Theta sketch. Sketches skip empty strings, so
     every value gets the same one-character prefix: distinct values stay
     distinct and the empty string is counted like any other value."""
-    text = c if _is_text(dt) else c.cast("string")
+    text = _value_text(c, dt)
     return F.concat(F.lit("v"), text)
 
 

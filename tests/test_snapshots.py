@@ -123,3 +123,13 @@ def test_maps_compare_by_entries(spark):
     c = spark.createDataFrame([(1, {"x": 1})], schema)
     assert status(compare_by_key(a, b, ["id"])) == "matched"
     assert status(compare_by_key(a, c, ["id"])) == "different"
+
+
+def test_nested_maps_compare_by_entries(spark):
+    schema = "id long, s struct<m: map<string,int>, n: int>, a array<map<string,string>>"
+    a = spark.createDataFrame([(1, ({"x": 1, "y": 2}, 1), [{"p": "q", "r": "s"}]), (2, None, None)], schema)
+    b = spark.createDataFrame([(1, ({"y": 2, "x": 1}, 1), [{"r": "s", "p": "q"}]), (2, None, None)], schema)
+    c = spark.createDataFrame([(1, ({"x": 1, "y": 3}, 1), [{"r": "s", "p": "q"}]), (2, None, [])], schema)
+    assert status(compare_by_key(a, b, ["id"])) == "matched"
+    counts = {r["column_name"]: r["changed"] for r in diff_counts(c, a, ["id"]).collect()}
+    assert counts == {"s": 1, "a": 1}
