@@ -101,6 +101,11 @@ def common_columns(new: DataFrame, stored: DataFrame, exclude: list[str] = ()) -
     ]
 
 
+def _require_columns(names: list[str], what: str) -> None:
+    if not names:
+        raise ValueError(f"{what} is empty; rows can only be aligned on at least one column")
+
+
 def join_on_key(new: DataFrame, stored: DataFrame, key: list[str], how: str,
                 columns: list[str] | None = None) -> DataFrame:
     """Join two tables on ``key``; each side's ``columns`` (all by default) are
@@ -108,6 +113,7 @@ def join_on_key(new: DataFrame, stored: DataFrame, key: list[str], how: str,
     collide. The struct is never null for a row that exists, so a null struct
     marks a key missing on that side. Carrying only the compared columns keeps
     other (possibly long) columns out of the shuffle."""
+    _require_columns(list(key), "the key")
     ncols = new.columns if columns is None else columns
     scols = stored.columns if columns is None else columns
     n = new.select(*key, F.struct(*[F.col(f"`{c}`") for c in ncols]).alias(_NEW))
@@ -245,7 +251,8 @@ def snapshot_check(new: DataFrame, location: str, key: list[str]) -> DataFrame:
     """Record ``new`` as the snapshot at ``location`` when none is stored
     (status ``created``); otherwise compare it with the stored snapshot by key
     (``matched`` or ``different``). Read and write errors other than a missing
-    snapshot propagate."""
+    snapshot propagate. A key is required before anything is read or written."""
+    _require_columns(list(key), "the key")
     spark = new.sparkSession
     try:
         stored = read_snapshot(spark, location)
@@ -270,6 +277,7 @@ def positional_diff(new: DataFrame, stored: DataFrame, order: list[str]) -> Data
     sorted; a changed type counts as both), cells_changed over paired rows and
     the columns common to both (same name and type), and status.
     """
+    _require_columns(list(order), "the sort order")
     nt, st = _types(new), _types(stored)
     missing = sorted(c for c in st if nt.get(c) != st[c])
     added = sorted(c for c in nt if st.get(c) != nt[c])

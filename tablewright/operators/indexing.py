@@ -78,7 +78,6 @@ def dense_positions(
     return joined.select(pos, *df.columns)
 
 
-
 def paired_positions(left: DataFrame, right: DataFrame, order: list[str],
                      position: str = "index") -> tuple[DataFrame, DataFrame]:
     """Dense positions of two tables in the same ``order``, numbered separately.

@@ -133,3 +133,21 @@ def test_nested_maps_compare_by_entries(spark):
     assert status(compare_by_key(a, b, ["id"])) == "matched"
     counts = {r["column_name"]: r["changed"] for r in diff_counts(c, a, ["id"]).collect()}
     assert counts == {"s": 1, "a": 1}
+
+
+def test_a_user_column_named_index_is_compared(spark):
+    old = table(spark).withColumnRenamed("score", "index")
+    new = table(spark, [(1, "a", 9.0, ROWS[0][3])] + ROWS[1:]).withColumnRenamed("score", "index")
+    assert status(compare_by_key(new, old, ["id"])) == "different"
+    assert positional_diff(new, old, ["id"]).first()["cells_changed"] == 1
+
+
+def test_alignment_needs_a_key(spark, workdir):
+    with pytest.raises(ValueError, match="empty"):
+        compare_by_key(table(spark), table(spark), [])
+    with pytest.raises(ValueError, match="empty"):
+        positional_diff(table(spark), table(spark), [])
+    with pytest.raises(ValueError, match="empty"):
+        snapshot_check(table(spark), f"{workdir}/snap-without-key", [])
+    with pytest.raises(SnapshotNotFound):
+        read_snapshot(spark, f"{workdir}/snap-without-key")
