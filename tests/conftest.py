@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 def spark():
     scratch = tempfile.mkdtemp(prefix="tablewright-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("tablewright-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
