@@ -312,7 +312,8 @@ def survey_latest_merge(spark: SparkSession, tables_dir: str, table_dir: str | N
     table = VersionedTable(spark, _out(spark, table_dir, "survey-merged"))
     target = table.read()
     if target is None:
-        target = table.commit(_snapshot(spark, tables_dir), step="initial")
+        # The stored snapshot becomes the first version as it is, uncopied.
+        target = table.adopt(table_path(tables_dir, SNAPSHOT), step="initial")
     merged = survey_plans.merge_latest(target, _survey(spark, tables_dir))
     return table.commit(merged, step="merge")
 

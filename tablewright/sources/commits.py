@@ -64,6 +64,7 @@ class VersionedTable:
     hold folder names relative to the root, so the whole table can be moved.
 
     ``commit`` writes a new version beside the old ones and then records it;
+    ``adopt`` records an existing dataset as a version without copying it;
     ``read`` returns the newest recorded version. Replacing the table is
     therefore atomic for readers, and a reader may keep using an older version
     while a writer produces the next. Nothing is ever deleted.
@@ -79,7 +80,19 @@ class VersionedTable:
         return records[-1] if records else None
 
     def version_path(self, record: dict) -> str:
-        return f"{self.root}/{record['path']}"
+        path = record["path"]
+        if path.startswith("/") or ":/" in path:
+            return path
+        return f"{self.root}/{path}"
+
+    def adopt(self, path: str, step: str = "adopt", info: dict | None = None) -> DataFrame:
+        """Record an existing Parquet dataset as the next version without
+        copying it; the dataset must not change afterwards."""
+        data = self.spark.read.parquet(path)
+        latest = self.latest()
+        version = 0 if latest is None else latest["version"] + 1
+        self.log.append(step, version, path, data.count(), info)
+        return data
 
     def read(self) -> DataFrame | None:
         latest = self.latest()
