@@ -162,9 +162,10 @@ def first_known_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest revision per response, left-joined with its ethnicity label."""
     survey = _survey(spark, tables_dir).select("response_id", "revision", "company", "location", "gender_ethnicity")
-    # response_id is never null. Saying so up front gives both sides of the
-    # join the same plan, so the newest revisions are shuffled once and reused.
-    latest = survey_plans.latest_revisions(survey.filter(F.col("response_id").isNotNull()))
+    # Each side of the join keeps only the columns it uses, so each shuffles
+    # its own narrow newest-revision table by response_id, and both arrive
+    # partitioned for the join; the exploded tokens are never shuffled.
+    latest = survey_plans.latest_revisions(survey)
     labels = labelled_tokens_by_key(latest)
     return latest.select("response_id", "revision", "company", "location").join(labels, "response_id", "left")
 

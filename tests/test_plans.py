@@ -56,3 +56,30 @@ def test_gate_checks_are_one_aggregate_per_table(spark, data_root):
     final = plan_text(report).split("== Initial Plan ==")[0]
     # Four target tables, each scanned once by one aggregate.
     assert final.count("FileScan parquet") == 4
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return plan_text(df).split("== Initial Plan ==")[0]
+
+
+def test_outlier_bounds_are_broadcast_not_shuffled_by_label(spark, data_root):
+    plan = final_plan(jobs.salary_outliers(spark, f"{data_root}/sf0.01"))
+    # A join on the few location labels would put a label's rows in one task.
+    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan
+
+
+def test_attaching_labels_needs_no_shuffle_beyond_the_newest_revisions(spark, data_root):
+    plan = final_plan(jobs.attach_labels(spark, f"{data_root}/sf0.01"))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # One shuffle by response_id per side, each with only the columns that side
+    # uses; the exploded tokens and the join itself are never shuffled again.
+    assert 1 <= len(shuffles) <= 2
+    assert all("hashpartitioning(response_id" in line for line in shuffles)
+
+
+def test_diff_reads_no_long_text(spark, data_root):
+    df = jobs.diff_cells(spark, f"{data_root}/sf0.01")
+    plan = final_plan(df)
+    assert "duties" not in plan and "work_history" not in plan
