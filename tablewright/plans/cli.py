@@ -11,6 +11,7 @@ conf.json``) and it joins the session that ``spark-submit`` prepared.
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 
@@ -59,10 +60,16 @@ def run_job(spark: SparkSession, name: str, config: dict) -> DataFrame:
         raise ValueError(f"unknown job {name!r}; known jobs: {', '.join(sorted(JOBS))}")
     if "tables_dir" not in config:
         raise ValueError("the configuration needs 'tables_dir'")
-    result = JOBS[name](spark, config["tables_dir"])
-    if config.get("output"):
-        result.write.mode("errorifexists").parquet(config["output"])
-        result = spark.read.parquet(config["output"])
+    job = JOBS[name]
+    output = config.get("output")
+    if output and "out_dir" in inspect.signature(job).parameters:
+        # The job writes its own output; give it the configured folder so the
+        # rows are written once.
+        return job(spark, config["tables_dir"], out_dir=output)
+    result = job(spark, config["tables_dir"])
+    if output:
+        result.write.mode("errorifexists").parquet(output)
+        result = spark.read.parquet(output)
     return result
 
 
