@@ -60,3 +60,14 @@ def test_runner_reads_a_configuration_file(spark, tables, workdir):
     assert spark.read.parquet(f"{workdir}/out").count() == out.count()
     with pytest.raises(ValueError, match="unknown job"):
         cli.run_job(spark, "no_such_job", {"tables_dir": tables})
+
+
+def test_command_line_writes_the_output_once(spark, tables, workdir):
+    path = f"{workdir}/conf.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump({"tables_dir": tables, "output": f"{workdir}/clean"}, fh)
+    assert cli.main(["survey_clean", "--config", path]) == 0
+    raw = spark.read.parquet(f"{tables}/survey_responses.parquet")
+    assert spark.read.parquet(f"{workdir}/clean").count() == raw.count()
+    with pytest.raises(SystemExit):
+        cli.main(["no_such_job", "--config", path])
