@@ -150,7 +150,10 @@ def watermarked_daily_counts(stream: DataFrame, output: str, checkpoint: str,
     seen minus ``lateness``) passes the day's end; rows for a day that is
     already final are dropped, and the day's state is freed.
     """
-    # Event time is the submission day's start (a TIMESTAMP, as watermarks need).
+    # Event time must be a TIMESTAMP (a watermark cannot use the zone-less
+    # submitted_at), so each row's event time is the start of its submission
+    # day: grouping by it is a one-day tumbling window keyed by its start, and
+    # the day label converts back to the same date in the session's zone.
     timed = stream.withColumn("_day", F.to_timestamp(F.to_date("submitted_at"))).withWatermark("_day", lateness)
     unique = timed.dropDuplicatesWithinWatermark(["response_id", "revision"])
     counts = unique.groupBy("_day").agg(F.count(F.lit(1)).alias("revisions"))
