@@ -23,8 +23,10 @@ def decimal_number(c: Column | str, trim: bool = True) -> Column:
     3.0; ``'10+'``, ``'5 years'``, ``'NaN'``, ``'5d'`` and ``''`` give null.
     """
     text = _col(c)
-    pattern = r"^\s*" + DECIMAL_LITERAL + r"\s*$" if trim else "^" + DECIMAL_LITERAL + "$"
-    body = F.regexp_replace(text, r"^\s+|\s+$", "") if trim else text
+    # \A and \z anchor at the very ends; Java's $ would also match before a
+    # final line terminator such as U+0085.
+    pattern = r"\A\s*" + DECIMAL_LITERAL + r"\s*\z" if trim else r"\A" + DECIMAL_LITERAL + r"\z"
+    body = F.regexp_replace(text, r"\A\s+|\s+\z", "") if trim else text
     return F.when(text.rlike(pattern), body.try_cast("double"))
 
 

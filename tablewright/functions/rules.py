@@ -130,6 +130,7 @@ def normalized_location(c: Column | str) -> Column:
     text = F.lower(_col(c))
     text = F.regexp_replace(text, ",.*", "")
     text = F.regexp_replace(text, "[^a-zA-Z ]", "")
+    # Only letters and spaces are left here, so $ and \z agree.
     return F.regexp_replace(text, r"\s+$", "")
 
 

@@ -50,7 +50,9 @@ def token_stats(tokens: Column | str) -> tuple[Column, Column, Column]:
 
 def strip_edges(c: Column | str) -> Column:
     """Remove leading and trailing white space (all of ``\\s``, not only spaces)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    # \z is the very end; Java's $ would also match before a final line
+    # terminator (U+0085, U+2028, U+2029), leaving white space inside.
+    return F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")
 
 
 def canonical_company(c: Column | str) -> Column:

@@ -67,7 +67,7 @@ def _typed_col(field_text, f: T.StructField):
     if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
         return decimal_number(text, trim=False).cast(f.dataType).alias(f.name)
     if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(f.dataType)).alias(f.name)
+        return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(f.dataType)).alias(f.name)
     return text.try_cast(f.dataType).alias(f.name)
 
 
