@@ -8,7 +8,8 @@ Match kinds:
 
 - ``equals``: the value equals the pattern.
 - ``contains``: the pattern occurs in the value.
-- ``full_match``: the regular expression matches the whole value (Java syntax).
+- ``full_match``: the regular expression matches the whole value (Java syntax; only
+  ``\\n`` ends a line for ``.``).
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ class Rule:
             return value == F.lit(self.pattern)
         if self.kind == "contains":
             return value.contains(F.lit(self.pattern))
-        return value.rlike(r"\A(?:" + self.pattern + r")\z")
+        # (?d): only \n ends a line for '.', as in most regex dialects; plain
+        # Java would also stop '.' at \r, U+0085, U+2028 and U+2029.
+        return value.rlike(r"(?d)\A(?:" + self.pattern + r")\z")
 
 
 @dataclass(frozen=True)

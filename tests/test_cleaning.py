@@ -102,3 +102,11 @@ def test_canonical_company_folds_case_space_and_leading_the(spark):
     values = ["The Anan Review", "  the   anan review ", "ANAN REVIEW", "Theatre Weekly", "the ", None, "\tThe\tX"]
     expected = ["anan review", "anan review", "anan review", "theatre weekly", "the", None, "x"]
     assert one_column(spark, values, canonical_company) == expected
+
+
+def test_full_match_rules_treat_only_newline_as_a_line_end(spark):
+    from tablewright.functions.rules import Rule, RuleList
+
+    rules = RuleList("mode", (Rule("full_match", ".*remote.*", "remote"),), default="onsite")
+    values = ["remote\rus", "remote\x85us", "remote\u2028us", "remote\nus", "office"]
+    assert one_column(spark, values, rules.classify) == ["remote", "remote", "remote", "onsite", "onsite"]
