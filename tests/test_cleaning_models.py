@@ -82,7 +82,8 @@ def spark_column(spark, values, build):
     return [r[0] for r in df.orderBy("i").select(build(F.col("v"))).collect()]
 
 
-SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @SETTINGS
