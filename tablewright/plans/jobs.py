@@ -62,6 +62,12 @@ def _survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SURVEY)
 
 
+def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The newest revision of each survey response with the key, the revision
+    and ``columns``."""
+    return survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", *columns))
+
+
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SNAPSHOT)
 
@@ -120,7 +126,8 @@ def classify_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_known_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per survey row, the label of its first demographic token with a known label."""
     raw = _survey(spark, tables_dir)
-    enriched = survey_plans.add_ethnicity(raw.select("response_id", "revision", tokenize("gender_ethnicity").alias("t")), "t")
+    tokens = raw.select("response_id", "revision", tokenize("gender_ethnicity").alias("t"))
+    enriched = survey_plans.add_ethnicity(tokens, "t")
     return enriched.select("response_id", "revision", "ethnicity")
 
 
@@ -155,7 +162,7 @@ def labelled_tokens_by_key(latest: DataFrame) -> DataFrame:
 
 def first_known_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per response (newest revision), the deciding demographic token and label."""
-    latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "gender_ethnicity"))
+    latest = _latest(spark, tables_dir, "gender_ethnicity")
     return labelled_tokens_by_key(latest)
 
 
@@ -326,14 +333,16 @@ def survey_validate_quarantine(spark: SparkSession, tables_dir: str, out_dir: st
 
 def salary_summary_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned salary summary per location label, newest revisions only."""
-    latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "salary", "location"))
+    latest = _latest(spark, tables_dir, "salary", "location")
     cleaned = latest.select(location_label("location").alias("location"), salary_number("salary").alias("salary"))
     return stats.summary_by(cleaned, "location", "salary")
 
 
 def _latest_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "salary", "location"))
-    return latest.select("response_id", location_label("location").alias("location"), salary_number("salary").alias("salary"))
+    latest = _latest(spark, tables_dir, "salary", "location")
+    return latest.select(
+        "response_id", location_label("location").alias("location"), salary_number("salary").alias("salary")
+    )
 
 
 def salary_quantiles_by_location_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,7 +373,7 @@ def ethnicity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_token_frequency(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` most frequent non-empty title tokens (newest revisions)."""
-    latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "title"))
+    latest = _latest(spark, tables_dir, "title")
     tokens = latest.select(F.explode(tokenize("title")).alias("token")).filter(F.col("token") != "")
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     ranked = counts.orderBy(F.col("occurrences").desc(), F.col("token").asc()).limit(top)
@@ -413,7 +422,7 @@ def title_family_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = read_table(spark, tables_dir, "label_rules")
     family = rules_from_table(table, "title_family")
     seniority = rules_from_table(table, "seniority")
-    latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "title"))
+    latest = _latest(spark, tables_dir, "title")
     tokens = latest.select("response_id", tokenize("title").alias("t"))
     return tokens.select(
         "response_id",
@@ -434,7 +443,7 @@ def salary_by_title_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = read_table(spark, tables_dir, "label_rules")
     family = rules_from_table(table, "title_family")
     seniority = rules_from_table(table, "seniority")
-    latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "title", "salary"))
+    latest = _latest(spark, tables_dir, "title", "salary")
     tokens = latest.select(tokenize("title").alias("t"), salary_number("salary").alias("salary"))
     labelled = materialize(tokens.select(
         first_known("t", family)["label"].alias("title_family"),
@@ -453,7 +462,7 @@ def salary_by_title_family(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A seeded 1% sample of responses in every location stratum."""
-    latest = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision", "salary", "location"))
+    latest = _latest(spark, tables_dir, "salary", "location")
     labelled = latest.select("response_id", location_label("location").alias("location"), "salary")
     return stats.hash_sample(labelled, "response_id", fraction, seed)
 
@@ -600,7 +609,7 @@ def schema_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current and stored responses paired by position in response_id order."""
-    new = survey_plans.latest_revisions(_survey(spark, tables_dir).select("response_id", "revision")).select("response_id")
+    new = _latest(spark, tables_dir).select("response_id")
     old = _snapshot(spark, tables_dir).select("response_id")
     return indexing.align_by_position(new, old, ["response_id"])
 
@@ -663,7 +672,8 @@ def _full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checks_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every enabled declared check with its ratio and status (one pass per table)."""
-    return _full_report(spark, tables_dir).select("check_id", "target_table", "considered", "passing", "ratio", "status")
+    report = _full_report(spark, tables_dir)
+    return report.select("check_id", "target_table", "considered", "passing", "ratio", "status")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

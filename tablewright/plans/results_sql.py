@@ -113,7 +113,8 @@ FROM c GROUP BY 1
 LATE_ARRIVAL_SQL = """
 SELECT CAST(submitted_at AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS rows,
-       CAST(count_if(epoch_us(received_at) - epoch_us(submitted_at) > CAST(172800000000 AS BIGINT)) AS BIGINT) AS late_rows,
+       CAST(count_if(epoch_us(received_at) - epoch_us(submitted_at) > CAST(172800000000 AS BIGINT)) AS BIGINT)
+         AS late_rows,
        CAST(count_if(received_at < submitted_at) AS BIGINT) AS early_rows,
        CAST(max(floor((epoch_us(received_at) - epoch_us(submitted_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
 FROM survey_responses GROUP BY 1
