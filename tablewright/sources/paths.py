@@ -1,29 +1,38 @@
-"""File-system questions about a path, asked through Spark's Hadoop
-configuration so they work on any file system the cluster can read."""
+"""File-system questions about a path, answered with Spark's own readers so
+they work on any file system the cluster can read, and without reaching into
+the JVM.
+
+Spark's file listing skips names that start with ``_`` or ``.``, so folders
+such as ``_commits`` and ``_versions`` are invisible to these helpers.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+def visible_files(spark: SparkSession, path: str) -> list[str] | None:
+    """The data files at or under ``path`` (a file lists itself), or None when
+    nothing exists there. Only the listing is read, never the contents."""
+    try:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return listing.inputFiles()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything exists at ``path``."""
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
+    return visible_files(spark, path) is not None
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing directory."""
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-def child_names(spark: SparkSession, path: str) -> set[str]:
-    """Names of the entries directly inside the directory ``path``."""
-    fs, p = _fs_and_path(spark, path)
-    return {status.getPath().getName() for status in fs.listStatus(p)}
+    """Whether ``path`` is an existing folder rather than a single file."""
+    files = visible_files(spark, path)
+    if files is None:
+        return False
+    target = path.rstrip("/")
+    return not (len(files) == 1 and files[0].rstrip("/").endswith(target))

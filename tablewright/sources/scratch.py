@@ -1,9 +1,8 @@
 """Where jobs put intermediate and output folders.
 
 On a cluster the shared folder is ``spark.checkpoint.dir``; it is read from the
-session. Only when it is unset (a local session, as in tests) does this module
-create a private folder and set it, so that ``DataFrame.checkpoint`` and
-written intermediate tables work the same way everywhere.
+session. Only when it is unset in a local session does this module create a
+private folder, so written intermediate tables work the same way everywhere.
 """
 
 from __future__ import annotations
@@ -16,24 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Local scratch folders made for sessions that name none, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def scratch_root(spark: SparkSession) -> str:
-    """Return the shared scratch folder, setting a local one only when unset.
+    """Return the shared scratch folder named by ``spark.checkpoint.dir``.
 
     A machine-local folder is only usable when every task runs on this
-    machine, so it is created only for a ``local`` master; a cluster session
-    without ``spark.checkpoint.dir`` is an error.
+    machine, so one is made (once per application) only for a ``local``
+    master that names no folder; a cluster session without the setting is an
+    error. The setting itself is never changed: Spark does not allow it at
+    run time.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tablewright-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
+    app = spark.conf.get("spark.app.id", "local")
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tablewright-")
+    return _LOCAL_ROOTS[app]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.commits import VersionedTable
-from tablewright.sources.paths import child_names, is_directory, path_exists
+from tablewright.sources.paths import visible_files
 
 
 class SnapshotNotFound(LookupError):
@@ -64,14 +64,7 @@ def write_snapshot(df: DataFrame, location: str) -> DataFrame:
     """
     spark = df.sparkSession
     versions = VersionedTable(spark, location)
-    if versions.latest() is None and path_exists(spark, location) and _holds_plain_data(spark, location):
+    if versions.latest() is None and visible_files(spark, location):
+        # Data is there, and it was not written as a versioned snapshot.
         raise SnapshotLocationInUse(location)
     return versions.commit(df, step="snapshot")
-
-
-def _holds_plain_data(spark: SparkSession, location: str) -> bool:
-    """True when the location has entries other than the versioned layout's
-    own ``_commits`` and ``_versions`` folders."""
-    if not is_directory(spark, location):
-        return True
-    return bool(child_names(spark, location) - {"_commits", "_versions"})
