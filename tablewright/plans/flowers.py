@@ -42,8 +42,13 @@ def filter_and_verify(flowers: DataFrame, drop: str = FILTERED_SPECIES) -> DataF
     return quality_gate(kept, [remaining_species_check()])
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def gate_with_row_filter(flowers: DataFrame, drop: str = FILTERED_SPECIES) -> DataFrame:
     """Run the species check on the rows a filter would keep, but return all
     rows (the dropped species included) when it passes."""
-    check = remaining_species_check(row_filter=f"species <> '{drop}'")
+    check = remaining_species_check(row_filter=f"species <> {sql_string(drop)}")
     return quality_gate(flowers, [check])

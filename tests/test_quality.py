@@ -103,3 +103,13 @@ def test_invalid_checks_are_reported_without_stopping_the_others(spark):
     with pytest.raises(QualityGateError) as err:
         quality_gate(df, checks[:2])
     assert [r["check_id"] for r in err.value.report] == [2]
+
+
+def test_row_filter_literals_survive_quotes_and_backslashes(spark):
+    from pyspark.sql import functions as F
+
+    from tablewright.plans.flowers import sql_string
+
+    values = ["Iris-setosa", "it's", "back\\slash", "q'\\'x"]
+    got = [spark.range(1).select(F.expr(sql_string(v))).first()[0] for v in values]
+    assert got == values
