@@ -113,3 +113,9 @@ def test_row_filter_literals_survive_quotes_and_backslashes(spark):
     values = ["Iris-setosa", "it's", "back\\slash", "q'\\'x"]
     got = [spark.range(1).select(F.expr(sql_string(v))).first()[0] for v in values]
     assert got == values
+
+
+def test_messages_keep_percent_signs_of_predicates(spark):
+    df = spark.createDataFrame([("remote",), ("office",)], "loc string")
+    (row,) = evaluate_checks(df, [Check(1, "loc", "predicate", predicate="loc LIKE '%remote%'")]).collect()
+    assert row["ratio"] == 0.5 and "loc LIKE '%remote%'" in row["message"]
