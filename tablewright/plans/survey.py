@@ -185,7 +185,8 @@ def _register_external(spark: SparkSession, name: str, path: str) -> None:
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {name}")
+        quoted = ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+        spark.sql(f"DROP TABLE {quoted}")
     spark.catalog.createTable(name, path=path, source="parquet")
 
 
