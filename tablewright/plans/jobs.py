@@ -431,6 +431,30 @@ def title_family_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def salary_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay per employer (folded name) over the newest revision of each
+    response: responses, responses with a cleaned salary, mean salary and
+    approximate quartiles within 1% of rank.
+
+    Employers are many and one may hold a large share of the rows, so the
+    quartiles come from mergeable sketches built map-side; no employer's
+    salaries are ever gathered in one task.
+    """
+    latest = _latest(spark, tables_dir, "company", "salary")
+    cleaned = latest.select(canonical_company("company").alias("company"), salary_number("salary").alias("salary"))
+    v = F.col("salary")
+    quartiles = F.percentile_approx(v, [0.25, 0.5, 0.75], 10_000)
+    return cleaned.groupBy("company").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(v).alias("with_salary"),
+        F.avg(v).alias("mean_salary"),
+        quartiles.alias("_q"),
+    ).select(
+        "company", "responses", "with_salary", "mean_salary",
+        *[F.col("_q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75"])],
+    )
+
+
 def salary_by_title_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay per job family and seniority (rule lists from the rule table) over
     the newest revision of each response: responses, responses with a cleaned

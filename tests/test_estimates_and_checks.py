@@ -136,3 +136,32 @@ def test_survey_gate_passes_every_row(spark, data_root):
     tables = f"{data_root}/sf0.01"
     raw = spark.read.parquet(f"{tables}/survey_responses.parquet")
     assert jobs.quality_gate(spark, tables).count() == raw.count()
+
+
+def test_employer_quartiles_stay_within_one_percent_of_rank(spark, tables):
+    from tablewright.plans import survey as survey_plans
+    from tablewright.functions import salary_number
+
+    latest = survey_plans.latest_revisions(spark.read.parquet(f"{tables}/survey_responses.parquet"))
+    rows = latest.select(canonical_company("company").alias("c"), salary_number("salary").alias("s")).collect()
+    values: dict = {}
+    counts: dict = {}
+    for r in rows:
+        counts[r["c"]] = counts.get(r["c"], 0) + 1
+        if r["s"] is not None:
+            values.setdefault(r["c"], []).append(r["s"])
+    got = {r["company"]: r for r in jobs.salary_by_company(spark, tables).collect()}
+    assert {k: r["responses"] for k, r in got.items()} == counts
+    for company, row in got.items():
+        vals = values.get(company, [])
+        assert row["with_salary"] == len(vals)
+        if not vals:
+            assert row["p50"] is None
+            continue
+        n = len(vals)
+        assert row["mean_salary"] == pytest.approx(sum(vals) / n)
+        for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+            v = row[name]
+            assert v in vals
+            assert sum(x < v for x in vals) <= (q + 0.01) * n
+            assert sum(x <= v for x in vals) >= (q - 0.01) * n
