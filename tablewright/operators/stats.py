@@ -19,15 +19,17 @@ from tablewright.operators.indexing import dense_positions
 from tablewright.operators.relational import join_null_safe
 
 
-def summary_by(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group: rows, rows with a value, mean, min and max of the value."""
+def summary_by(df: DataFrame, group: str, value: str, count_name: str = "rows") -> DataFrame:
+    """Per group: the row count (``count_name``), then ``with_<value>`` (rows
+    with a value) and the mean, least and greatest value (``mean_<value>``,
+    ``min_<value>``, ``max_<value>``; null when the group has no value)."""
     v = F.col(value)
     return df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count(v).alias("with_salary"),
-        F.avg(v).alias("mean_salary"),
-        F.min(v).alias("min_salary"),
-        F.max(v).alias("max_salary"),
+        F.count(F.lit(1)).alias(count_name),
+        F.count(v).alias(f"with_{value}"),
+        F.avg(v).alias(f"mean_{value}"),
+        F.min(v).alias(f"min_{value}"),
+        F.max(v).alias(f"max_{value}"),
     )
 
 

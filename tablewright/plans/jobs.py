@@ -335,7 +335,7 @@ def salary_summary_by_location(spark: SparkSession, tables_dir: str) -> DataFram
     """Cleaned salary summary per location label, newest revisions only."""
     latest = _latest(spark, tables_dir, "salary", "location")
     cleaned = latest.select(location_label("location").alias("location"), salary_number("salary").alias("salary"))
-    return stats.summary_by(cleaned, "location", "salary")
+    return stats.summary_by(cleaned, "location", "salary", count_name="responses")
 
 
 def _latest_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
