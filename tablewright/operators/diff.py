@@ -269,10 +269,12 @@ def snapshot_check(new: DataFrame, location: str, key: list[str]) -> DataFrame:
     return compare_by_key(new, stored, key)
 
 
-def positional_diff(new: DataFrame, stored: DataFrame, order: list[str]) -> DataFrame:
+def positional_diff(new: DataFrame, stored: DataFrame, order: list[str], unique_keys: bool = False) -> DataFrame:
     """Compare two tables row by row in sorted order.
 
-    Both sides are numbered densely in ``order`` and paired by number. One row:
+    Both sides are numbered densely in ``order`` and paired by number
+    (``unique_keys``: the order columns identify a row on each side, so only
+    the keys are sorted; see ``paired_positions``). One row:
     rows_new, rows_stored, unpaired, columns_missing and columns_added (names,
     sorted; a changed type counts as both), cells_changed over paired rows and
     the columns common to both (same name and type), and status.
@@ -284,7 +286,8 @@ def positional_diff(new: DataFrame, stored: DataFrame, order: list[str]) -> Data
     cols = [c for c in stored.columns if c in nt and nt[c] == st[c]]
     # Only the order columns and the compared columns travel through the sort.
     carried = list(dict.fromkeys([*[o for o in order if isinstance(o, str)], *cols]))
-    n, s = paired_positions(new.select(*carried), stored.select(*carried), order, position="_tw_pos")
+    n, s = paired_positions(new.select(*carried), stored.select(*carried), order, position="_tw_pos",
+                            unique_keys=unique_keys)
     joined = join_on_key(n, s, ["_tw_pos"], "full_outer", cols)
     both = F.col(_NEW).isNotNull() & F.col(_OLD).isNotNull()
     changed = [F.when(both & d, 1).otherwise(0) for _, d, _ in _cell_diffs(stored, cols)]

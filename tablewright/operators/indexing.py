@@ -79,17 +79,29 @@ def dense_positions(
 
 
 def paired_positions(left: DataFrame, right: DataFrame, order: list[str],
-                     position: str = "index") -> tuple[DataFrame, DataFrame]:
+                     position: str = "index", unique_keys: bool = False) -> tuple[DataFrame, DataFrame]:
     """Dense positions of two tables in the same ``order``, numbered separately.
 
-    When both tables have the same columns and types they are numbered in one
-    range sort grouped by side (one shuffle and one stored table instead of
-    two); otherwise each side is numbered on its own.
+    With ``unique_keys`` the caller guarantees that the ``order`` columns
+    identify a row on each side: only those keys are sorted, numbered and
+    stored, and each side's rows take their numbers by a join on the keys, so
+    wide rows never go through the range sort. Otherwise, when both tables
+    have the same columns and types they are numbered in one range sort
+    grouped by side (one shuffle and one stored table instead of two), and
+    else each side is numbered on its own.
     """
+    side = "_tw_side"
+    if unique_keys:
+        keys = left.select(*order).withColumn(side, F.lit(0)).unionByName(
+            right.select(*order).withColumn(side, F.lit(1))
+        )
+        numbered = dense_positions(keys, order, group=[side], position=position, few_groups=True)
+        lp = join_null_safe(left, numbered.filter(F.col(side) == 0).drop(side), list(order))
+        rp = join_null_safe(right, numbered.filter(F.col(side) == 1).drop(side), list(order))
+        return lp.select(position, *left.columns), rp.select(position, *right.columns)
     if [(f.name, f.dataType) for f in left.schema.fields] != [(f.name, f.dataType) for f in right.schema.fields]:
         return (dense_positions(left, order, position=position),
                 dense_positions(right, order, position=position))
-    side = "_tw_side"
     both = left.withColumn(side, F.lit(0)).unionByName(right.withColumn(side, F.lit(1)))
     numbered = dense_positions(both, order, group=[side], position=position, few_groups=True)
     return (numbered.filter(F.col(side) == 0).drop(side),

@@ -657,7 +657,9 @@ def diff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-by-row comparison in response_id order, summarised."""
     new = survey_plans.latest_revisions(_survey(spark, tables_dir))
-    return diff.positional_diff(new, _snapshot(spark, tables_dir), ["response_id"])
+    # response_id is unique on both sides: one row per response on the new
+    # side by construction, and the stored snapshot holds each id once.
+    return diff.positional_diff(new, _snapshot(spark, tables_dir), ["response_id"], unique_keys=True)
 
 
 def table_diff_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

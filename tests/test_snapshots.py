@@ -151,3 +151,13 @@ def test_alignment_needs_a_key(spark, workdir):
         snapshot_check(table(spark), f"{workdir}/snap-without-key", [])
     with pytest.raises(SnapshotNotFound):
         read_snapshot(spark, f"{workdir}/snap-without-key")
+
+
+def test_positional_diff_with_unique_keys_agrees(spark):
+    old = table(spark)
+    cases = [table(spark, list(reversed(ROWS)), parts=2), table(spark, [(0, "new", 0.0, None)] + ROWS),
+             table(spark, ROWS[1:]), table(spark, [])]
+    for new in cases:
+        general = positional_diff(new, old, ["id"]).collect()
+        keyed = positional_diff(new, old, ["id"], unique_keys=True).collect()
+        assert general == keyed
