@@ -22,6 +22,7 @@ class StubSession:
 
 
 def test_scratch_root_reads_the_session_setting():
+    # A made-up location; nothing is read or written there.
     assert scratch.scratch_root(StubSession({"spark.checkpoint.dir": "s3a://bucket/scratch/"})) == "s3a://bucket/scratch"
 
 
