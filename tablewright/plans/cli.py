@@ -35,23 +35,21 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+def _runnable_jobs() -> dict:
+    """Every public job of ``tablewright.plans.jobs``: the functions whose
+    first two parameters are ``spark`` and ``tables_dir``."""
+    found = {}
+    for name, fn in vars(jobs).items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
+            continue
+        params = list(inspect.signature(fn).parameters)
+        if params[:2] == ["spark", "tables_dir"]:
+            found[name] = fn
+    return found
+
+
 # Jobs that can be run by name.
-JOBS = {
-    "survey_clean": jobs.survey_clean,
-    "survey_enrich": jobs.survey_enrich,
-    "survey_clean_resumable": jobs.survey_clean_resumable,
-    "survey_latest_merge": jobs.survey_latest_merge,
-    "survey_validate_quarantine": jobs.survey_validate_quarantine,
-    "publish_stage_tables": jobs.publish_stage_tables,
-    "lineitem_filter_and_verify": jobs.lineitem_filter_and_verify,
-    "flower_filter_and_verify": jobs.flower_filter_and_verify,
-    "quality_gate": jobs.quality_gate,
-    "checks_table_report": jobs.checks_table_report,
-    "quality_report": jobs.quality_report,
-    "snapshot_check": jobs.snapshot_check,
-    "table_diff": jobs.table_diff,
-    "column_profile": jobs.column_profile,
-}
+JOBS = _runnable_jobs()
 
 
 def run_job(spark: SparkSession, name: str, config: dict) -> DataFrame:
