@@ -94,15 +94,21 @@ class VersionedTable:
         self.log.append(step, version, path, data.count(), info)
         return data
 
-    def read(self) -> DataFrame | None:
-        latest = self.latest()
+    def read(self, record: dict | None = None) -> DataFrame | None:
+        """The version of ``record`` (the newest recorded one by default)."""
+        latest = record if record is not None else self.latest()
         if latest is None:
             return None
         return self.spark.read.parquet(self.version_path(latest))
 
-    def commit(self, df: DataFrame, step: str = "commit", info: dict | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return it read back."""
-        latest = self.latest()
+    def commit(self, df: DataFrame, step: str = "commit", info: dict | None = None,
+               previous: dict | None = None) -> DataFrame:
+        """Write ``df`` as the next version and return it read back.
+
+        ``previous`` is the newest record when the caller has just read the
+        log (a single writer), which saves reading it again.
+        """
+        latest = previous if previous is not None else self.latest()
         version = 0 if latest is None else latest["version"] + 1
         name = f"_versions/v{version:08d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(f"{self.root}/{name}")

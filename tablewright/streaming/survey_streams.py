@@ -75,9 +75,12 @@ def _versioned_sink(table: VersionedTable,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         step = f"batch-{batch_id:012d}"
-        if step in table.committed_steps():
+        records = table.log.records()
+        if any(r["step"] == step for r in records):
             return
-        table.commit(merge(table.read(), batch), step=step)
+        latest = records[-1] if records else None
+        current = table.read(latest) if latest is not None else None
+        table.commit(merge(current, batch), step=step, previous=latest)
 
     return sink
 
