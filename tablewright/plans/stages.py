@@ -18,8 +18,13 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Stage:
+    """A named table-to-table step. ``stored`` is False for a step whose
+    output need not be kept by resumable runs (for example reading the input,
+    which is already stored where it came from)."""
+
     name: str
     fn: Callable[[DataFrame], DataFrame]
+    stored: bool = True
 
     def __call__(self, df: DataFrame) -> DataFrame:
         return self.fn(df)

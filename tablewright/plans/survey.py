@@ -73,7 +73,7 @@ def add_ethnicity(df: DataFrame, tokens: str = "gender_ethnicity") -> DataFrame:
 
 # The survey cleaning stages, in order. Stage one is the raw table itself.
 CLEANING_STAGES = (
-    Stage("read", lambda df: df),
+    Stage("read", lambda df: df, stored=False),
     Stage("drop_long_text", drop_long_text),
     Stage("clean_title", clean_title),
     Stage("clean_experience", clean_experience),
@@ -125,24 +125,33 @@ def run_resumable(spark: SparkSession, raw: DataFrame, run_folder: str,
     that was stopped mid-write) is never read. When every stage is recorded the
     stored final output is returned without recomputing anything.
 
+    A stage with ``stored=False`` (reading the input) is recorded without
+    writing its output; after a restart it is recomputed, lazily, from the
+    nearest stored stage before it or from ``raw``.
+
     ``stop_after`` ends the run after that many stages (to stop a run on
     purpose); it returns None then.
     """
     log = CommitLog(spark, f"{run_folder.rstrip('/')}/_commits")
     done = {r["step"]: r for r in log.records()}
     names = [s.name for s in stages]
-    start = 0
-    current = raw
-    for i in range(len(stages), 0, -1):
-        name = names[i - 1]
-        if name in done:
-            current = spark.read.parquet(done[name]["path"])
-            start = i
+    finished = max((i + 1 for i, name in enumerate(names) if name in done), default=0)
+    # The newest stored output at or before the last finished stage.
+    base, current = 0, raw
+    for i in range(finished, 0, -1):
+        if done.get(names[i - 1], {}).get("path"):
+            base, current = i, spark.read.parquet(done[names[i - 1]]["path"])
             break
-    for i in range(start, len(stages)):
+    for i in range(base, finished):
+        current = stages[i](current)
+    for i in range(finished, len(stages)):
         if stop_after is not None and i >= stop_after:
             return None
         stage = stages[i]
+        if not stage.stored:
+            current = stage(current)
+            log.append(stage.name, i + 1, "", -1)
+            continue
         path = f"{run_folder.rstrip('/')}/stage-{i + 1:02d}-{stage.name}-{_attempt_id()}"
         stage(current).write.parquet(path)
         current = spark.read.parquet(path)

@@ -133,3 +133,13 @@ def test_streams_read_a_table_stored_as_a_folder(spark, survey, workdir):
     survey.repartition(3).write.parquet(f"{workdir}/tables/survey_responses.parquet")
     out = jobs.survey_clean_stream(spark, f"{workdir}/tables", work_dir=f"{workdir}/run")
     assert_same(spark_rows(out), spark_rows(survey_plans.clean_survey(survey)))
+
+
+def test_reading_the_input_is_recorded_but_not_copied(spark, survey, workdir):
+    run = f"{workdir}/run-read"
+    assert survey_plans.run_resumable(spark, survey, run, stop_after=1) is None
+    records = CommitLog(spark, f"{run}/_commits").records()
+    assert [(r["step"], r["path"]) for r in records] == [("read", "")]
+    out = survey_plans.run_resumable(spark, survey, run)
+    assert_same(spark_rows(out), spark_rows(survey_plans.clean_survey(survey)))
+    assert not [name for name in os.listdir(run) if "read" in name]
