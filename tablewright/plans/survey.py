@@ -237,19 +237,18 @@ def quarantine_reasons(raw: DataFrame) -> Column:
 def validate_and_quarantine(raw: DataFrame, folder: str) -> DataFrame:
     """Flag every raw row with its failed quarantine rules and split the table.
 
-    One pass writes the flagged rows partitioned by ``accepted``; the clean
+    The rules are deterministic expressions over the row, so each output is
+    computed from ``raw`` directly and every row is written once: the clean
     table (``<folder>/clean``: cleaned accepted rows) and the quarantine table
-    (``<folder>/quarantine``: original columns plus ``reasons``) then read only
-    their own partition. Returns response_id, revision, accepted, reasons for
-    every row.
+    (``<folder>/quarantine``: original columns plus ``reasons``). Returns
+    response_id, revision, accepted, reasons for every row; Parquet column
+    pruning means that result reads only the columns the rules use.
     """
-    spark = raw.sparkSession
     root = folder.rstrip("/")
     reasons = quarantine_reasons(raw)
-    flagged = raw.select("*", reasons.alias("reasons"), (F.size(reasons) == 0).alias("accepted"))
-    flagged.write.partitionBy("accepted").parquet(f"{root}/flagged")
-    stored = spark.read.parquet(f"{root}/flagged").withColumn("accepted", F.col("accepted").cast("boolean"))
-    accepted = stored.filter(F.col("accepted")).drop("accepted", "reasons")
-    clean_survey(accepted).write.parquet(f"{root}/clean")
-    stored.filter(~F.col("accepted")).drop("accepted").write.parquet(f"{root}/quarantine")
-    return stored.select("response_id", "revision", "accepted", "reasons")
+    accepted = F.size(reasons) == 0
+    clean_survey(raw.filter(accepted)).write.mode("errorifexists").parquet(f"{root}/clean")
+    raw.select("*", reasons.alias("reasons")).filter(~accepted).write.mode("errorifexists").parquet(
+        f"{root}/quarantine"
+    )
+    return raw.select("response_id", "revision", accepted.alias("accepted"), reasons.alias("reasons"))
