@@ -76,8 +76,9 @@ def column_profile(df: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("distinct_values"))
     )
+    # One row per column on each side, a size fixed by the schema.
     return (
-        basic.join(distinct, on="column_name", how="left")
+        basic.join(F.broadcast(distinct), on="column_name", how="left")
         .select(
             "_pos", "column_name", "rows", "nulls", "empties",
             F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),

@@ -481,7 +481,8 @@ def salary_by_title_family(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("salary").alias("mean_salary"),
     )
     medians = stats.exact_quantiles(labelled, groups, "salary", [0.5], ["median_salary"], few_groups=True)
-    return join_null_safe(counts, medians.drop("n"), groups, "left")
+    # At most one row per pair of labels on each side.
+    return join_null_safe(counts, F.broadcast(medians.drop("n")), groups, "left")
 
 
 def sample_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
