@@ -434,7 +434,7 @@ def title_family_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay per employer (folded name) over the newest revision of each
     response: responses, responses with a cleaned salary, mean salary and
-    approximate quartiles within 1% of rank.
+    approximate quartiles within 0.1% of rank.
 
     Employers are many and one may hold a large share of the rows, so the
     quartiles come from mergeable sketches built map-side; no employer's
@@ -443,7 +443,9 @@ def salary_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = _latest(spark, tables_dir, "company", "salary")
     cleaned = latest.select(canonical_company("company").alias("company"), salary_number("salary").alias("salary"))
     v = F.col("salary")
-    quartiles = F.percentile_approx(v, [0.25, 0.5, 0.75], 10_000)
+    # Rank error 1/1000: ten times inside the 1% allowed, with sketches small
+    # enough to keep one per employer when employers number in the millions.
+    quartiles = F.percentile_approx(v, [0.25, 0.5, 0.75], 1_000)
     return cleaned.groupBy("company").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(v).alias("with_salary"),
