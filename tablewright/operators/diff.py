@@ -7,6 +7,10 @@ one filtered count (one job) per column.
 Cells compare exactly and null-safely: null equals null, null differs from any
 value, NaN equals NaN, and text compares with case and white space. Maps,
 which Spark cannot compare, are compared as their sorted entry lists.
+
+Keyed comparisons require the key to identify one row on each side (reduce a
+table first, for example to its newest revision per key); rows that share a
+key would each be paired with every partner. An empty key is refused.
 """
 
 from __future__ import annotations
