@@ -1,8 +1,9 @@
-"""Row filters, column drops and key reductions.
+"""Row filters, column drops, key reductions and null-safe equi-joins.
 
 Reductions use aggregates with partial (map-side) aggregation, so a hot key
 is combined inside each task before the shuffle and never gathers its rows
-in one place.
+in one place. ``join_null_safe`` joins on keys the way grouping treats them,
+null equal to null.
 """
 
 from __future__ import annotations
