@@ -71,3 +71,15 @@ def test_command_line_writes_the_output_once(spark, tables, workdir):
     assert spark.read.parquet(f"{workdir}/clean").count() == raw.count()
     with pytest.raises(SystemExit):
         cli.main(["no_such_job", "--config", path])
+
+
+def test_quarantine_writes_each_row_to_exactly_one_table(spark, tables, workdir):
+    flags = jobs.survey_validate_quarantine(spark, tables, out_dir=f"{workdir}/validated")
+    raw = spark.read.parquet(f"{tables}/survey_responses.parquet")
+    clean = spark.read.parquet(f"{workdir}/validated/clean")
+    quarantine = spark.read.parquet(f"{workdir}/validated/quarantine")
+    accepted = flags.filter("accepted").count()
+    assert clean.count() == accepted and quarantine.count() == raw.count() - accepted
+    assert clean.columns == survey_plans.clean_survey(raw).columns
+    assert quarantine.columns == raw.columns + ["reasons"]
+    assert quarantine.filter("size(reasons) = 0").count() == 0
