@@ -6,9 +6,11 @@
    to the signature's slots in the order of its own random permutation; the
    ranks rise from step to step, so the steps end as soon as no slot can fall.
 3. Classes that agree on a whole band of the signature are candidates. In each
-   bucket every class is compared with the smallest one. Where the links found
-   leave a bucket in several components, every pair between two of them is
-   compared as well, so no candidate link between components is lost.
+   bucket every class is compared with its pivot, the one that meets the most
+   others. Classes that are not linked with their pivot that way are then
+   compared with all others that share the pivot, block by block, and only new
+   links leave a task. So no candidate link between components is lost, and a
+   large group of copies never becomes a table of pairs.
 4. A candidate pair is a link only if the exact Jaccard similarity of the full
    sets reaches the threshold. Linked classes are grouped by connected
    components.
@@ -22,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,7 @@ from tablewright.sources.scratch import materialize
 _GOLDEN = 0x9E3779B97F4A7C15
 _STEP = np.uint64(_GOLDEN)
 _RANK_BITS = 56
+BLOCK = 500  # classes compared with each other in one group of rows
 
 
 def super_minhash(sets: list[np.ndarray], slots: int) -> np.ndarray:
@@ -137,6 +141,51 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         compare, "src binary, dst binary")
 
 
+def _linked_apart(sharing: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) between components, among the classes that share a pivot.
+
+    ``sharing`` has set_key and its pivots. The classes outside their pivot's
+    component are dealt to blocks, and so are all classes that share the pivot;
+    each pair of blocks is one group of rows, whatever the size of the whole.
+    """
+    placed = sharing.select("pivot", "set_key").distinct().join(groups, "set_key")
+    own = groups.select(F.col("set_key").alias("pivot"), F.col("group").alias("pivot_group"))
+    placed = materialize(placed.join(own, "pivot").withColumn("apart", F.col("group") != F.col("pivot_group")), "placed")
+    sizes = placed.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.count_if("apart").alias("n_apart"))
+    # With one class beside the pivot there is no pair left to compare.
+    sizes = sizes.filter("n > 2 and n_apart > 0").select(
+        "pivot", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil(F.col("n_apart") / BLOCK).alias("blocks_apart"))
+    placed = placed.filter("set_key != pivot").join(sizes, "pivot").withColumn("hash", F.xxhash64("set_key"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks_apart") - 1)).alias("x")
+    every_apart = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("y")
+    rows = placed.select("pivot", "set_key", "group", F.lit(False).alias("apart"), every, F.pmod("hash", "blocks").alias("y")).union(
+        placed.filter("apart").select("pivot", "set_key", "group", F.lit(True), F.pmod("hash", "blocks_apart"), every_apart))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        apart, rest = block[block["apart"]], block[~block["apart"]]
+        found = []
+        if len(apart) and len(rest):
+            items = [np.frombuffer(x, dtype=np.uint64) for x in apart["items"]]
+            counts = np.array([len(x) for x in items])
+            joined, owner = np.concatenate(items), np.repeat(np.arange(len(items)), counts)
+            order = np.argsort(joined, kind="stable")
+            joined, owner = joined[order], owner[order]
+            keys, homes, seen = apart["set_key"].tolist(), apart["group"].tolist(), set()
+            for key, home, packed in zip(rest["set_key"], rest["group"], rest["items"]):
+                own_items = np.frombuffer(packed, dtype=np.uint64)
+                low, high = np.searchsorted(joined, own_items, "left"), np.searchsorted(joined, own_items, "right")
+                width = high - low
+                at = np.arange(width.sum()) + np.repeat(low - np.cumsum(width) + width, width)
+                both = np.bincount(owner[at], minlength=len(keys))
+                for i in np.flatnonzero(100 * both >= percent * (counts + len(own_items) - both)).tolist():
+                    if homes[i] != home and (home, i) not in seen:
+                        seen.add((home, i))
+                        found.append((key, keys[i]))
+        return pd.DataFrame(found, columns=["src", "dst"])
+
+    return rows.join(sets, "set_key").groupBy("pivot", "x", "y").applyInPandas(compare, "src binary, dst binary").distinct()
+
+
 def near_copy_groups(units: DataFrame, ids: Sequence[str], words: int = 5, percent: int = 80,
                      least_words: int = 1, bands: int = 25, rows: int = 5) -> DataFrame:
     """Group texts whose sets of ``words``-word shingles are alike.
@@ -152,14 +201,18 @@ def near_copy_groups(units: DataFrame, ids: Sequence[str], words: int = 5, perce
     classes = signed.filter("set_key is not null").groupBy("set_key").agg(
         F.min(F.struct(*ids)).alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     members = classes.select(F.explode("bands").alias("bucket"), "set_key", "n", "first")
-    shared = members.groupBy("bucket").agg(
-        F.min("set_key").alias("pivot"), F.max("set_key").alias("other")).filter("pivot < other")
-    members = materialize(members.join(shared.select("bucket", "pivot"), "bucket"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = materialize(members.join(shared, "bucket"), "buckets")
+    # The text that copies were made from meets the most others, so it is the best to compare with.
+    met = materialize(members.groupBy("set_key").agg(F.sum("size").alias("met")), "met")
+    pivots = members.select("bucket", "set_key").join(met, "set_key").groupBy("bucket").agg(
+        F.max(F.struct("met", "set_key"))["set_key"].alias("pivot"))
+    pivots = materialize(pivots, "pivots")
     # A pair can only reach the threshold if the smaller set has that share of the larger.
     near_size = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
     sizes = members.select(F.col("set_key").alias("pivot"), F.col("n").alias("m")).distinct()
-    pairs = (members.filter("set_key > pivot").select("pivot", "set_key", "n").distinct()
-             .join(sizes, "pivot").filter(near_size)
+    pairs = (members.select("bucket", "set_key", "n").join(pivots, "bucket").filter("set_key != pivot")
+             .select("pivot", "set_key", "n").distinct().join(sizes, "pivot").filter(near_size)
              .select(F.col("pivot").alias("src"), F.col("set_key").alias("dst")))
     texts = members.select("first.*").distinct().select(*[F.col(c).alias(f"_{c}") for c in ids])
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ids]
@@ -167,14 +220,7 @@ def near_copy_groups(units: DataFrame, ids: Sequence[str], words: int = 5, perce
                        .dropDuplicates(["set_key"]), "shingle-sets")
     links = materialize(_linked(pairs, sets, percent), "links")
     groups = _components(members, links)
-    # Pairs of a bucket that lie in different components after the first comparison.
-    placed = materialize(members.select("bucket", "set_key", "n").join(groups, "set_key"), "placed")
-    split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    left = placed.join(split.select("bucket"), "bucket", "left_semi")
-    right = left.select("bucket", F.col("set_key").alias("dst"), F.col("n").alias("m"), F.col("group").alias("other"))
-    across = (left.join(right, "bucket").filter(F.col("group") < F.col("other")).filter(near_size)
-              .select(F.col("set_key").alias("src"), "dst").distinct().join(links, ["src", "dst"], "left_anti"))
-    more = materialize(_linked(across, sets, percent), "links")
+    more = materialize(_linked_apart(members.select("bucket", "set_key").join(pivots, "bucket"), groups, sets, percent), "links")
     if not more.isEmpty():
         groups = _components(members, links.union(more))
     return (signed.drop("bands").join(groups, "set_key", "left")
