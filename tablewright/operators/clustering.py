@@ -87,47 +87,51 @@ def _canonical_edges(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node either is a root or has exactly one smaller neighbour,
+    a root: then each edge already names its component."""
+    real = edges.filter("u < v")
+    ends = real.select(F.col("v").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("root")).union(
+        real.select("u", F.lit(0), F.lit(1)))
+    roles = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("root").alias("root"))
+    return roles.filter("below > 1 or (below = 1 and root = 1)").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its
     component. ``edges`` has columns ``src`` and ``dst`` of one orderable type;
     a node with no other edge needs a self edge (src = dst) to appear.
-    Returns (node, component)."""
+    Returns (node, component).
+
+    Rounds go on until every component is a star, which they always reach. The
+    smallest neighbours are stored before they are joined back: the joins then
+    read plain tables, and adaptive execution can split the rows of a root that
+    a large component hangs on.
+    """
     e = materialize(_canonical_edges(edges), "components")
-    for _ in range(max_rounds):
+    while not _is_stars(e):
         # Large star: every node links its larger neighbours to its smallest
         # neighbour (itself included).
         both = e.select(F.col("u").alias("a"), F.col("v").alias("b")).union(
             e.select(F.col("v").alias("a"), F.col("u").alias("b"))
         )
-        m = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        m = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "components")
         large = (
             both.join(m, on="a").filter(F.col("b") > F.col("a"))
             .select(F.col("b").alias("src"), F.col("m").alias("dst"))
             .union(m.select(F.col("a").alias("src"), F.col("m").alias("dst")))
         )
-        e1 = _canonical_edges(large)
+        e1 = materialize(_canonical_edges(large), "components")
         # Small star: every node links itself and its smaller neighbours to the
         # smallest of them.
-        small_both = e1.select(F.col("v").alias("a"), F.col("u").alias("b"))
-        m2 = small_both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        down = e1.select(F.col("v").alias("a"), F.col("u").alias("b"))
+        m2 = materialize(down.groupBy("a").agg(F.min("b").alias("m")), "components")
         small = (
-            small_both.join(m2, on="a")
+            down.join(m2, on="a")
             .select(F.col("b").alias("src"), F.col("m").alias("dst"))
             .union(m2.select(F.col("a").alias("src"), F.col("m").alias("dst")))
         )
-        e2 = materialize(_canonical_edges(small), "components")
-        # Converged when every edge points at its component's root: no node
-        # has two different neighbours below it, i.e. the graph is stars.
-        both_rounds = e2.withColumn("_in_new", F.lit(True)).join(
-            e.withColumn("_in_old", F.lit(True)), on=["u", "v"], how="full_outer"
-        )
-        changed = both_rounds.filter(F.col("_in_new").isNull() | F.col("_in_old").isNull()).limit(1).count()
-        e = e2
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = e.select(F.col("v").alias("node"), F.col("u").alias("component")).union(
-        e.select(F.col("u").alias("node"), F.col("u").alias("component"))
+        e = materialize(_canonical_edges(small), "components")
+    return e.filter("u < v").select(F.col("v").alias("node"), F.col("u").alias("component")).union(
+        e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     )
-    return labels.groupBy("node").agg(F.min("component").alias("component"))
