@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.document_dedup import document_components
+from tablewright.llm.graph_search import nearest_neighbours
 from tablewright.llm.language_profiles import identify_languages, learn_languages
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.packing import pack_documents
@@ -15,6 +16,7 @@ from tablewright.llm.quality_model import fit_quality, score_quality
 from tablewright.llm.repeated_paragraphs import repeated_paragraphs
 from tablewright.llm.repeated_substrings import without_repeated_substrings
 from tablewright.llm.url_rules import judge_urls
+from tablewright.llm.vector_dedup import vector_components
 from tablewright.sources.tables import read_table
 
 # Weights of the sources in a mix, in turn by name.
@@ -86,3 +88,14 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 1024 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file()).drop("ids")
+
+
+def vector_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies among the embeddings, at a cosine of 0.95 or more."""
+    return vector_components(read_table(spark, tables_dir, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.filter("vec_id % 100 = 0"))
