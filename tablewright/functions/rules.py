@@ -23,10 +23,6 @@ from tablewright.functions.text import _col, tokenize
 
 MATCH_KINDS = ("equals", "contains", "full_match")
 
-# Rule tables are configuration read to the driver to build the expression;
-# refuse anything that is clearly data rather than configuration.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -174,20 +170,16 @@ def rules_from_table(rule_rows: DataFrame, rule_set: str) -> RuleList:
     pattern, label) rows.
 
     Rules are ordered by ``rule_order``; the list's one ``default`` row gives the
-    default label. A rule table is configuration: it is read to the driver once
-    and compiled into an expression, and a table above ``MAX_RULES`` rows is
-    refused rather than pulled in.
+    default label. A rule table is configuration: it is read to the driver whole
+    and compiled into an expression.
     """
     rows = (
         rule_rows.filter(F.col("rule_set") == rule_set)
         .select("rule_order", "match_kind", "pattern", "label")
         .dropDuplicates()
         .orderBy("rule_order", "match_kind", "pattern")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
     defaults = [r for r in rows if r["match_kind"] == "default"]
     if len(defaults) != 1:
         raise ValueError(f"rule set {rule_set!r} needs exactly one default row, found {len(defaults)}")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # Token separators: every Java white-space character (space, tab, line feed,
 # vertical tab, form feed, carriage return) and the slash.
 TOKEN_SEPARATORS = r"[\s/]"
-# Characters kept inside a token after lower-casing.
-NOT_TOKEN_LETTER = r"[^a-z]"
+# Characters that are neither kept inside a token after lower-casing nor separate tokens.
+NOT_TOKEN_TEXT = r"[^a-z\s/]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,8 +26,8 @@ def tokenize(c: Column | str) -> Column:
     ``'Editor / Writer'`` gives ``['editor', '', '', 'writer']``; null stays null.
     The number of tokens is one more than the number of separators.
     """
-    pieces = F.split(F.lower(_col(c)), TOKEN_SEPARATORS, -1)
-    return F.transform(pieces, lambda piece: F.regexp_replace(piece, NOT_TOKEN_LETTER, ""))
+    # Dropping other characters first takes one pass over the text instead of one per piece.
+    return F.split(F.regexp_replace(F.lower(_col(c)), NOT_TOKEN_TEXT, ""), TOKEN_SEPARATORS, -1)
 
 
 def token_stats(tokens: Column | str) -> tuple[Column, Column, Column]:

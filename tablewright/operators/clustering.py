@@ -33,17 +33,19 @@ def _nearest(features: Sequence[str], centres: list[list[float]]) -> Column:
     return F.least(*dists)["j"]
 
 
-def kmeans_stable(points: DataFrame, features: Sequence[str], k: int = 3, seed: int = 7,
-                  max_rounds: int = 200) -> tuple[list[list[float]], DataFrame]:
+def kmeans_stable(points: DataFrame, features: Sequence[str], k: int = 3, seed: int = 7) -> tuple[list[list[float]], DataFrame]:
     """Cluster ``points`` into ``k`` groups; returns (centres, points with a
-    ``cluster`` column). Raises if no stable assignment is reached."""
+    ``cluster`` column). The steps go on until no point moves. Fewer than ``k``
+    distinct points are an error: some cluster would stay empty."""
     # Every round scans the points; store them once instead of recomputing
     # their whole lineage (parsing included) in each round.
     points = materialize(points, "kmeans-points")
+    if points.select(*features).distinct().limit(k).count() < k:
+        raise ValueError(f"k-means needs at least {k} distinct points")
     vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = points.select(*features, _nearest(features, centres).alias("cluster"))
         stats = (
             assigned.groupBy("cluster")
@@ -63,18 +65,16 @@ def kmeans_stable(points: DataFrame, features: Sequence[str], k: int = 3, seed:
         if moved == 0 and len(by_cluster) == k:
             break
         if len(by_cluster) < k:
-            # Re-seed an empty cluster with the point farthest from its centre.
+            # Re-seed each empty cluster with another of the points farthest from their centres.
             own = sum(
                 ((F.col(f) - F.array(*[F.lit(c[i]) for c in centres])[F.col("cluster")]) ** 2
                  for i, f in enumerate(features)),
                 F.lit(0.0),
             )
-            far = assigned.orderBy(own.desc()).limit(1).collect()
-            for j in range(k):
-                if j not in by_cluster and far:
-                    centres[j] = [float(far[0][f]) for f in features]
-    else:
-        raise RuntimeError("k-means did not reach a stable assignment")
+            empty = [j for j in range(k) if j not in by_cluster]
+            far = assigned.groupBy(*features).agg(F.max(own).alias("_own")).orderBy(F.desc("_own"), *features)
+            for j, point in zip(empty, far.limit(len(empty)).collect()):
+                centres[j] = [float(point[f]) for f in features]
     final = points.withColumn("cluster", _nearest(features, centres))
     return centres, final
 

@@ -25,7 +25,11 @@ def _is_text(dt: T.DataType) -> bool:
 def _value_text(c, dt: T.DataType):
     """A value as text that is equal exactly when the values are equal; maps
     at any depth are written as their sorted entries."""
-    return c if _is_text(dt) else comparable(c, dt).cast("string")
+    if _is_text(dt):
+        return c
+    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):  # plain text would not tell ["a, b"] from ["a", "b"]
+        return F.to_json(F.struct(comparable(c, dt).alias("v")), {"ignoreNullFields": "false"})
+    return comparable(c, dt).cast("string")
 
 
 def _basic_counts(df: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ The configuration is a JSON object with ``tables_dir`` (folder of Parquet
 tables), optional ``output`` (Parquet folder for the job's result) and optional
 ``spark`` settings applied when the session is built. Locally the runner
 builds a ``local[*]`` session; on a cluster submit it with ``spark-submit``
-(``spark-submit --files conf.json -m tablewright.plans.cli JOB --config
-conf.json``) and it joins the session that ``spark-submit`` prepared.
+(``spark-submit --py-files tablewright.zip --files conf.json
+tablewright/plans/cli.py JOB --config conf.json``) and it joins the session that ``spark-submit`` prepared.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import inspect
 import json
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import jobs
@@ -93,7 +94,9 @@ def main(argv: list[str] | None = None) -> int:
     with open(args.config, encoding="utf-8") as fh:
         config = json.load(fh)
     builder = SparkSession.builder.appName(f"tablewright-{args.job}")
-    for key, value in {**SESSION_DEFAULTS, **(config.get("spark") or {})}.items():
+    given = SparkConf()  # what spark-submit was told comes before the defaults
+    defaults = {k: v for k, v in SESSION_DEFAULTS.items() if not given.contains(k)}
+    for key, value in {**defaults, **(config.get("spark") or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = run_job(spark, args.job, config)

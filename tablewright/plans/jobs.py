@@ -42,8 +42,8 @@ from tablewright.sources.commits import VersionedTable
 from tablewright.sources.csv import read_csv_typed, write_csv
 from tablewright.sources.paths import is_directory
 from tablewright.sources.scratch import materialize, new_folder
-from tablewright.sources.snapshots import read_snapshot, write_snapshot
-from tablewright.sources.tables import SURVEY_ANSWERS, read_table, table_path
+from tablewright.sources.snapshots import list_snapshot_versions, read_snapshot, read_snapshot_version, write_snapshot
+from tablewright.sources.tables import SNAPSHOT_COLUMNS, SURVEY_ANSWERS, read_table, table_path
 from tablewright.streaming import (
     clean_stream,
     daily_quality_stream,
@@ -498,12 +498,12 @@ def _revision_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct revision of a response with the revision before it.
 
     Only the (response_id, revision) keys are numbered and paired, which is a
-    small shuffle; the full rows, de-duplicated once and therefore already
-    partitioned by (response_id, revision), are then joined to each side of a
-    pair on exactly those keys, so the long answers move through one shuffle.
+    small shuffle. Only equality of answers matters, so each is carried as a
+    digest and the long texts never leave the scan.
     """
     survey = _survey(spark, tables_dir)
-    rows = survey.select("response_id", "revision", *SURVEY_ANSWERS).dropDuplicates(["response_id", "revision"])
+    answers = [F.sha2(c, 256).alias(c) for c in SURVEY_ANSWERS]
+    rows = survey.select("response_id", "revision", *answers).dropDuplicates(["response_id", "revision"])
     keys = survey.select("response_id", "revision").distinct()
     pairs = indexing.pair_with_previous(keys, ["response_id"], ["revision"])
     current = rows.join(pairs, on=["response_id", "revision"], how="inner")
@@ -544,15 +544,14 @@ def revision_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per submission day: rows, late (> 48 h) and early arrivals, longest delay."""
     s = _survey(spark, tables_dir).select("submitted_at", "received_at")
-    # Both columns are wall-clock times without a zone; timestamp_diff keeps
-    # them zone-less, so a delay across a daylight-saving change in the
-    # session's zone is not shortened or lengthened by an hour.
-    delay = F.timestamp_diff("MICROSECOND", F.col("submitted_at"), F.col("received_at"))
+    # Both columns are wall-clock times without a zone. Their difference is an
+    # interval that ignores daylight-saving changes in the session's zone.
+    delay = (F.col("received_at") - F.col("submitted_at")).cast("interval second").cast("decimal(18, 6)")
     return s.groupBy(F.to_date("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(delay > F.lit(48 * 3600 * 1_000_000)).alias("late_rows"),
+        F.count_if(delay > F.lit(48 * 3600)).alias("late_rows"),
         F.count_if(delay < 0).alias("early_rows"),
-        F.max(F.floor(delay / F.lit(1_000_000))).cast("bigint").alias("max_delay_seconds"),
+        F.max(F.floor(delay)).cast("bigint").alias("max_delay_seconds"),
     )
 
 
@@ -623,6 +622,23 @@ def snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, table_path(tables_dir, SNAPSHOT))
 
 
+def snapshot_versions(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Every recorded version of the snapshot, read back by its number: the
+    stored snapshot first, then the current view."""
+    location = _out(spark, location, "snapshot-versions")
+    write_snapshot(_snapshot(spark, tables_dir), location)
+    write_snapshot(survey_plans.current_view(_survey(spark, tables_dir)), location)
+    versions = [
+        read_snapshot_version(spark, location, v["version"]).select(
+            F.lit(v["version"]).cast("int").alias("version"), F.lit(v["rows"]).cast("long").alias("version_rows"), *SNAPSHOT_COLUMNS)
+        for v in list_snapshot_versions(spark, location)
+    ]
+    out = versions[0]
+    for version in versions[1:]:
+        out = out.unionByName(version)
+    return out
+
+
 def snapshot_check(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Record the current view as a snapshot, or compare it with the stored one."""
     view = survey_plans.current_view(_survey(spark, tables_dir))
@@ -675,24 +691,17 @@ def table_diff_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Declared quality checks.
 # --------------------------------------------------------------------------
 
-def _check_targets(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {
-        SURVEY: _survey(spark, tables_dir),
-        SNAPSHOT: _snapshot(spark, tables_dir),
-        "flowers": _flowers(spark, tables_dir),
-        "lineitem": read_table(spark, tables_dir, "lineitem"),
-    }
+def _check_target(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table a check names: the parsed flower feed, or the stored table of that name."""
+    return _flowers(spark, tables_dir) if name == "flowers" else read_table(spark, tables_dir, name)
 
 
 def _full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = quality.checks_from_table(read_table(spark, tables_dir, "quality_checks"))
-    targets = _check_targets(spark, tables_dir)
     reports = []
     for name in sorted({c.target_table for c in checks}):
-        if name not in targets:
-            raise ValueError(f"checks name an unknown table {name!r}")
         mine = [c for c in checks if c.target_table == name]
-        reports.append(quality.evaluate_checks(targets[name], mine, name))
+        reports.append(quality.evaluate_checks(_check_target(spark, tables_dir, name), mine, name))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -705,6 +714,21 @@ def checks_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("check_id", "target_table", "considered", "passing", "ratio", "status")
 
 
+def check_results_history(spark: SparkSession, tables_dir: str, run_at: str = "2026-05-01 00:00:00") -> DataFrame:
+    """The stored check runs with a new run of the declared checks, each result
+    beside the check's ratio before, and whether it dropped. A run stored again
+    replaces itself."""
+    columns = ["check_id", "run_at", "target_table", "considered", "passing", "status"]
+    new = checks_table_report(spark, tables_dir).withColumn("run_at", F.lit(run_at).cast("timestamp_ntz")).select(*columns)
+    kept = read_table(spark, tables_dir, "check_runs").select(*columns).join(new, ["check_id", "run_at"], "left_anti")
+    ratio = F.try_divide(F.col("passing").cast("double"), F.col("considered").cast("double"))
+    # A check has one row per run, so its history is short however large the tables are.
+    before = Window.partitionBy("check_id").orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
+    history = kept.unionByName(new).withColumn("ratio", ratio).withColumn(
+        "previous_ratio", F.last("ratio", ignorenulls=True).over(before))
+    return history.withColumn("dropped", F.coalesce(F.col("ratio") < F.col("previous_ratio"), F.lit(False)))
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each enabled declared check that failed, with a message naming the column."""
     report = quality.failed_checks(_full_report(spark, tables_dir))

@@ -54,7 +54,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType = FLOWER_SCHEMA, line_col
     ddl = ", ".join(f"{f.name} string" for f in schema.fields)
     parsed = lines.filter(F.col(line_col) != "").select(
         *[F.col(k) for k in keep],
-        F.from_csv(F.col(line_col), ddl, {"mode": "PERMISSIVE"}).alias("_fields"),
+        F.from_csv(F.col(line_col), ddl, {"mode": "PERMISSIVE", "escape": '"'}).alias("_fields"),
     )
     return parsed.select(*keep, *[_typed_col(F.col("_fields")[f.name], f) for f in schema.fields])
 
@@ -64,7 +64,9 @@ def _typed_col(field_text, f: T.StructField):
     text = F.when(field_text != "", field_text)
     if isinstance(f.dataType, T.StringType):
         return text.alias(f.name)
-    if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
+    if isinstance(f.dataType, T.DecimalType):  # straight from the text, so that no digit is lost
+        return F.when(decimal_number(text, trim=False).isNotNull(), text.try_cast(f.dataType)).alias(f.name)
+    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
         return decimal_number(text, trim=False).cast(f.dataType).alias(f.name)
     if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(f.dataType)).alias(f.name)
@@ -81,6 +83,7 @@ def read_csv_files(spark: SparkSession, path: str | list[str],
     fields = (
         spark.read.schema(_text_schema(schema))
         .option("header", "false")
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -104,6 +107,10 @@ def read_csv_typed(spark: SparkSession, folder: str, schema: T.StructType) -> Da
         spark.read.schema(schema)
         .options(**_ROUNDTRIP_OPTIONS)
         .option("multiLine", "true")
+        # Without it the first line break met, maybe inside a field, would end all lines.
+        .option("lineSep", "\n")
+        # A text that no field holds: an empty field is null and a quoted empty one is empty.
+        .option("nullValue", "\u0001")
         .option("mode", "FAILFAST")
         .csv(folder)
     )

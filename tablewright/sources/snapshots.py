@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.commits import VersionedTable
-from tablewright.sources.paths import visible_files
+from tablewright.sources.paths import has_data
 
 
 class SnapshotNotFound(LookupError):
@@ -64,7 +64,25 @@ def write_snapshot(df: DataFrame, location: str) -> DataFrame:
     """
     spark = df.sparkSession
     versions = VersionedTable(spark, location)
-    if versions.latest() is None and visible_files(spark, location):
+    if versions.latest() is None and has_data(spark, location):
         # Data is there, and it was not written as a versioned snapshot.
         raise SnapshotLocationInUse(location)
     return versions.commit(df, step="snapshot")
+
+
+class SnapshotVersionNotFound(LookupError):
+    """No version of that number was recorded."""
+
+
+def list_snapshot_versions(spark: SparkSession, location: str) -> list[dict]:
+    """The recorded versions at ``location``: number (from 1) and row count."""
+    return [{"version": r["version"] + 1, "rows": r["rows"]} for r in VersionedTable(spark, location).log.records()]
+
+
+def read_snapshot_version(spark: SparkSession, location: str, version: int) -> DataFrame:
+    """Read one recorded version by its number; earlier ones stay as they were."""
+    table = VersionedTable(spark, location)
+    for record in table.log.records():
+        if record["version"] + 1 == version:
+            return table.read(record)
+    raise SnapshotVersionNotFound(f"no version {version} recorded at {location}")

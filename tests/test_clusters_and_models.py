@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import canonical_company
+from tablewright.operators import clustering
 from tablewright.operators.similarity import one_edit_clusters
 from tablewright.plans import jobs
 
@@ -126,3 +127,11 @@ def test_classifier_trains_only_on_rows_not_held_out(spark):
     assert len(out) == 110
     assert {r["predicted"] for r in out} <= {"low", "high"}
     assert all(r["predicted"] == ("low" if r["a"] < 50 else "high") for r in out if r["held_out"])
+
+
+def test_kmeans_fills_every_cluster_or_refuses(spark):
+    points = spark.createDataFrame([(float(x),) for x in [0] * 50 + [1, 2, 3]], "x double")
+    centres, assigned = clustering.kmeans_stable(points, ["x"], k=4)
+    assert sorted(c[0] for c in centres) == [0.0, 1.0, 2.0, 3.0]
+    with pytest.raises(ValueError, match="distinct"):
+        clustering.kmeans_stable(points.filter("x < 2"), ["x"], k=3)

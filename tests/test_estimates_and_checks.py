@@ -102,11 +102,10 @@ def brute_force_counts(df, check: quality.Check) -> tuple[int, int]:
 
 def test_checks_report_equals_one_count_per_check(spark, tables):
     checks = quality.checks_from_table(spark.read.parquet(f"{tables}/quality_checks.parquet"))
-    targets = jobs._check_targets(spark, tables)
     report = {r["check_id"]: r for r in jobs.checks_table_report(spark, tables).collect()}
     assert set(report) == {c.check_id for c in checks}
     for c in checks:
-        considered, passing = brute_force_counts(targets[c.target_table], c)
+        considered, passing = brute_force_counts(jobs._check_target(spark, tables, c.target_table), c)
         row = report[c.check_id]
         assert (row["considered"], row["passing"]) == (considered, passing), c.check_id
         ratio = passing / considered if considered else None
@@ -165,3 +164,37 @@ def test_employer_quartiles_stay_within_one_percent_of_rank(spark, tables):
             assert v in vals
             assert sum(x < v for x in vals) <= (q + 0.01) * n
             assert sum(x <= v for x in vals) >= (q - 0.01) * n
+
+
+def test_a_check_that_fails_on_the_data_leaves_the_others_alone(spark):
+    rows = spark.createDataFrame([("10+", 1), ("7", 2)], "years string, n int")
+    checks = [quality.Check(1, "years", "predicate", predicate="cast(years as int) > 0"),
+              quality.Check(2, "n", "not_null"),
+              quality.allowed_values_check(3, "n", ["1", "2", "x"])]
+    report = {r["check_id"]: r for r in quality.evaluate_checks(rows, checks, "t").collect()}
+    assert report[1]["status"] == "Error" and report[1]["considered"] is None
+    assert "10+" in report[1]["message"]
+    assert report[2]["status"] == report[3]["status"] == "Success"
+
+
+def test_checks_can_name_any_stored_table(spark, workdir):
+    spark.createDataFrame([(1, "O"), (2, None)], "o_orderkey long, o_orderstatus string").write.parquet(f"{workdir}/orders.parquet")
+    spark.createDataFrame(
+        [(1, "orders", "o_orderstatus", "not_null", None, None, 1.0, "Warning", None, True, "status is set")],
+        "check_id long, target_table string, column_name string, kind string, allowed_values array<string>, "
+        "predicate string, min_ratio double, level string, row_filter string, enabled boolean, description string",
+    ).write.parquet(f"{workdir}/quality_checks.parquet")
+    assert [tuple(r) for r in jobs.checks_table_report(spark, workdir).collect()] == [(1, "orders", 2, 1, 0.5, "Warning")]
+
+
+def test_history_keeps_other_runs_and_flags_drops(spark, data_root):
+    got = jobs.check_results_history(spark, f"{data_root}/sf0.001")
+    stored = spark.read.parquet(f"{data_root}/sf0.001/check_runs.parquet")
+    new = got.filter("run_at = timestamp_ntz'2026-05-01 00:00:00'")
+    assert got.count() == stored.count() + new.count() and new.count() > 0
+    by_check: dict = {}
+    for r in got.orderBy("check_id", "run_at").collect():
+        before = by_check.get(r["check_id"])
+        assert r["previous_ratio"] == before
+        assert r["dropped"] == (None not in (before, r["ratio"]) and r["ratio"] < before)
+        by_check[r["check_id"]] = before if r["ratio"] is None else r["ratio"]

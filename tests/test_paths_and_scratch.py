@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablewright.sources import scratch
-from tablewright.sources.paths import is_directory, path_exists, visible_files
+from tablewright.sources.paths import has_data, is_directory, path_exists
 
 
 class StubConf:
@@ -43,7 +43,11 @@ def test_path_helpers(spark, workdir, data_root):
     single = f"{data_root}/sf0.001/region.parquet"
     assert path_exists(spark, folder) and is_directory(spark, folder)
     assert path_exists(spark, single) and not is_directory(spark, single)
-    assert not path_exists(spark, f"{workdir}/nothing") and visible_files(spark, f"{workdir}/nothing") is None
+    assert not path_exists(spark, f"{workdir}/nothing")
     # Folders whose names start with an underscore are not data.
     spark.range(1).write.parquet(f"{workdir}/only-hidden/_versions/v1")
-    assert visible_files(spark, f"{workdir}/only-hidden") == []
+    assert not has_data(spark, f"{workdir}/only-hidden")
+    # A single file is one, whatever characters its path has.
+    spark.range(1).coalesce(1).write.parquet(f"{workdir}/two words/t.parquet")
+    part = spark.read.parquet(f"{workdir}/two words/t.parquet").select("_metadata.file_path").first()[0]
+    assert not is_directory(spark, part.replace("file:", "").replace("%20", " "))

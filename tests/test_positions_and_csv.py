@@ -114,3 +114,22 @@ def test_null_group_is_a_group_of_its_own(spark):
     assert got == [("", 0), ("", 1), ("", 2), ("a", 0), ("a", 1)]
     q = {r["g"]: r["p50"] for r in exact_quantiles(df, "g", "v", [0.5], ["p50"]).collect()}
     assert q == {"a": 1.5, None: 4.0}
+
+
+def test_quotes_inside_quoted_fields(spark):
+    # Made-up lines in the feed's format, with the quoting that has to be read.
+    lines = spark.createDataFrame([('"1\\",2,3,4,x',), ('1,2,3,4,"a""b"',)], "line string")
+    assert [r["species"] for r in parse_lines(lines).collect()] == ["x", 'a"b']
+
+
+def test_text_round_trip_keeps_line_breaks_and_empty_strings(spark, workdir):
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    rows = [("one\rtwo", ""), ("x", None), (None, "line\nbreak"), ("", 'q"q')]
+    folder = write_csv(spark.createDataFrame(rows, schema).coalesce(1), f"{workdir}/csv")
+    assert sorted(map(tuple, read_csv_typed(spark, folder, schema).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_long_decimals_keep_their_digits(spark):
+    schema = T.StructType([T.StructField("a", T.DecimalType(22, 2))])
+    lines = spark.createDataFrame([("123456789012345678.91",)], "line string")
+    assert str(parse_lines(lines, schema).first()["a"]) == "123456789012345678.91"
