@@ -145,7 +145,10 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = 1
         return pd.DataFrame({"size": [shard["size"].iloc[0]], "shard": [shard["shard"].iloc[0]], "ids": [ids.tobytes()],
                              "values": [values.tobytes()], "links": [[level.tobytes() for level in graph.links]], "top": [graph.top]})
 
-    index = materialize(dealt.select("size", "shard", "vec_id", "vector").groupBy("size", "shard").applyInPandas(
+    # One row per length of vector; a graph is much work for few bytes, so graphs are spread on purpose.
+    graphs = sum(row["shards"] for row in sizes.collect())
+    spread = dealt.select("size", "shard", "vec_id", "vector").repartition(min(max(2 * graphs, 1), 10_000), "size", "shard")
+    index = materialize(spread.groupBy("size", "shard").applyInPandas(
         build, "size int, shard long, ids binary, values binary, links array<binary>, top long"), "graphs")
     asked = queries.filter(usable).select(*own).distinct().withColumn("size", F.size("vector"))
     amount = asked.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / QUERIES).alias("blocks"))

@@ -89,7 +89,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str, most_rows:
 
     features = known.select("seed", "label", "text").mapInArrow(
         read, "seed long, label double, bucket array<int>, value array<float>")
-    fitted = features.groupBy(F.lit(0)).applyInPandas(learn, "weights binary").collect()
+    fitted = features.groupBy().applyInPandas(learn, "weights binary").collect()
     if not fitted:
         return np.zeros((1 << BUCKET_BITS) + 1, dtype=np.float32)
     return np.frombuffer(fitted[0]["weights"], np.float32)
