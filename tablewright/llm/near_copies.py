@@ -219,10 +219,14 @@ def near_copy_groups(units: DataFrame, ids: Sequence[str], words: int = 5, perce
     sets = materialize(_sets(units.select(*ids, "text").join(texts, same, "left_semi"), words)
                        .dropDuplicates(["set_key"]), "shingle-sets")
     links = materialize(_linked(pairs, sets, percent), "links")
-    groups = _components(members, links)
+    groups = materialize(_components(members, links), "groups")
     more = materialize(_linked_apart(members.select("bucket", "set_key").join(pivots, "bucket"), groups, sets, percent), "links")
     if not more.isEmpty():
-        groups = _components(members, links.union(more))
+        # Only the components that the new links join are labelled anew.
+        ends = groups.withColumnRenamed("set_key", "src").join(more, "src").select(F.col("group").alias("low"), "dst").join(
+            groups.withColumnRenamed("set_key", "dst"), "dst").select(F.col("low").alias("src"), F.col("group").alias("dst"))
+        joined = connected_components(ends).select(F.col("node").alias("group"), "component")
+        groups = groups.join(joined, "group", "left").select("set_key", F.coalesce("component", "group").alias("group"))
     return (signed.drop("bands").join(groups, "set_key", "left")
             .select(*ids, "n_shingles", F.coalesce("group", "set_key").alias("group")))
 
