@@ -90,9 +90,10 @@ def learn_languages(documents: DataFrame, most_rows: int = 2_000) -> dict[str, n
     to the caller. Texts without letters teach nothing.
     """
     sizes = documents.filter("lang is not null").groupBy("lang").count()
+    # One row per language, like the prototypes, so the texts stay where they are.
     share = sizes.select("lang", F.least(F.lit(1.0), F.lit(float(most_rows)) / F.col("count")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) / 1_000_000
-    sample = documents.select("doc_id", "lang", "text").join(share, "lang").filter(place < F.col("share")).select("lang", "text")
+    sample = documents.select("doc_id", "lang", "text").join(F.broadcast(share), "lang").filter(place < F.col("share")).select("lang", "text")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
