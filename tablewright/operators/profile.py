@@ -28,7 +28,7 @@ def _value_text(c, dt: T.DataType):
     if _is_text(dt):
         return c
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):  # plain text would not tell ["a, b"] from ["a", "b"]
-        return F.to_json(F.struct(comparable(c, dt).alias("v")), {"ignoreNullFields": "false"})
+        return F.when(c.isNotNull(), F.to_json(F.struct(comparable(c, dt).alias("v")), {"ignoreNullFields": "false"}))
     return comparable(c, dt).cast("string")
 
 
