@@ -44,11 +44,12 @@ def fit_codes(sample: np.ndarray, bits: int, seed: int = 0, rounds: int = 30) ->
     """A matrix that maps centred vectors to ``bits`` balanced sign bits."""
     rng = np.random.RandomState(seed)
     size = sample.shape[1]
-    axes = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=True)[2].T
-    out = []
+    centred = sample - sample.mean(axis=0)
+    # Principal axes from the small square matrix, whatever the size of the sample.
+    axes = np.linalg.eigh(centred.T @ centred)[1]
+    seen, out = centred @ axes, []
     while sum(m.shape[1] for m in out) < bits:
         turn = np.linalg.qr(rng.standard_normal((size, size)))[0]
-        seen = (sample - sample.mean(axis=0)) @ axes
         for _ in range(rounds):
             left, _, right = np.linalg.svd(np.where(seen @ turn >= 0, 1.0, -1.0).T @ seen)
             turn = (left @ right).T
