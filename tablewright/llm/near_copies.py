@@ -38,6 +38,8 @@ _GOLDEN = 0x9E3779B97F4A7C15
 _STEP = np.uint64(_GOLDEN)
 _RANK_BITS = 56
 BLOCK = 500  # classes compared with each other in one group of rows
+KEYS_PER_WORD = 6
+MOST_FILTER_WORDS = 1 << 20  # 64-bit words of the filter: at most 16 MB with their numbers
 
 
 def super_minhash(sets: list[np.ndarray], slots: int) -> np.ndarray:
@@ -123,6 +125,23 @@ def _sets(units: DataFrame, words: int) -> DataFrame:
     return units.select("text").mapInArrow(read, "set_key binary, items binary")
 
 
+def _possibly_listed(units: DataFrame, listed: DataFrame, ids: Sequence[str], count: int) -> DataFrame:
+    """The rows of ``units`` whose ids may be among the ``count`` rows of ``listed``.
+
+    A blocked Bloom filter with one 64-bit word per block. Its size is bounded;
+    past the bound it only passes more rows, never fewer.
+    """
+    blocks = min(max(count // KEYS_PER_WORD, 1), MOST_FILTER_WORDS)
+    block = F.pmod(F.xxhash64(*ids), F.lit(blocks))
+    bits = F.lit(0).cast("long")
+    for i in range(4):
+        place = F.pmod(F.shiftright(F.xxhash64(F.lit(1), *ids), 6 * i), F.lit(64)).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = listed.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_word"))
+    return (units.withColumn("_block", block).join(F.broadcast(words), "_block")
+            .filter(F.col("_word").bitwiseAND(bits) == bits).select(*units.columns))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose sets reach ``percent`` Jaccard similarity."""
 
@@ -214,9 +233,13 @@ def near_copy_groups(units: DataFrame, ids: Sequence[str], words: int = 5, perce
     pairs = (members.select("bucket", "set_key", "n").join(pivots, "bucket").filter("set_key != pivot")
              .select("pivot", "set_key", "n").distinct().join(sizes, "pivot").filter(near_size)
              .select(F.col("pivot").alias("src"), F.col("set_key").alias("dst")))
-    texts = members.select("first.*").distinct().select(*[F.col(c).alias(f"_{c}") for c in ids])
+    # Most texts share no bucket: the filter drops them before the join shuffles texts.
+    # A semi join would be moved below the filter, and shuffle them all.
+    listed = members.select("first.*").distinct()
+    possible = _possibly_listed(units.select(*ids, "text"), listed, ids, met.count())
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ids]
-    sets = materialize(_sets(units.select(*ids, "text").join(texts, same, "left_semi"), words)
+    texts = listed.select(*[F.col(c).alias(f"_{c}") for c in ids])
+    sets = materialize(_sets(possible.join(texts, same), words)
                        .dropDuplicates(["set_key"]), "shingle-sets")
     links = materialize(_linked(pairs, sets, percent), "links")
     groups = materialize(_components(members, links), "groups")
