@@ -38,7 +38,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut long paragraphs that an earlier document has as well."""
+    """Cut long passages that an earlier place has as well."""
     return without_repeats(docs)
 
 

@@ -51,7 +51,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def paragraph_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every paragraph of 50 words or more that has a like elsewhere, and which occurrence stays."""
+    """Every passage of 50 words or more that has a like elsewhere, and which occurrence stays."""
     return repeated_paragraphs(read_table(spark, tables_dir, "documents"))
 
 

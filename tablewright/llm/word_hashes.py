@@ -42,17 +42,22 @@ _CODE[_SPACE] = 0
 _TABLES = {"up": _powers(_BASE, SLICE_BYTES + 1), "down": _powers(pow(_BASE, -1, 1 << 64), SLICE_BYTES + 1)}
 
 
-def _hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of concatenated texts, and where each text's words begin."""
+def word_places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which each word of concatenated texts begins and ends."""
     n = len(data)
-    if n >= len(_TABLES["up"]):
-        _TABLES["up"], _TABLES["down"] = _powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1)
     inside = np.zeros(n + 2, dtype=bool)
     inside[1:-1] = ~_SPACE[data]
     first = np.zeros(n + 1, dtype=bool)
     first[bounds] = True
-    starts = np.flatnonzero(inside[1:] & (first | ~inside[:-1]))
-    ends = np.flatnonzero(inside[:-1] & (first | ~inside[1:]))
+    return np.flatnonzero(inside[1:] & (first | ~inside[:-1])), np.flatnonzero(inside[:-1] & (first | ~inside[1:]))
+
+
+def _hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of concatenated texts, and where each text's words begin."""
+    n = len(data)
+    if n >= len(_TABLES["up"]):
+        _TABLES["up"], _TABLES["down"] = _powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1)
+    starts, ends = word_places(data, bounds)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_CODE[data] * _TABLES["up"][:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _TABLES["down"][starts])

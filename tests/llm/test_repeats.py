@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from tablewright.llm import shared_stretches
 from tablewright.llm.document_dedup import document_components, without_copies
 from tablewright.llm.repeated_paragraphs import repeated_paragraphs, without_repeats
 from tablewright.llm.repeated_substrings import without_repeated_substrings
@@ -77,6 +78,38 @@ def test_repeated_paragraphs_leave_all_but_the_first(spark):
     assert left == dict(rows) | {5: "short line\nend", 9: "short line", 7: "short line"}
 
 
+def test_repeated_passages_inside_and_across_lines(spark):
+    passage, lead = words(7, 60), " ".join(words(8, 70))
+    whole, wrapped = " ".join(passage), "\n".join(" ".join(passage[i : i + 12]) for i in range(0, 60, 12))
+    rows = [(1, f"{lead} {whole} {' '.join(words(10, 70))}"), (2, f"short line\nsome é {wrapped} more\nend"),
+            (3, f"x\n{' '.join(words(11, 90))} {whole}\nend"), (4, " ".join(passage[:49])), (5, "again " * 60), (6, None)]
+    table = spark.createDataFrame([(*r, 1, "f") for r in rows], SCHEMA)
+    want = {(1, 0, 1, 0, True, 70, 130), (2, 1, 1, 0, False, 4, 64), (3, 1, 1, 0, False, 91, 151)}
+    assert set(map(tuple, repeated_paragraphs(table).collect())) == want
+    left = {r["doc_id"]: r["text"] for r in without_repeats(table).collect()}
+    assert left == dict(rows) | {2: "short line\nsome é\nmore\nend", 3: f"x\n{' '.join(words(11, 90))}\nend"}
+
+
+def test_common_passages_equal_brute_force(spark, monkeypatch):
+    base = words(12, 300)
+    texts = [" ".join(words(20 + k, k) + edited(base, 90 + k, k)[3 * k : 200 + 5 * k]) for k in range(14)] + ["a b c " * 50]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    windows = [(tuple(t.split()[j : j + 50]), i, j) for i, t in rows for j in range(len(t.split()) - 49)]
+    first: dict = {}
+    for window, i, j in windows:
+        first.setdefault(window, (i, j))
+    want = {(i, j) for w, i, j in windows if first[w][0] != i or j - first[w][1] >= 50}
+    table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "xxhash64(text) text_sum", "text")
+    for most in (1000, 2):  # the second deals common windows one by one
+        monkeypatch.setattr(shared_stretches, "MOST_RUNS", most)
+        found = shared_stretches.shared_stretches(table, 50).collect()
+        later = [r for r in found if (r["doc_id"], r["at"]) != (r["first_doc_id"], r["first_at"])]
+        assert {(r["doc_id"], j) for r in later for j in range(r["at"], r["end"] - 49)} == want
+        for r in later:
+            here, there = texts[r["doc_id"]].split(), texts[r["first_doc_id"]].split()
+            assert here[r["at"] : r["end"]] == there[r["first_at"] : r["first_at"] + r["end"] - r["at"]]
+
+
 def test_substrings_equal_brute_force(spark):
     passage = "".join(words(9, 60))
     rows = [(1, "a" * 700), (2, f"x{passage}é"), (3, passage[:200] + "é"), (4, passage[:199]), (5, None), (6, ""),
