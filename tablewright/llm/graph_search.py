@@ -1,11 +1,13 @@
 """Nearest neighbours with a navigable small-world graph per shard.
 
-Vectors are dealt to shards of bounded size. Each shard gets a hierarchical
+Distinct vectors are dealt to shards of bounded size; equal ones would link
+with each other only and cut off the rest. Each shard gets a hierarchical
 graph: every vector is linked with near ones in different directions, a few
 vectors also on sparser levels above. A search walks down from the top level
 and keeps the best ``BEAM`` vectors met on the lowest. A graph is stored as
 flat arrays of neighbours in one row, so searching needs no rebuilding. Every
-block of queries visits every shard, and the shards' results are merged.
+block of queries visits every shard, the shards' results are merged, and the
+vectors found get their ids back.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ LINKS = 12  # neighbours of a vector; twice as many on the lowest level
 BUILD_BEAM = 48
 BEAM = 160
 QUERIES = 2_000  # queries of a block
+PARTS = 256  # parts that the copies of a vector are thinned in
 
 
 class Graph:
@@ -121,6 +124,17 @@ class Graph:
         return [v for _, v in self._walk(query, at, 0, max(beam, count))][:count]
 
 
+def _smallest_ids(rows: DataFrame, most: int) -> DataFrame:
+    """``vector`` and ``ids``, the ``most`` smallest vec_id of each distinct vector.
+
+    Copies are thinned in parts first, so no task gets all copies of a common vector.
+    """
+    ids = F.slice(F.sort_array(F.collect_set("vec_id")), 1, most)
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(PARTS))
+    thinned = rows.groupBy("vector", part.alias("part")).agg(ids.alias("ids")).select("vector", F.explode("ids").alias("vec_id"))
+    return thinned.groupBy("vector").agg(ids.alias("ids"))
+
+
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` vectors nearest to each query that the graphs find.
 
@@ -133,23 +147,25 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = 1
     """
     own = ["vec_id", packed_vector("embedding").alias("vector")]
     usable = usable_vector("embedding") & F.col("vec_id").isNotNull()
-    vectors = materialize(embeddings.filter(usable).select(*own).distinct().withColumn("size", F.size("vector")), "vectors")
+    rows = embeddings.filter(usable).select(*own)
+    # A query excludes one id at most and ties go to the smaller one, so ``count + 1`` ids of a vector are enough.
+    vectors = materialize(_smallest_ids(rows, count + 1).withColumn("size", F.size("vector")), "vectors")
     sizes = vectors.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / SHARD).alias("shards"))
-    dealt = vectors.join(sizes, "size").withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), "shards"))
+    dealt = vectors.join(sizes, "size").withColumn("shard", F.pmod(F.xxhash64("vector"), "shards"))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("vec_id", kind="stable")
-        order = np.random.RandomState(1).permutation(len(shard))
-        ids, values = shard["vec_id"].to_numpy()[order], np.stack(shard["vector"].to_list())[order]
+        shard = shard.sort_values("first", kind="stable")
+        shard = shard.iloc[np.random.RandomState(1).permutation(len(shard))]
+        ids, values = shard["ids"].to_list(), np.stack(shard["vector"].to_list())
         graph = Graph.build(values)
-        return pd.DataFrame({"size": [shard["size"].iloc[0]], "shard": [shard["shard"].iloc[0]], "ids": [ids.tobytes()],
+        return pd.DataFrame({"size": [shard["size"].iloc[0]], "shard": [shard["shard"].iloc[0]], "ids": [ids],
                              "values": [values.tobytes()], "links": [[level.tobytes() for level in graph.links]], "top": [graph.top]})
 
     # One row per length of vector; a graph is much work for few bytes, so graphs are spread on purpose.
     graphs = sum(row["shards"] for row in sizes.collect())
-    spread = dealt.select("size", "shard", "vec_id", "vector").repartition(min(max(2 * graphs, 1), 10_000), "size", "shard")
+    spread = dealt.select("size", "shard", F.col("ids")[0].alias("first"), "ids", "vector").repartition(min(max(2 * graphs, 1), 10_000), "size", "shard")
     index = materialize(spread.groupBy("size", "shard").applyInPandas(
-        build, "size int, shard long, ids binary, values binary, links array<binary>, top long"), "graphs")
+        build, "size int, shard long, ids array<array<long>>, values binary, links array<binary>, top long"), "graphs")
     asked = queries.filter(usable).select(*own).distinct().withColumn("size", F.size("vector"))
     amount = asked.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / QUERIES).alias("blocks"))
     blocks = (asked.join(amount, "size").groupBy("size", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"))
@@ -161,17 +177,19 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = 1
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids = np.frombuffer(row.ids, dtype=np.int64)
-                values = np.frombuffer(row.values, dtype=np.float64).reshape(len(ids), -1)
-                links = [np.frombuffer(level, dtype=np.int32).reshape(len(ids), -1) for level in row.links]
+                copies = np.array([len(x) for x in row.ids])
+                ids, begin = np.concatenate(list(row.ids)), np.cumsum(copies) - copies
+                values = np.frombuffer(row.values, dtype=np.float64).reshape(len(copies), -1)
+                links = [np.frombuffer(level, dtype=np.int32).reshape(len(copies), -1) for level in row.links]
                 graph, out = Graph(values, links, row.top), []
                 for query_id, query in zip(row.query_ids, row.queries):
                     # All that the beam holds, as rows of the query's own id don't count.
-                    at = np.array(graph.search(query, BEAM), dtype=int)
-                    at = at[ids[at] != query_id]
-                    far = np.sqrt(((values[at] - query) ** 2).sum(axis=1))
-                    best = np.lexsort((ids[at], far))[:count]
-                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at[best]], "score": far[best]}))
+                    at = np.array(graph.search(query, max(BEAM, count + 1)), dtype=int)
+                    far = np.repeat(np.sqrt(((values[at] - query) ** 2).sum(axis=1)), copies[at])
+                    found = np.concatenate([ids[begin[i] : begin[i] + copies[i]] for i in at])
+                    far, found = far[found != query_id], found[found != query_id]
+                    best = np.lexsort((found, far))[:count]
+                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": found[best], "score": far[best]}))
                 if out:
                     yield pd.concat(out)
 

@@ -171,3 +171,16 @@ def test_neighbours_recall_and_small_tables(spark, vectors):
     few = table.filter("vec_id < 4")
     assert nearest_neighbours(few, few).count() == 12
     assert nearest_neighbours(few.limit(0), few.limit(0)).isEmpty()
+
+
+def test_neighbours_among_many_equal_vectors(spark):
+    r = np.random.RandomState(5)
+    vectors = r.standard_normal((1500, 16))
+    vectors[r.permutation(1500)[:500]] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    for row in nearest_neighbours(table, table.filter("vec_id % 10 = 0")).collect():
+        got.setdefault(row["query_id"], set()).add(row["vec_id"])
+    far = {q: np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1)) for q in range(0, 1500, 10)}
+    want = {q: set([i for i in np.lexsort((np.arange(1500), d)).tolist() if i != q][:10]) for q, d in far.items()}
+    assert sum(len(want[q] & got[q]) for q in want) >= 0.97 * 10 * len(want)
