@@ -27,6 +27,7 @@ from tablewright.sources.scratch import materialize
 SAMPLE = 10_000  # vectors that the rotation is fitted on
 BLOCK = 1_000  # vectors compared with each other in one group of rows
 MISSED = 0.002  # share of pairs at the threshold that no table may bring together
+MOST_TABLES = 8  # times as many tables as vectors around the origin need
 
 
 def usable_vector(vector: Column | str) -> Column:
@@ -40,11 +41,10 @@ def packed_vector(vector: Column | str) -> Column:
     return F.transform(vector, lambda x: x.cast("double"))
 
 
-def fit_codes(sample: np.ndarray, bits: int, seed: int = 0, rounds: int = 30) -> np.ndarray:
-    """A matrix that maps centred vectors to ``bits`` balanced sign bits."""
+def fit_codes(centred: np.ndarray, bits: int, seed: int = 0, rounds: int = 30) -> np.ndarray:
+    """A matrix that maps vectors like the given ones to ``bits`` sign bits."""
     rng = np.random.RandomState(seed)
-    size = sample.shape[1]
-    centred = sample - sample.mean(axis=0)
+    size = centred.shape[1]
     # Principal axes from the small square matrix, whatever the size of the sample.
     axes = np.linalg.eigh(centred.T @ centred)[1]
     seen, out = centred @ axes, []
@@ -57,11 +57,24 @@ def fit_codes(sample: np.ndarray, bits: int, seed: int = 0, rounds: int = 30) ->
     return np.hstack(out)[:, :bits]
 
 
-def table_plan(count: int, cosine: float) -> tuple[int, int]:
-    """Bits of a chunk, and number of tables, for ``count`` vectors."""
+def table_plan(count: int, cosine: float, sample: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """Bits of a chunk, number of tables, and the centre to subtract, for
+    ``count`` vectors like the unit vectors of ``sample``.
+
+    Seen from the centre, a pair is at a wider angle the nearer it lies, so
+    vectors with much in common need more tables. Where that takes more than
+    ``MOST_TABLES`` times as many, the angle from the origin is used.
+    """
     chunk = int(min(max(round(math.log2(max(count, 1) / 64)), 4), 24))
     agree = (1 - math.acos(cosine) / math.pi) ** chunk
-    return chunk, math.ceil(math.log(MISSED) / math.log(1 - agree))
+    plain = math.ceil(math.log(MISSED) / math.log(1 - agree))
+    centre = sample.mean(axis=0)
+    square = np.maximum(((sample - centre) ** 2).sum(axis=1), 1e-12)
+    agree = (1 - np.arccos(np.clip(1 - (1 - cosine) / square, -1, 1)) / math.pi) ** chunk
+    for tables in range(plain, MOST_TABLES * plain + 1):
+        if ((1 - agree) ** tables).mean() <= MISSED:
+            return chunk, tables, centre
+    return chunk, plain, np.zeros_like(centre)
 
 
 def _groups(linked: np.ndarray) -> Iterator[np.ndarray]:
@@ -112,11 +125,11 @@ def vector_components(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
 
 def _compared(vectors: DataFrame, count: int, cosine: float) -> DataFrame:
     """``row``, ``n`` (links counted in one place) and ``root`` (a linked vector of its group there)."""
-    chunk, tables = table_plan(count, cosine)
     sample = vectors.orderBy(F.xxhash64("row")).limit(SAMPLE).select("vector").toPandas()["vector"]
     sample = np.stack(sample.to_list())
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    centre, matrix = sample.mean(axis=0), fit_codes(sample, chunk * tables)
+    chunk, tables, centre = table_plan(count, cosine, sample)
+    matrix = fit_codes(sample - centre, chunk * tables)
     weights = 1 << np.arange(chunk)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from tablewright.llm.mixing import flight, mix_sources, mixed_documents
 from tablewright.llm.packing import WordEncoder, pack_documents, pack_pieces
 from tablewright.llm.quality_model import fit_quality, score_quality
 from tablewright.llm.url_rules import judge_urls
-from tablewright.llm.vector_dedup import vector_components
+from tablewright.llm.vector_dedup import fit_codes, table_plan, vector_components
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -184,3 +184,21 @@ def test_neighbours_among_many_equal_vectors(spark):
     far = {q: np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1)) for q in range(0, 1500, 10)}
     want = {q: set([i for i in np.lexsort((np.arange(1500), d)).tolist() if i != q][:10]) for q, d in far.items()}
     assert sum(len(want[q] & got[q]) for q in want) >= 0.97 * 10 * len(want)
+
+
+@pytest.mark.parametrize("common", [0.0, 0.8, 0.97])
+def test_tables_bring_pairs_together_whatever_vectors_share(common):
+    r = np.random.RandomState(6)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    rest = unit(r.standard_normal((6000, 64)) * (np.arange(64) > 0)) * np.sqrt(1 - common**2)
+    one = rest + common * (np.arange(64) == 0)
+    aside = r.standard_normal(one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    other = 0.952 * one + np.sqrt(1 - 0.952**2) * aside
+    chunk, tables, centre = table_plan(10_000_000, 0.95, one)
+    matrix = fit_codes(one - centre, chunk * tables, rounds=5)
+    same = ((one - centre) @ matrix >= 0) == ((other - centre) @ matrix >= 0)
+    assert same.reshape(len(one), tables, chunk).all(axis=2).any(axis=1).mean() >= 0.99
