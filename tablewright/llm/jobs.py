@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from tablewright.llm.document_dedup import document_components
 from tablewright.llm.graph_search import nearest_neighbours
 from tablewright.llm.language_profiles import identify_languages, learn_languages
+from tablewright.llm.license_rules import CERTAINTY
+from tablewright.llm.license_scan import scan_licenses
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality_model import fit_quality, score_quality
 from tablewright.llm.repeated_paragraphs import repeated_paragraphs
 from tablewright.llm.repeated_substrings import without_repeated_substrings
+from tablewright.llm.source_divergence import source_divergence
+from tablewright.llm.target_resampling import draw_ranks, weigh_documents
 from tablewright.llm.url_rules import judge_urls
 from tablewright.llm.vector_dedup import vector_components
 from tablewright.sources.tables import read_table
@@ -30,6 +34,9 @@ SITE_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+# Phrases that always count as a licence statement.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
 
 def tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
@@ -99,3 +106,27 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.filter("vec_id % 100 = 0"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which quarter of the documents to draw so that their wording comes near the benchmark's."""
+    weighed = weigh_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                              read_table(spark, tables_dir, "benchmark"), with_text=False)
+    return draw_ranks(weighed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, and where the fixed phrases among them stand."""
+    found = scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"), LICENSE_PHRASES, with_text=False)
+    phrases = F.filter("detections", lambda d: d["kind"] == "phrase")
+    certainty = F.create_map(*[F.lit(v) for pair in CERTAINTY.items() for v in pair])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(phrases["first_word"]).alias("first_word"),
+        F.array_max(phrases["first_word"]).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: certainty[d["kind"]])), F.lit(0.0)).alias("score"))
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and by which terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
