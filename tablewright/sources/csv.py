@@ -8,7 +8,9 @@ column. Types are never inferred and a header line is data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +39,29 @@ _ROUNDTRIP_OPTIONS = {
 }
 
 
-def _text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+# One field with the comma before it: runs of other characters, and quoted
+# parts, in which commas count as text. An open quote runs to the line's end.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+# A field that is one quoted text, in which a quote is written twice.
+_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
+
+
+def line_fields(line: Column) -> Column:
+    """The fields of a CSV line as delivered, quotes included. Fields end at
+    commas outside double quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    """A field wholly in double quotes without them; any other as it is."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(_QUOTED), inner).otherwise(field)
+
+
+def typed_fields(fields: Column, schema: T.StructType = FLOWER_SCHEMA) -> list[Column]:
+    """The columns of ``schema``, bound by position to a line's ``fields``.
+    Missing trailing fields are null and fields past the schema are ignored."""
+    return [_typed_col(_unquoted(F.get(fields, F.lit(i))), f) for i, f in enumerate(schema.fields)]
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType = FLOWER_SCHEMA, line_col: str = "line",
@@ -46,17 +69,13 @@ def parse_lines(lines: DataFrame, schema: T.StructType = FLOWER_SCHEMA, line_col
     """Parse a column of CSV lines with a fixed schema bound by position.
 
     Empty lines give no row; fields split at commas outside double quotes and a
-    quoted field loses its quotes; missing trailing fields are null and fields
-    past the schema are ignored. ``keep`` names columns of ``lines`` to carry
-    through in front of the parsed fields (for example a file name and line
-    number). Runs as one projection with the built-in ``from_csv``.
+    field wholly in double quotes loses them; missing trailing fields are null
+    and fields past the schema are ignored. ``keep`` names columns of ``lines``
+    to carry through in front of the parsed fields (for example a file name and
+    line number). Runs as one projection with built-in expressions.
     """
-    ddl = ", ".join(f"{f.name} string" for f in schema.fields)
-    parsed = lines.filter(F.col(line_col) != "").select(
-        *[F.col(k) for k in keep],
-        F.from_csv(F.col(line_col), ddl, {"mode": "PERMISSIVE", "escape": '"'}).alias("_fields"),
-    )
-    return parsed.select(*keep, *[_typed_col(F.col("_fields")[f.name], f) for f in schema.fields])
+    split = lines.filter(F.col(line_col) != "").select(*keep, line_fields(F.col(line_col)).alias("_tw_fields"))
+    return split.select(*keep, *typed_fields(F.col("_tw_fields"), schema))
 
 
 def _typed_col(field_text, f: T.StructField):
@@ -77,17 +96,10 @@ def read_csv_files(spark: SparkSession, path: str | list[str],
                    schema: T.StructType = FLOWER_SCHEMA) -> DataFrame:
     """Read headerless CSV files with a fixed schema bound by position.
 
-    The files are read as text fields by Spark's CSV reader (splittable, one
-    task per split), then typed by the same rule as ``parse_lines``.
+    The files are read as lines by Spark's text reader (splittable, one task
+    per split), then parsed by the same rule as ``parse_lines``.
     """
-    fields = (
-        spark.read.schema(_text_schema(schema))
-        .option("header", "false")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return fields.select(*[_typed_col(F.col(f.name), f) for f in schema.fields])
+    return parse_lines(spark.read.text(path), schema, "value")
 
 
 def write_csv(df: DataFrame, folder: str) -> str:
@@ -109,8 +121,8 @@ def read_csv_typed(spark: SparkSession, folder: str, schema: T.StructType) -> Da
         .option("multiLine", "true")
         # Without it the first line break met, maybe inside a field, would end all lines.
         .option("lineSep", "\n")
-        # A text that no field holds: an empty field is null and a quoted empty one is empty.
-        .option("nullValue", "\u0001")
+        # A text that no field holds, new for each read: an empty field is null and a quoted empty one is empty.
+        .option("nullValue", uuid.uuid4().hex)
         .option("mode", "FAILFAST")
         .csv(folder)
     )

@@ -118,13 +118,15 @@ def test_null_group_is_a_group_of_its_own(spark):
 
 def test_quotes_inside_quoted_fields(spark):
     # Made-up lines in the feed's format, with the quoting that has to be read.
-    lines = spark.createDataFrame([('"1\\",2,3,4,x',), ('1,2,3,4,"a""b"',)], "line string")
-    assert [r["species"] for r in parse_lines(lines).collect()] == ["x", 'a"b']
+    cases = [('"1\\",2,3,4,x', "x"), ('1,2,3,4,"a""b"', 'a"b'), ('1,2,3,4,a"b,c"d', 'a"b,c"d'), ('1,2,3,4,"x" ', '"x" '),
+             ('1,2,3,4,"x,y"', "x,y"), ('1,2,3,4,"x,y', '"x,y'), ('1,2,3,4,""', None), ('1,2,3,4,"', '"'), (",,,,x", "x")]
+    lines = spark.createDataFrame([(line,) for line, _ in cases], "line string").coalesce(1)
+    assert [r["species"] for r in parse_lines(lines).collect()] == [species for _, species in cases]
 
 
 def test_text_round_trip_keeps_line_breaks_and_empty_strings(spark, workdir):
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
-    rows = [("one\rtwo", ""), ("x", None), (None, "line\nbreak"), ("", 'q"q')]
+    rows = [("one\rtwo", ""), ("x", None), (None, "line\nbreak"), ("", 'q"q'), ("\u0001", "NULL")]
     folder = write_csv(spark.createDataFrame(rows, schema).coalesce(1), f"{workdir}/csv")
     assert sorted(map(tuple, read_csv_typed(spark, folder, schema).collect()), key=repr) == sorted(rows, key=repr)
 
