@@ -7,11 +7,15 @@ of delivered lines (file name, line number, line text) with the fixed schema;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.operators.quality import allowed_values_check, quality_gate
 from tablewright.operators.relational import exclude_value
-from tablewright.sources.csv import FLOWER_SCHEMA, parse_lines
+from tablewright.sources.csv import FLOWER_SCHEMA, line_fields, parse_lines, typed_fields
+from tablewright.sources.feeds import FeedTable
+
+LINE_KEY = ["file_name", "line_no"]
 
 MEASUREMENTS = ("petal_length", "petal_width", "sepal_length", "sepal_width")
 SPECIES = ("Iris-setosa", "Iris-versicolor", "Iris-virginica")
@@ -52,3 +56,30 @@ def gate_with_row_filter(flowers: DataFrame, drop: str = FILTERED_SPECIES) -> Da
     rows (the dropped species included) when it passes."""
     check = remaining_species_check(row_filter=f"species <> {sql_string(drop)}")
     return quality_gate(flowers, [check])
+
+
+def _faults(n_fields: Column) -> Column:
+    """Why a parsed line breaks the feed's schema; empty for a sound line."""
+    missing = [F.when(F.col(m).isNull(), F.lit(f"{m} is no number")) for m in MEASUREMENTS]
+    species = (F.when(F.col("species").isNull(), F.lit("species is missing"))
+               .when(~F.col("species").isin(*SPECIES), F.lit("species is unknown")))
+    count = F.when(n_fields != len(FLOWER_SCHEMA), F.concat(F.lit(f"{len(FLOWER_SCHEMA)} fields expected, found "), n_fields.cast("string")))
+    return F.filter(F.array(count, *missing, species), lambda r: r.isNotNull())
+
+
+def load_feed(lines: DataFrame, root: str) -> FeedTable:
+    """Load delivered flower lines into the feed table at ``root``.
+
+    The table holds file_name, line_no and the five declared columns, none of
+    them null, with one of the known species. Every other line that is not
+    empty, headers included, goes to quarantine untouched, with all its
+    ``reasons``. Loading a file again changes nothing, and a line that comes
+    again in good order leaves the quarantine.
+    """
+    feed = FeedTable(lines.sparkSession, root, LINE_KEY)
+    split = lines.filter("line != ''").select(*LINE_KEY, "line", line_fields(F.col("line")).alias("_tw_fields"))
+    typed = split.select(*LINE_KEY, "line", F.size("_tw_fields").alias("_tw_count"), *typed_fields(F.col("_tw_fields")))
+    judged = typed.withColumn("reasons", _faults(F.col("_tw_count")))
+    feed.load(judged.filter("size(reasons) = 0").select(*LINE_KEY, *FLOWER_SCHEMA.names),
+              judged.filter("size(reasons) > 0").select(*LINE_KEY, "line", "reasons"))
+    return feed
