@@ -16,7 +16,9 @@ and ``lineitem``, ``customer``, ``orders``, ``documents``.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,7 @@ from tablewright.operators.classifier import train_and_predict
 from tablewright.operators.relational import join_null_safe
 from tablewright.operators.similarity import one_edit_clusters
 from tablewright.plans import flowers as flower_plans
+from tablewright.plans import survey_analysis
 from tablewright.plans import survey as survey_plans
 from tablewright.plans.stages import Stage, run_chain
 from tablewright.sources.commits import VersionedTable
@@ -255,6 +258,13 @@ def species_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("file_name", "line_no", "species", "held_out", "predicted")
 
 
+def flower_feed_load(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Delivered flower lines loaded into a table that keeps its declared
+    schema; lines that break it go to a quarantine table with their reasons."""
+    lines = read_table(spark, tables_dir, FLOWER_LINES)
+    return flower_plans.load_feed(lines, _out(spark, table_dir, "flower-feed")).loaded()
+
+
 # --------------------------------------------------------------------------
 # Survey jobs.
 # --------------------------------------------------------------------------
@@ -487,6 +497,40 @@ def salary_by_title_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_null_safe(counts, F.broadcast(medians.drop("n")), groups, "left")
 
 
+def employer_moves(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many people moved from one employer to another, read from their work
+    histories; pieces that cannot be read are kept in a table of their own."""
+    folder = _out(spark, out_dir, "employer-moves")
+    return survey_analysis.employer_moves(_survey(spark, tables_dir), f"{folder.rstrip('/')}/unreadable_pieces")
+
+
+def survey_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses and median pay per location as the survey stood at each month's end."""
+    return survey_analysis.monthly_trend(_survey(spark, tables_dir))
+
+
+def _labelled_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = read_table(spark, tables_dir, "label_rules")
+    return survey_analysis.labelled_responses(_survey(spark, tables_dir), rules_from_table(table, "title_family"),
+                                              rules_from_table(table, "seniority"))
+
+
+def pay_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median pay of each ethnicity label beside that of everyone in the same
+    job family and location."""
+    return survey_analysis.pay_gaps(_labelled_responses(spark, tables_dir))
+
+
+def survey_public_release(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The checked survey's pay data without ids, for publication: only label
+    combinations that at least five people share. Nothing is written when a
+    declared check of the survey fails."""
+    quality_gate(spark, tables_dir)
+    labels = ["location", "title_family", "seniority", "ethnicity"]
+    released = survey_analysis.releasable(_labelled_responses(spark, tables_dir), labels)
+    return survey_plans.write_output(released, _out(spark, out_dir, "survey-release"))
+
+
 def sample_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A seeded 1% sample of responses in every location stratum."""
     latest = _latest(spark, tables_dir, "salary", "location")
@@ -645,6 +689,12 @@ def snapshot_check(spark: SparkSession, tables_dir: str, location: str | None =
     return diff.snapshot_check(view, location or table_path(tables_dir, SNAPSHOT), ["response_id"])
 
 
+def snapshot_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stored row is current, outdated, altered, untraced or
+    withdrawn, by the delivered revision it came from."""
+    return survey_analysis.trace_snapshot(_snapshot(spark, tables_dir), _survey(spark, tables_dir))
+
+
 def schema_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column names and types of the raw survey against the stored snapshot."""
     return diff.schema_compare(_survey(spark, tables_dir), _snapshot(spark, tables_dir))
@@ -698,10 +748,15 @@ def _check_target(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = quality.checks_from_table(read_table(spark, tables_dir, "quality_checks"))
-    reports = []
-    for name in sorted({c.target_table for c in checks}):
+    names = sorted({c.target_table for c in checks})
+
+    def report(name: str) -> DataFrame:
         mine = [c for c in checks if c.target_table == name]
-        reports.append(quality.evaluate_checks(_check_target(spark, tables_dir, name), mine, name))
+        return quality.evaluate_checks(_check_target(spark, tables_dir, name), mine, name)
+
+    # Each table is one pass of its own; the passes run side by side.
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        reports = [f.result() for f in [pool.submit(inheritable_thread_target(spark)(report), name) for name in names]]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -714,18 +769,26 @@ def checks_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("check_id", "target_table", "considered", "passing", "ratio", "status")
 
 
-def check_results_history(spark: SparkSession, tables_dir: str, run_at: str = "2026-05-01 00:00:00") -> DataFrame:
-    """The stored check runs with a new run of the declared checks, each result
-    beside the check's ratio before, and whether it dropped. A run stored again
-    replaces itself."""
+def check_results_history(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                          run_at: str = "2026-05-01 00:00:00") -> DataFrame:
+    """Add a run of the declared checks to the stored runs and return them all,
+    each result beside the check's ratio before, and whether it dropped.
+
+    The runs are kept as a versioned table in ``table_dir``, which begins with
+    the rows of ``check_runs``. A run stored again replaces itself.
+    """
+    table = VersionedTable(spark, _out(spark, table_dir, "check-runs"))
+    stored = table.read()
+    if stored is None:
+        stored = table.adopt(table_path(tables_dir, "check_runs"), step="initial")
     columns = ["check_id", "run_at", "target_table", "considered", "passing", "status"]
     new = checks_table_report(spark, tables_dir).withColumn("run_at", F.lit(run_at).cast("timestamp_ntz")).select(*columns)
-    kept = read_table(spark, tables_dir, "check_runs").select(*columns).join(new, ["check_id", "run_at"], "left_anti")
+    kept = stored.select(*columns).join(new, ["check_id", "run_at"], "left_anti")
+    runs = table.commit(kept.unionByName(new), step=f"run {run_at}")
     ratio = F.try_divide(F.col("passing").cast("double"), F.col("considered").cast("double"))
     # A check has one row per run, so its history is short however large the tables are.
     before = Window.partitionBy("check_id").orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
-    history = kept.unionByName(new).withColumn("ratio", ratio).withColumn(
-        "previous_ratio", F.last("ratio", ignorenulls=True).over(before))
+    history = runs.withColumn("ratio", ratio).withColumn("previous_ratio", F.last("ratio", ignorenulls=True).over(before))
     return history.withColumn("dropped", F.coalesce(F.col("ratio") < F.col("previous_ratio"), F.lit(False)))
 
 
@@ -735,6 +798,13 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("check_id", "level", "ratio", "min_ratio", "description", "message")
 
 
+def failed_check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey rows that break each enabled check, with the value at fault
+    and how often the row was delivered."""
+    checks = quality.checks_from_table(read_table(spark, tables_dir, "quality_checks"), target_table=SURVEY)
+    return quality.failing_rows(_survey(spark, tables_dir), checks, ["response_id", "revision"])
+
+
 def quality_gate(spark: SparkSession, tables_dir: str, allow_warnings: bool = False) -> DataFrame:
     """The raw survey, unchanged, when its declared checks pass; else an error."""
     checks = quality.checks_from_table(read_table(spark, tables_dir, "quality_checks"), target_table=SURVEY)

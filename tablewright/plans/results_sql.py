@@ -402,7 +402,7 @@ SURVEY_TABLE_SQL = "SELECT * FROM survey_responses"
 
 # CSV cannot tell an empty quoted field from a missing one, so an empty answer
 # comes back as null.
-SURVEY_ANSWERS_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in SURVEY_ANSWERS) + " FROM survey_responses"
+SURVEY_ANSWERS_SQL = f"SELECT {', '.join(SURVEY_ANSWERS)} FROM survey_responses"
 
 # Flower lines parsed as headerless CSV: fields split at commas outside double
 # quotes, a wholly quoted field loses its quotes, a number only when the whole
@@ -547,3 +547,83 @@ SELECT title_family, seniority, CAST(count(*) AS BIGINT) AS responses, CAST(coun
        avg(salary) AS mean_salary, quantile_cont(salary, 0.5) AS median_salary
 FROM f JOIN s ON f.response_id = s.response_id GROUP BY ALL
 """
+
+FLOWER_FEED_SQL = f"""
+WITH l AS (SELECT file_name, line_no, {_CSV_FIELDS_SQL} AS f FROM flower_lines WHERE line <> ''),
+p AS (SELECT file_name, line_no, len(f) AS fields, {_flower_field_sql(1, True)} AS petal_length,
+             {_flower_field_sql(2, True)} AS petal_width, {_flower_field_sql(3, True)} AS sepal_length,
+             {_flower_field_sql(4, True)} AS sepal_width, {_flower_field_sql(5, False)} AS species FROM l)
+SELECT * EXCLUDE (fields) FROM p
+WHERE fields = 5 AND petal_length + petal_width + sepal_length + sepal_width IS NOT NULL
+  AND species IN ('Iris-setosa', 'Iris-versicolor', 'Iris-virginica')
+"""
+
+
+def _canonical_company_sql(column: str) -> str:
+    return (rf"nullif(regexp_replace(regexp_replace(regexp_replace(lower({column}), '^[\s\x0B]+|[\s\x0B]+$', '', 'g'), "
+            r"'[\s\x0B]+', ' ', 'g'), '^the ', ''), '')")
+
+
+_ROLE_SQL = r"'^(.*) at (.*) \(([0-9]{4})-([0-9]{4})\)$'"
+
+EMPLOYER_MOVES_SQL = rf"""
+WITH latest AS ({LATEST_REVISION_SQL}),
+pieces AS (SELECT response_id, unnest(range(len(string_split(work_history, ';')))) AS place,
+                  regexp_replace(unnest(string_split(work_history, ';')), '^[\s\x0B]+|[\s\x0B]+$', '', 'g') AS piece FROM latest),
+jobs AS (SELECT response_id, regexp_extract(piece, {_ROLE_SQL}, 3) AS y1, regexp_extract(piece, {_ROLE_SQL}, 4) AS y2, place,
+                {_canonical_company_sql(f'regexp_extract(piece, {_ROLE_SQL}, 2)')} AS employer
+         FROM pieces WHERE regexp_matches(piece, {_ROLE_SQL})
+         UNION ALL SELECT response_id, 'present', '', 0, {_canonical_company_sql('company')} FROM latest),
+steps AS (SELECT response_id, employer AS to_employer,
+                 lag(employer) OVER (PARTITION BY response_id ORDER BY y1, y2, place) AS from_employer
+          FROM jobs WHERE employer IS NOT NULL)
+SELECT from_employer, to_employer, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT response_id) AS BIGINT) AS people
+FROM steps WHERE from_employer <> to_employer GROUP BY ALL
+"""
+
+MONTHLY_TREND_SQL = f"""
+WITH months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(submitted_at)), date_trunc('month', max(submitted_at)),
+                                                   INTERVAL 1 MONTH)) AS DATE) AS month FROM survey_responses),
+standing AS (SELECT month, response_id, {_LOCATION_LABEL_SQL} AS location, {_SALARY_SQL} AS salary
+             FROM months JOIN survey_responses ON submitted_at < month + INTERVAL 1 MONTH
+             QUALIFY row_number() OVER (PARTITION BY month, response_id ORDER BY revision DESC) = 1)
+SELECT month, location, CAST(count(*) AS BIGINT) AS responses, CAST(count(salary) AS BIGINT) AS with_salary,
+       median(salary) AS median_salary
+FROM standing GROUP BY ALL
+"""
+
+_LABELLED_RESPONSES_SQL = f"""
+WITH latest AS ({LATEST_REVISION_SQL}), families AS ({TITLE_FAMILY_LABEL_SQL}), labels AS ({_LATEST_LABELS_SQL})
+SELECT {_LOCATION_LABEL_SQL} AS location, f.title_family, f.seniority, b.ethnicity, {_SALARY_SQL} AS salary
+FROM latest l JOIN families f ON l.response_id = f.response_id LEFT JOIN labels b ON l.response_id = b.response_id
+"""
+
+PAY_GAP_SQL = f"""
+WITH paid AS (SELECT * FROM ({_LABELLED_RESPONSES_SQL}) WHERE salary IS NOT NULL),
+peers AS (SELECT location, title_family, CAST(count(*) AS BIGINT) AS peers, median(salary) AS peer_median FROM paid GROUP BY ALL),
+own AS (SELECT location, title_family, ethnicity, CAST(count(*) AS BIGINT) AS responses, median(salary) AS median_salary
+        FROM paid GROUP BY ALL)
+SELECT own.*, peers, peer_median, CASE WHEN peer_median <> 0 THEN median_salary / peer_median END AS pay_ratio
+FROM own JOIN peers ON own.location = peers.location AND own.title_family IS NOT DISTINCT FROM peers.title_family
+"""
+
+PUBLIC_RELEASE_SQL = f"""
+SELECT * FROM ({_LABELLED_RESPONSES_SQL})
+QUALIFY count(*) OVER (PARTITION BY location, title_family, seniority, ethnicity) >= 5
+"""
+
+_TRACED = ("submitted_at", "title", "company", "salary", "gender_ethnicity", "experience_years", "location")
+
+SNAPSHOT_TRACE_SQL = f"""
+WITH newest AS (SELECT response_id, max(revision) AS newest FROM survey_responses GROUP BY 1),
+sources AS (SELECT DISTINCT response_id, revision, {', '.join(_TRACED)} FROM survey_responses),
+t AS (SELECT s.response_id, s.revision, n.newest, q.revision AS source,
+             list_filter([{', '.join(f"CASE WHEN s.{c} IS DISTINCT FROM q.{c} THEN '{c}' END" for c in _TRACED)}],
+                         lambda x: x IS NOT NULL) AS altered
+      FROM responses_snapshot s LEFT JOIN newest n ON s.response_id = n.response_id
+           LEFT JOIN sources q ON s.response_id = q.response_id AND s.revision = q.revision)
+SELECT response_id, CASE WHEN newest IS NULL THEN 'withdrawn' WHEN source IS NULL THEN 'untraced' WHEN len(altered) > 0 THEN 'altered'
+                         WHEN newest > revision THEN 'outdated' ELSE 'current' END AS state,
+       CASE WHEN source IS NOT NULL THEN altered END AS altered_columns
+FROM t
+"""

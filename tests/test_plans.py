@@ -8,6 +8,7 @@ import pytest
 
 from tablewright.functions.numbers import salary_number
 from tablewright.operators import relational
+from tablewright.operators.quality import Check, evaluate_checks
 from tablewright.plans import jobs
 from tablewright.plans import survey as survey_plans
 
@@ -50,12 +51,15 @@ def test_newest_revision_combines_before_its_single_shuffle(survey):
     assert "partial_max_by" in plan
 
 
-def test_gate_checks_are_one_aggregate_per_table(spark, data_root):
-    report = jobs.checks_table_report(spark, f"{data_root}/sf0.01")
-    report.collect()
-    final = plan_text(report).split("== Initial Plan ==")[0]
-    # Four target tables, each scanned once by one aggregate.
-    assert final.count("FileScan parquet") == 4
+def test_checks_of_a_table_run_as_one_aggregate(spark, survey, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    runs, agg = [], DataFrame.agg
+    monkeypatch.setattr(DataFrame, "agg", lambda df, *c: runs.append(len(c)) or agg(df, *c))
+    checks = [Check(i, c, "not_null") for i, c in enumerate(["salary", "location", "title"])]
+    assert evaluate_checks(survey, checks).count() == 3
+    # Two counters per check, all in one pass over the table.
+    assert runs[0] == 6 and max(runs[1:], default=0) <= 1
 
 
 def final_plan(df) -> str:

@@ -70,6 +70,12 @@ CASES = [
     (jobs.revision_changes, results_sql.REVISION_CHANGES_SQL),
     (jobs.revision_change_counts, results_sql.REVISION_CHANGE_COUNTS_SQL),
     (jobs.salary_by_title_family, results_sql.SALARY_BY_TITLE_FAMILY_SQL),
+    (jobs.flower_feed_load, results_sql.FLOWER_FEED_SQL),
+    (jobs.employer_moves, results_sql.EMPLOYER_MOVES_SQL),
+    (jobs.survey_monthly_trend, results_sql.MONTHLY_TREND_SQL),
+    (jobs.pay_gap_report, results_sql.PAY_GAP_SQL),
+    (jobs.survey_public_release, results_sql.PUBLIC_RELEASE_SQL),
+    (jobs.snapshot_trace, results_sql.SNAPSHOT_TRACE_SQL),
 ]
 
 
