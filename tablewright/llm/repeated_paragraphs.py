@@ -53,6 +53,7 @@ def _repeats(documents: DataFrame, least_words: int, percent: int) -> DataFrame:
     groups = materialize(groups.filter("group is not null").select("doc_id", "text_sum", "position", "group"), "paragraph-groups")
     place = F.struct("doc_id", "position")
     first = groups.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
+    first = materialize(first, "first-lines")  # stored, so that the join may split a large group
     whole = materialize(groups.join(first.select("group", "first"), "group")
                         .select("doc_id", "text_sum", "position", F.col("first.doc_id").alias("first_doc_id"),
                                 F.col("first.position").alias("first_position"), (place == F.col("first")).alias("kept")), "whole-lines")

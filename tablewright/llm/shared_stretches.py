@@ -27,7 +27,7 @@ from tablewright.llm.word_hashes import sequence_hashes, text_slices, word_place
 from tablewright.sources.scratch import materialize
 
 SEED = 8  # words of the short sequences that windows are filed under
-MOST_RUNS = 1_000  # runs of one file that are compared in one task
+MOST_RUNS = 20_000  # runs of one file that are compared in one task, in about 100 MB
 MOST_FILTER_WORDS = 1 << 20
 
 _PLACE = "doc_id long, text_sum long, at long, n long, position int, last_position int"
@@ -50,9 +50,10 @@ def _window_runs(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     return files[first], owner[first], first, count
 
 
-def _file_filter(files: DataFrame) -> np.ndarray:
-    """Bits set for the given files. Past its largest size it only lets more through."""
-    blocks = min(max(files.count() // 4, 1), MOST_FILTER_WORDS)
+def _file_filter(files: DataFrame, tested: int) -> np.ndarray:
+    """Bits set for the given files, 16 for each of the ``tested`` ones, so that
+    few others pass. Past its largest size it only lets more through."""
+    blocks = min(max(tested // 4, 1), MOST_FILTER_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("file", 24).bitwiseAND(F.lit(63)).cast("int"))
     found = files.groupBy(F.pmod("file", F.lit(blocks)).alias("block")).agg(F.bit_or(bit).alias("word")).toPandas()
     words = np.zeros(blocks, dtype=np.int64)
@@ -84,7 +85,8 @@ def shared_stretches(documents: DataFrame, length: int) -> DataFrame:
 
     used = documents.select("text").mapInArrow(count, "file long, n long").groupBy("file").agg(F.sum("n").alias("n"))
     used = materialize(used.filter("n > 1"), "shared-files")
-    shared, crowded = _file_filter(used), _file_filter(used.filter(F.col("n") > MOST_RUNS))
+    n_used = used.count()
+    shared, crowded = _file_filter(used, n_used), _file_filter(used.filter(F.col("n") > MOST_RUNS), n_used)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,6 +188,7 @@ def _compared_apart(runs: DataFrame, length: int) -> DataFrame:
     place = F.struct("doc_id", "at", "position")
     apart = lambda a, b: ~a["doc_id"].eqNullSafe(b["doc_id"]) | (a["at"] - b["at"] >= length)
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(apart(F.col("last"), F.col("first")))
+    first = materialize(first, "first-windows")  # stored, so that the join may split the rows of a very common window
     return (windows.join(first, "window").filter(apart(place, F.col("first")) | (place == F.col("first")))
             .select(*[c.split()[0] for c in _PLACE.split(", ")], F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.at").alias("first_at"), F.col("first.position").alias("first_position")))
