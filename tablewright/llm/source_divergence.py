@@ -35,7 +35,7 @@ SMOOTHING = 5
 SPLIT = 4
 LEAF = 32  # sources and terms of the smallest squares
 STRIP = LEAF * SPLIT**2  # sources and terms of the largest squares
-HELD_TERMS = 200_000  # counts kept in a task before they are passed on
+HELD_TERMS = 500_000  # counts kept in a task before they are passed on
 BLOCK_COUNTS = 400_000  # counts of a language in one block, about
 
 _TERM_BYTES = bytes(b if chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(0x80)) + bytes(range(0x80, 0x100))
@@ -52,16 +52,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string()),
              pa.array(n, pa.int64()), pa.array(documents, pa.int64())], names=["lang", "source", "term", "n", "documents"])
 
+    held = 0
     for batch in batches:
         for lang, source, text in zip(*[batch.column(c).to_pylist() for c in ("lang", "source", "text")]):
             terms = text.encode("utf-8", "replace").translate(_TERM_BYTES).split()
             total, in_documents = places.setdefault((lang, source), (Counter(), Counter()))
+            held -= len(total)
             # A source without terms must be known too.
             total.update(terms or [b""])
             in_documents.update(set(terms))
-        if sum(len(total) for total, _ in places.values()) > HELD_TERMS:
-            yield counted()
-            places.clear()
+            held += len(total)
+            if held > HELD_TERMS:
+                yield counted()
+                places.clear()
+                held = 0
     yield counted()
 
 

@@ -10,9 +10,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import license_scan, source_divergence, target_resampling
+from tablewright.llm.license_rules import phrase_rules
 from tablewright.llm.license_scan import scan_licenses
 from tablewright.llm.target_resampling import draw_ranks, resampled_documents, weigh_documents
 
@@ -49,9 +51,18 @@ def bucket(feature: str) -> int:
     return zlib.crc32(feature.encode()) % 10_000
 
 
-@pytest.mark.parametrize("piece", [1 << 20, 40])
-def test_resampling_equals_brute_force(spark, rows, documents, monkeypatch, piece):
-    monkeypatch.setattr(target_resampling, "PIECE", piece)  # 40 characters: nearly all texts are cut
+@pytest.mark.parametrize("piece", [1 << 20, 300, 40])  # 40 characters: nearly all texts are cut
+def test_features_of_cut_texts(rows, monkeypatch, piece):
+    monkeypatch.setattr(target_resampling, "PIECE", piece)
+    want = collections.Counter((i, zlib.crc32(f.encode())) for i, r in enumerate(rows) for f in features(r[1]))
+    got, words = collections.Counter(), np.zeros(len(rows), dtype=int)
+    for word_owner, owner, codes in target_resampling.features([r[1] for r in rows]):
+        got.update(zip(owner.tolist(), codes.tolist()))
+        words += np.bincount(word_owner, minlength=len(rows))
+    assert got == want and words.tolist() == [len(re.findall(WORD, lowered(r[1]))) for r in rows]
+
+
+def test_resampling_equals_brute_force(spark, rows, documents):
     goal = ["the cat w1 w2", "w3 w3 été", None]
     s, t = (collections.Counter(bucket(f) for x in texts for f in features(x)) for texts in ([r[1] for r in rows], goal))
     gain = [math.floor(1000 * math.log((t[b] + 1) * (s.total() + 10_000) / ((s[b] + 1) * (t.total() + 10_000)))) for b in range(10_000)]
@@ -74,23 +85,25 @@ def test_resampling_equals_brute_force(spark, rows, documents, monkeypatch, piec
     assert {r["doc_id"] for r in kept.collect()} == {doc_id for _, doc_id in drawn}
 
 
-def test_license_phrases_equal_brute_force(spark, rows, monkeypatch):
+def test_license_phrases_equal_brute_force(spark, rows, documents, monkeypatch):
     phrases = {"w1 w2": "one", "Été": "two", "mit w1 MIT": "three"}
-    table = spark.createDataFrame([(*r, "x", 1, "y") for r in rows], SCHEMA)
-    for piece in (1 << 21, 500):  # the second cuts most texts
-        monkeypatch.setattr(license_scan, "PIECE", piece)
-        got = collections.Counter((r["doc_id"], r["n_words"], tuple((d["label"], d["first_word"]) for d in r["detections"]))
-                                  for r in scan_licenses(table, phrases).collect())
-        want = []
-        for doc_id, text, *_ in rows:
-            words = re.findall(WORD, lowered(text))
-            places = []
-            for phrase, label in phrases.items():
-                parts = lowered(phrase).split()
-                # An upper-case É is no A-Z, so this phrase never matches the lower-case word.
-                places += [(i, -len(parts), label) for i in range(len(words)) if words[i : i + len(parts)] == parts]
-            want.append((doc_id, len(words), tuple((label, i) for i, _, label in sorted(places))))
-        assert got == collections.Counter(want)
+    want = []
+    for doc_id, text, *_ in rows:
+        words = re.findall(WORD, lowered(text))
+        places = []
+        for phrase, label in phrases.items():
+            parts = lowered(phrase).split()
+            # An upper-case É is no A-Z, so this phrase never matches the lower-case word.
+            places += [(i, -len(parts), label) for i in range(len(words)) if words[i : i + len(parts)] == parts]
+        want.append((doc_id, len(words), tuple((label, i) for i, _, label in sorted(places))))
+    got = [(r["doc_id"], r["n_words"], tuple((d["label"], d["first_word"]) for d in r["detections"]))
+           for r in scan_licenses(documents, phrases).collect()]
+    assert collections.Counter(got) == collections.Counter(want)
+    monkeypatch.setattr(license_scan, "PIECE", 500)  # cuts the long texts
+    rules = phrase_rules(phrases)
+    for (_, text, *_), (_, n_words, places) in zip(rows, want):
+        found = license_scan.find_statements(text, rules, frozenset().union(*[r.keywords for r in rules]))
+        assert found[0] == n_words and tuple((rules[r].label, first) for first, _, r, _ in found[1]) == places
 
 
 def test_overlapping_license_rules(spark):
@@ -134,6 +147,16 @@ def test_divergence_equals_brute_force(rows, documents, monkeypatch, least, bloc
     assert set(map(tuple, got)) == want and len(got) == len(want)
 
 
+def test_terms_are_passed_on_before_a_task_holds_many(rows, monkeypatch):
+    table = pa.table({c: [r[i] or "" for r in rows] for i, c in ((1, "text"), (2, "lang"), (3, "source"))})
+    once = pa.Table.from_batches(source_divergence._count_terms(iter(table.to_batches())))
+    monkeypatch.setattr(source_divergence, "HELD_TERMS", 100)
+    often = pa.Table.from_batches(source_divergence._count_terms(iter(table.to_batches())))
+    sums = often.group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("documents", "sum")])
+    assert often.num_rows > once.num_rows
+    assert sorted(map(tuple, map(dict.values, sums.to_pylist()))) == sorted(map(tuple, map(dict.values, once.to_pylist())))
+
+
 def test_pair_sums_over_large_sparse_matrices():
     r = np.random.default_rng(4)
     counted = r.random((70, 900)) < np.repeat([0.0, 0.3, 0.001], 300)
