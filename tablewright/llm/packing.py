@@ -44,15 +44,16 @@ class WordEncoder:
     such a file a text is encoded word by word, each with the blank before it;
     words met before are looked up and new ones merged by ``tiktoken`` with the
     file's vocabulary, which gives the same ids faster. Texts with runs of white
-    space whose split depends on what comes next are encoded whole, and so is
-    every text with any other kind of tokenizer.
+    space whose split depends on what comes next are encoded whole, and so are
+    texts that hold a special token's name (it gets that token's id) and every
+    text with any other kind of tokenizer.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self._merger()
         self.known: dict[str, bytes] = {}
 
@@ -85,7 +86,7 @@ class WordEncoder:
     def __call__(self, text: str) -> bytes:
         if self.merge is None:
             return self._encode(text)
-        if _OPEN_SPACE.search(text):
+        if _OPEN_SPACE.search(text) or any(token in text for token in self.added):
             # A very long text goes in parts, cut only before a single blank between words.
             parts = re.findall(r"(?s).{1,20000}(?:(?<=\S)(?= \S)|$)|.+?(?:(?<=\S)(?= \S)|$)", text)
             return b"".join(map(self._encode, parts))
