@@ -7,7 +7,8 @@ it moves them along directions that change neither the expected tokens nor the
 expected number of documents of their source, until one of the documents in
 hand is surely in or out, and goes on with the next. Only two or three
 documents of a block stay open; the open ones of many blocks form new blocks,
-and the few that are left at the end land on the choice nearest to the totals.
+and the few that are left at the end land, with some short ones, on the choice
+whose words come nearest to the target.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from tablewright.sources.scratch import materialize
 
 BLOCK = 4_000  # documents balanced together
 MOST_TIMES = 3  # no source is repeated more often
+LANDING = 64  # documents that may be settled anew at the end
+CLOSE = 0.002  # distance from a total that is near enough
+REACH = 1 << 20
 _NEAR = 1e-9
 
 
@@ -63,14 +67,58 @@ def flight(chance: np.ndarray, balance: np.ndarray, seed: int = 0) -> np.ndarray
     return chance
 
 
-def landing(chance: np.ndarray, balance: np.ndarray) -> np.ndarray:
-    """Settle the few open documents on the choice whose totals are nearest."""
-    chance = chance.copy()
+def _nearest(sizes: np.ndarray, least: np.ndarray, most: np.ndarray, goal: float) -> np.ndarray:
+    """How often to take each document, between ``least`` and ``most`` times, so
+    that the words come nearest to ``goal``.
+
+    The totals within reach are the bits of one long number. Where that would
+    have millions of bits, words are counted in larger units.
+    """
+    want = goal - float(sizes @ least)
+    if want <= 0:
+        return least.copy()
+    unit = max(1.0, want / REACH)
+    steps, copies, want = np.rint(sizes / unit).astype(int).tolist(), (most - least).tolist(), int(round(want / unit))
+    bits = (1 << (2 * want + 2)) - 1
+    reach = [1]
+    for step, n in zip(steps, copies):
+        totals = reach[-1]
+        for _ in range(n if step <= 2 * want + 1 else 0):
+            totals |= totals << step & bits
+        reach.append(totals)
+    below = (reach[-1] & (1 << want + 1) - 1).bit_length() - 1
+    above = reach[-1] >> want + 1
+    above = want + (above & -above).bit_length() if above else 2 * want + 2
+    total, times = below if want - below <= above - want else above, least.copy()
+    for i in reversed(range(len(steps))):
+        extra = next(t for t in range(copies[i] + 1) if t * steps[i] <= total and reach[i] >> total - t * steps[i] & 1)
+        times[i] += extra
+        total -= extra * steps[i]
+    return times
+
+
+def landing(chance: np.ndarray, sizes: np.ndarray, goal: float, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Settle the few open documents so that the words taken come near ``goal``.
+
+    Where the open ones alone cannot, the shortest others (the last rows) are
+    settled anew with them, first in or out, then from ``least`` to ``most``
+    times. The choice nearest to the goal wins; of equal ones the first.
+    """
     open_ = np.flatnonzero((chance > 0) & (chance < 1))
-    choices = (np.arange(1 << len(open_))[:, None] >> np.arange(len(open_)) & 1).astype(float)
-    off = (choices - chance[open_]) @ (balance[open_] / np.maximum(np.abs(balance[open_]).max(axis=0), 1))
-    chance[open_] = choices[np.abs(off).sum(axis=1).argmin()]
-    return chance
+    order = np.concatenate((open_, np.setdiff1d(np.arange(len(chance)), open_)[::-1]))
+    start = np.rint(chance).astype(int)
+    best, off = start, np.inf
+    for n, repeat in ((len(open_), False), (LANDING // 4, False), (LANDING, False), (LANDING, True)):
+        hand, times = order[:n], start.copy()
+        times[hand] = 0
+        low, high = (least[hand], most[hand]) if repeat else (np.zeros(len(hand), int), np.ones(len(hand), int))
+        times[hand] = _nearest(sizes[hand], low, high, goal - float(sizes @ times))
+        now = abs(float(sizes @ times) - goal)
+        if now < off:
+            best, off = times, now
+        if off <= CLOSE * goal:
+            break
+    return best
 
 
 def source_targets(sizes: DataFrame, weights: list[int], most_times: int = MOST_TIMES) -> DataFrame:
@@ -120,7 +168,10 @@ def mix_sources(documents: DataFrame, weights: list[int], most_times: int = MOST
         "doc_id", "source", "size", "rows", "documents", "source_size", "target",
         F.floor(wanted).alias("sure"), (wanted - F.floor(wanted)).alias("chance"))
     placed = materialize(placed, "mix-chances")
-    settled = _settle(placed.select("doc_id", "source", "size", "chance"))
+    # A unit is taken ``sure`` times plus what is settled, which may go below 0.
+    room = [(-F.least("sure", F.lit(most_times))).cast("long").alias("least"),
+            F.least(F.lit(most_times), F.lit(most_times) * F.col("rows") - F.col("sure")).cast("long").alias("most")]
+    settled = _settle(placed.select("doc_id", "source", "size", "chance", *room))
     taken = placed.join(
         settled.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "taken"),
         F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left")
@@ -157,14 +208,18 @@ def _balancer(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
         block = block.sort_values(["size", "mark", "doc_id"], ascending=[False, True, True], kind="stable", ignore_index=True)
         totals = np.column_stack((block["size"].to_numpy(float), np.ones(len(block))))
         chance = flight(block["chance"].to_numpy(), totals, int(block["mark"][0]) % 2**32)
-        block["chance"] = landing(chance, totals) if last else chance
-        return block[["doc_id", "source", "size", "chance"]]
+        if last:
+            sizes = block["size"].to_numpy()
+            chance = landing(chance, sizes, float(sizes @ block["chance"].to_numpy()), block["least"].to_numpy(), block["most"].to_numpy())
+        block["chance"] = chance.astype(float)
+        return block[["doc_id", "source", "size", "chance", "least", "most"]]
 
     return balance
 
 
 def _settle(chances: DataFrame) -> DataFrame:
-    """``taken`` (0 or 1) of each unit with a chance strictly between 0 and 1."""
+    """``taken`` of each unit with a chance strictly between 0 and 1: 0 or 1,
+    at the landing also another number from ``least`` to ``most``."""
     keys = ["doc_id", "source", "size"]
     left, done, level = chances.filter("chance > 0 and chance < 1"), [], 0
     while True:
@@ -173,10 +228,10 @@ def _settle(chances: DataFrame) -> DataFrame:
 
         blocks = left.join(groups.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         mark = F.xxhash64("doc_id", "size", F.lit(level))
-        blocks = blocks.select(*keys, "chance", mark.alias("mark"), F.pmod(mark, F.ceil(F.col("n") / F.lit(BLOCK))).alias("block"))
+        blocks = blocks.select(*keys, "chance", "least", "most", mark.alias("mark"), F.pmod(mark, F.ceil(F.col("n") / F.lit(BLOCK))).alias("block"))
         out = materialize(blocks.groupBy("source", "block").applyInPandas(
-            _balancer(last), "doc_id long, source string, size long, chance double"), "mix-flight")
-        done.append(out.filter("chance = 0 or chance = 1").select(*keys, F.col("chance").cast("long").alias("taken")))
+            _balancer(last), "doc_id long, source string, size long, chance double, least long, most long"), "mix-flight")
+        done.append(out.filter(F.lit(last) | (F.col("chance") == 0) | (F.col("chance") == 1)).select(*keys, F.col("chance").cast("long").alias("taken")))
         if last:
             break
         left, level = out.filter("chance > 0 and chance < 1"), level + 1

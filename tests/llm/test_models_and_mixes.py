@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.llm import jobs
 from tablewright.llm.graph_search import nearest_neighbours
 from tablewright.llm.language_profiles import identify_languages, learn_languages
-from tablewright.llm.mixing import flight, mix_sources, mixed_documents
+from tablewright.llm.mixing import _nearest, flight, mix_sources, mixed_documents
 from tablewright.llm.packing import WordEncoder, pack_documents, pack_pieces
 from tablewright.llm.quality_model import fit_quality, score_quality
 from tablewright.llm.url_rules import judge_urls
@@ -77,6 +78,28 @@ def test_mix_meets_its_targets(spark, odd_documents):
     assert mix_sources(odd_documents.limit(0), [1, 2]).isEmpty()
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_small_sources_come_near_their_targets(spark, data_root, scale):
+    got = jobs.source_mix(spark, f"{data_root}/{scale}").collect()
+    taken, target = {}, {}
+    for r in got:
+        assert 0 <= r["taken"] <= 3 * r["size"]
+        taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
+        target[r["source"]] = r["target"]
+    assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] for s in target)
+
+
+def test_landing_takes_the_nearest_total():
+    r = np.random.RandomState(3)
+    for _ in range(200):
+        n = r.randint(1, 5)
+        sizes, least, goal = r.randint(0, 30, n), -r.randint(0, 2, n), r.randint(0, 90)
+        most = least + r.randint(1, 4, n)
+        found = _nearest(sizes, least, most, float(goal))
+        every = [sizes @ np.array(t) for t in itertools.product(*[range(a, b + 1) for a, b in zip(least, most)])]
+        assert ((least <= found) & (found <= most)).all() and abs(sizes @ found - goal) == min(abs(t - goal) for t in every)
+
+
 def test_packing_is_an_exact_round_trip(spark, odd_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encode = WordEncoder(path)
@@ -102,7 +125,6 @@ def test_encoder_equals_the_tokenizer():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encode, plain, r = WordEncoder(path), Tokenizer.from_file(path), random.Random(5)
-    plain.encode_special_tokens = True
     bits = ["a", "B", "é", "1", "'s", "  ", " ", "\n", "\t", "\u00a0", "\x1c", "!", "<|endoftext|>", "漢", " x", "don't"]
     for _ in range(3000):
         text = "".join(r.choice(bits) for _ in range(r.randint(0, 12)))
