@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _RECORD_SCHEMA = T.StructType(
@@ -34,17 +35,27 @@ class CommitLog:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def records(self) -> list[dict]:
-        """All committed records, oldest version first. The log holds one small
-        record per committed step, so it is read to the driver."""
+    def _stored(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.schema(_RECORD_SCHEMA).json(self.folder).collect()
+            return self.spark.read.schema(_RECORD_SCHEMA).json(self.folder)
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
-                return []
+                return None
             raise
+
+    def records(self, since: int = 0) -> list[dict]:
+        """Committed records from version ``since`` on, oldest first: one small
+        record per committed step."""
+        stored = self._stored()
+        rows = [] if stored is None else stored.filter(F.col("version") >= since).collect()
         return sorted((r.asDict() for r in rows), key=lambda r: (r["version"], r["step"]))
 
+    def newest(self, step: str) -> dict | None:
+        """The newest record of one step."""
+        stored = self._stored()
+        found = None if stored is None else stored.filter(F.col("step") == step).orderBy(F.col("version").desc()).first()
+        return None if found is None else found.asDict()
+
     def append(self, step: str, version: int, path: str, rows: int, info: dict | None = None) -> None:
         record = (step, int(version), path, int(rows), json.dumps(info or {}, sort_keys=True))
         (

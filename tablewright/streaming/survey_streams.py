@@ -8,8 +8,8 @@ file count exactly once.
 - ``clean_stream``: stateless cleaning appended to a Parquet sink; the sink's
   own commit log makes the output exactly-once.
 - ``upsert_stream``: each micro-batch is reduced to the newest revision per
-  response and merged into a versioned table; a replayed batch is recognised
-  by its batch id and skipped.
+  response and stored beside the table's other rows, which readers merge; a
+  replayed batch is recognised by its batch id and skipped.
 - ``daily_quality_stream`` and ``revisions_per_day_stream``: streaming
   aggregates in update mode; each batch's updated groups replace their rows
   in a versioned result table.
@@ -32,9 +32,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.numbers import decimal_number, salary_number
 from tablewright.functions.rules import location_label
-from tablewright.operators.relational import latest_per_key
-from tablewright.plans.survey import clean_survey, merge_latest
+from tablewright.plans.survey import clean_survey
 from tablewright.sources.commits import VersionedTable
+from tablewright.sources.merged import MergedTable
 from tablewright.sources.tables import SURVEY_EXPORT_SCHEMA
 
 
@@ -90,18 +90,12 @@ def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str,
     """Keep a table of the newest revision per key current as rows stream in.
 
     A row replaces the stored one only when its ``order`` value is higher, so
-    late older revisions and re-delivered copies change nothing.
+    late older revisions and re-delivered copies change nothing. Each batch
+    writes only its own rows; they are merged with the stored ones on read.
     """
-    table = VersionedTable(stream.sparkSession, table_root)
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        newest = latest_per_key(batch, key, order)
-        if current is None:
-            return newest
-        # On a tie the stored row stays: equal revisions are identical copies.
-        return merge_latest(newest, current, key, order)
-
-    run_until_caught_up(stream.writeStream.foreachBatch(_versioned_sink(table, merge)), checkpoint)
+    table = MergedTable(stream.sparkSession, table_root, key, order)
+    sink = lambda batch, batch_id: table.merge(batch, f"batch-{batch_id:012d}")
+    run_until_caught_up(stream.writeStream.foreachBatch(sink), checkpoint)
     out = table.read()
     return out if out is not None else stream.sparkSession.createDataFrame([], stream.schema)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.relational import latest_per_key
 from tablewright.plans import survey as survey_plans
 from tablewright.sources.commits import CommitLog
+from tablewright.sources.merged import MergedTable
 from tablewright.streaming import (
     clean_stream,
     daily_quality_stream,
@@ -77,6 +78,23 @@ def test_upsert_stream_keeps_newest_revision_when_older_arrive_late(spark, surve
     assert_same(spark_rows(out), spark_rows(latest_per_key(survey, "response_id", "revision")))
 
 
+def test_merges_write_their_own_rows_and_repeats_change_nothing(spark, workdir):
+    table = MergedTable(spark, f"{workdir}/table", "k", "r")
+    rows = lambda *r: spark.createDataFrame(list(r), "k long, r int, v string")
+    assert table.read() is None
+    newest = {}
+    steps = [[(i, 1, "a") for i in range(50)], [(3, 2, "b"), (4, 0, "old")], [(3, 2, "b"), (60, 1, "new")], [(i, 3, "c") for i in range(70)], [(5, 9, "d")]]
+    for n, step in enumerate(steps):
+        for _ in range(2):
+            table.merge(rows(*step), f"step-{n}")
+        for k, r, v in step:
+            newest[k] = max(newest.get(k, (-1, "")), (r, v))
+        assert {r["k"]: (r["r"], r["v"]) for r in table.read().collect()} == newest
+    # Rows written: each step's own, and one new base once the changes outgrew what was there.
+    assert [(r["step"], r["rows"]) for r in table.log.records()] == [
+        ("step-0", 50), ("step-1", 2), ("base", 50), ("step-2", 2), ("step-3", 70), ("base", 70), ("step-4", 1)]
+
+
 def test_daily_quality_stream_updates_days_across_restarts(spark, survey, workdir):
     early = F.col("received_at") < F.lit("2025-01-01").cast("timestamp_ntz")
     out = run_twice(spark, survey, early, workdir,
