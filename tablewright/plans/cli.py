@@ -34,8 +34,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # What streams remember is kept on the executors' disks, not in their memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+
 def _runnable_jobs() -> dict:
     """Every public job of ``tablewright.plans.jobs``: the functions whose
     first two parameters are ``spark`` and ``tables_dir``."""
