@@ -8,6 +8,9 @@ rotations supply more bits. Vectors that share a chunk are compared by their
 original values. A pair counts in the first table that both share, so nothing
 is counted twice, and only counts and the links that hold a group together
 leave a task.
+
+Equal vectors are compared once, as one vector with a number of copies: the
+copies of a common vector never meet each other.
 """
 
 from __future__ import annotations
@@ -99,32 +102,40 @@ def vector_components(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     Vectors that are null, zero or hold null or non-finite components link with
     nothing. Vectors of different length never link. Repeated rows are vectors
-    of their own. An empty table gives an empty table.
+    of their own. A null vec_id never names a component that holds another id,
+    and is not kept there. An empty table gives an empty table.
     """
-    rows = materialize(embeddings.select(
-        F.monotonically_increasing_id().alias("row"), "vec_id",
-        F.when(usable_vector("embedding"), packed_vector("embedding")).alias("vector")), "vectors")
-    usable = rows.filter("vector is not null")
-    links, pairs = None, None
-    for size, count in usable.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect():
-        found = _compared(usable.filter(F.size("vector") == size), count, cosine)
+    vector = F.when(usable_vector("embedding"), packed_vector("embedding"))
+    rows = materialize(embeddings.select(F.monotonically_increasing_id().alias("row"), "vec_id", vector.alias("vector"))
+                       .withColumns({"sum1": F.xxhash64("vector"), "sum2": F.xxhash64(F.lit(1), "vector")}), "vectors")
+    # Two checksums, 128 bits together, stand for a vector wherever its copies are counted or found again.
+    sums = ["sum1", "sum2"]
+    distinct = materialize(rows.filter("vector is not null").groupBy(*sums).agg(
+        F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least_id"), F.first("vector").alias("vector")), "distinct-vectors")
+    none = F.lit(0).cast("long")
+    alone = rows.filter("vector is null").select("vec_id", none.alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    links = None
+    for size, count in distinct.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect():
+        found = _compared(distinct.filter(F.size("vector") == size), count, cosine)
         links = found if links is None else links.unionByName(found)
     if links is None:
-        alone = F.lit(0).cast("long")
-        return rows.select("vec_id", alone.alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    counts = links.groupBy("row").agg(F.sum("n").alias("n_links"))
-    pairs = links.filter("root is not null and root != row").select(F.col("row").alias("src"), F.col("root").alias("dst"))
+        return alone
+    counts = links.groupBy("row").agg(F.sum("n").alias("n"))
+    pairs = links.filter("root != row").select(F.col("row").alias("src"), F.col("root").alias("dst"))
     groups = connected_components(pairs).withColumnRenamed("node", "row")
-    placed = materialize(rows.select("row", "vec_id").join(counts, "row", "left").join(groups, "row", "left"), "vector-groups")
-    first = placed.filter("component is not null").groupBy("component").agg(F.min("vec_id").alias("first"))
-    component = F.coalesce("first", "vec_id")
-    return placed.join(first, "component", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
+    placed = materialize(
+        distinct.drop("vector").join(counts, "row", "left").join(groups, "row", "left")
+        .select(*sums, "least_id", F.coalesce("component", "row").alias("component"),
+                (F.col("copies") - 1 + F.coalesce("n", none)).alias("n_links")), "vector-groups")
+    first = materialize(placed.groupBy("component").agg(F.min("least_id").alias("component_id")), "vector-groups")
+    placed = materialize(placed.join(first, "component").select(*sums, "n_links", "component_id"), "vector-groups")
+    own = F.coalesce(F.col("vec_id") == F.col("component_id"), F.col("component_id").isNull())
+    return (rows.filter("vector is not null").select("vec_id", *sums).join(placed, sums)
+            .select("vec_id", "n_links", "component_id", own.alias("kept")).unionByName(alone))
 
 
 def _compared(vectors: DataFrame, count: int, cosine: float) -> DataFrame:
-    """``row``, ``n`` (links counted in one place) and ``root`` (a linked vector of its group there)."""
+    """``row``, ``n`` (copies of other vectors linked in one place) and ``root`` (a linked vector of its group there)."""
     sample = vectors.orderBy(F.xxhash64("row")).limit(SAMPLE).select("vector").toPandas()["vector"]
     sample = np.stack(sample.to_list())
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
@@ -141,17 +152,17 @@ def _compared(vectors: DataFrame, count: int, cosine: float) -> DataFrame:
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             bits = ((unit - centre) @ matrix >= 0).reshape(len(unit), tables, chunk)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array([u.tobytes() for u in unit], pa.binary()), pa.array(list((bits @ weights).astype(np.int32)), pa.list_(pa.int32()))],
-                names=["row", "unit", "keys"])
+                [batch.column("row"), batch.column("copies"), pa.array([u.tobytes() for u in unit], pa.binary()), pa.array(list((bits @ weights).astype(np.int32)), pa.list_(pa.int32()))],
+                names=["row", "copies", "unit", "keys"])
 
-    coded = materialize(vectors.select("row", "vector").mapInArrow(encode, "row long, unit binary, keys array<int>"), "vector-codes")
+    coded = materialize(vectors.select("row", "copies", "vector").mapInArrow(encode, "row long, copies long, unit binary, keys array<int>"), "vector-codes")
     placed = coded.select("row", F.posexplode("keys").alias("table", "key"))
     buckets = placed.groupBy("table", "key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     # Each block of a bucket meets each other one, and itself, in a group of its own.
     mine = F.pmod(F.xxhash64("row"), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    dealt = (coded.select("row", "unit", "keys", F.posexplode("keys").alias("table", "key")).join(buckets, ["table", "key"])
-             .select("row", "unit", "keys", "table", "key", mine.alias("mine"), other)
+    dealt = (coded.select("row", "copies", "unit", "keys", F.posexplode("keys").alias("table", "key")).join(buckets, ["table", "key"])
+             .select("row", "copies", "unit", "keys", "table", "key", mine.alias("mine"), other)
              .withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -170,7 +181,7 @@ def _compared(vectors: DataFrame, count: int, cosine: float) -> DataFrame:
         keys = np.stack(group["keys"].to_list())
         for earlier in range(int(group["table"].iloc[0])):  # counted there already
             linked &= keys[:, earlier][:, None] != keys[:, earlier][None, :]
-        out = pd.DataFrame({"row": row, "n": linked.sum(axis=1), "root": root})
+        out = pd.DataFrame({"row": row, "n": (linked.astype(float) @ group["copies"].to_numpy(float)).astype(np.int64), "root": root})
         return out[out["root"] >= 0]
 
     return materialize(dealt.groupBy("table", "key", "low", "high").applyInPandas(compare, "row long, n long, root long"), "vector-links")

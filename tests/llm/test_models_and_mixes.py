@@ -179,6 +179,23 @@ def test_vector_links_and_odd_vectors(spark, vectors):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903, 904, None))
 
 
+def test_links_of_many_equal_vectors(spark, vectors):
+    """A third of the rows equal, some rows repeated whole, a column that clashes with a name used inside."""
+    points = np.concatenate((vectors, np.repeat(vectors[[0]], 290, axis=0), vectors[590:]))
+    ids = [*range(890), *range(590, 600)]
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in zip(ids, points)] + [(None, vectors[0].tolist(), "x")],
+                                  "vec_id long, embedding array<double>, row string")
+    got = sorted(vector_components(table).collect(), key=lambda r: (r["vec_id"] is None, r["vec_id"]))
+    assert len(got) == 901 and all(r["component_id"] == 0 for r in got if r["vec_id"] is None or r["vec_id"] >= 600)
+    assert not got[-1]["kept"] and sum(r["kept"] for r in got) == len({r["component_id"] for r in got}) + 10
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    most = {i: n + (unit[0] @ u >= 0.95) for i, n, u in zip(ids, links.tolist(), unit)}
+    assert all(r["n_links"] <= most[r["vec_id"]] for r in got[:-1])
+    assert sum(r["n_links"] for r in got[:-1]) >= 0.98 * sum(most[i] for i in ids)
+    assert vector_components(table.limit(0)).isEmpty()
+
+
 def test_neighbours_recall_and_small_tables(spark, vectors):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     got = nearest_neighbours(table, table.filter("vec_id % 20 = 0")).collect()
