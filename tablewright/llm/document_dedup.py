@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.columns import numbered_names
 from tablewright.llm.near_copies import near_copy_groups
 from tablewright.sources.scratch import materialize
 
@@ -43,6 +44,7 @@ def without_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     first = groups.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
     drops = (groups.join(first, "group").filter(place != F.col("first"))
              .select(F.col("doc_id").alias("_id"), F.col("text_sum").alias("_sum")))
-    marked = documents.withColumn("_own", own)
+    names = numbered_names(documents, "doc_id", "text")
+    marked = documents.toDF(*names).withColumn("_own", own)
     return (marked.join(drops, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_sum")), "left_anti")
-            .dropDuplicates(["doc_id", "_own"]).select(*documents.columns))
+            .dropDuplicates(["doc_id", "_own"]).select(*names).toDF(*documents.columns))

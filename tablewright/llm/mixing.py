@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.columns import numbered_names
 from tablewright.sources.scratch import materialize
 
 BLOCK = 4_000  # documents balanced together
@@ -192,12 +193,13 @@ def mixed_documents(documents: DataFrame, weights: list[int], most_times: int =
     joint number is dealt to them at random."""
     alike = mix_sources(documents, weights, most_times).groupBy(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size")).agg(F.avg("times").alias("_times"))
-    sized = documents.withColumn("_words", token_count("text"))
+    names = numbered_names(documents, "doc_id", "text", "source")
+    sized = documents.toDF(*names).withColumn("_words", token_count("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size"))
     extra = F.rand(7) < F.col("_times") - F.floor("_times")
     times = (F.floor("_times") + extra.cast("long")).cast("int")
     return (sized.join(alike.filter("_times > 0"), same)
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times))).select(*documents.columns))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times))).select(*names).toDF(*documents.columns))
 
 
 def _balancer(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.columns import numbered_names
 from tablewright.llm.near_copies import near_copy_groups
 from tablewright.llm.shared_stretches import shared_stretches
 from tablewright.llm.word_hashes import word_places
@@ -112,10 +113,11 @@ def without_repeats(documents: DataFrame, least_words: int = LEAST_WORDS, percen
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_sum").alias("_sum"))
              .agg(F.collect_set(F.when(F.col("first_word").isNull(), F.col("position"))).alias("_lines"), F.collect_set(part).alias("_parts")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_sum"))
-    out = documents.join(drops, same, "left")
+    names = numbered_names(documents, "doc_id", "text", "n_chars")
+    out = documents.toDF(*names).join(drops, same, "left")
     # Only texts that lose something are handed over.
     cut = without(F.when(F.col("_sum").isNotNull(), F.col("text")), "_lines", "_parts")
     out = out.withColumn("text", F.when(F.col("_sum").isNull(), F.col("text")).otherwise(cut))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.when(F.col("_sum").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return out.select(*documents.columns)
+    return out.select(*names).toDF(*documents.columns)
