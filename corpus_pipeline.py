@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.columns import numbered_names
 from tablewright.llm.document_dedup import without_copies
 from tablewright.llm.jobs import SOURCE_WEIGHTS, tokenizer_file
 from tablewright.llm.language_profiles import UNKNOWN, identify_languages, learn_languages
@@ -22,14 +23,23 @@ from tablewright.llm.repeated_paragraphs import without_repeats
 from tablewright.sources.scratch import materialize
 from tablewright.sources.tables import read_table
 
-# Cosine below which a text is like no language that the corpus declares.
+# Cosine below which a text is like no language that the corpus declares: for a
+# text of few words, more for each different word, and the most that is asked.
+# Short texts of a declared language are less like it than long ones are.
 LEAST_LIKENESS = 0.05
+LIKENESS_PER_WORD = 0.002
+FULL_LIKENESS = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the documents declare."""
-    judged = identify_languages(docs, learn_languages(docs))
-    return judged.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LIKENESS)).select(*docs.columns)
+    names = numbered_names(docs, "doc_id", "lang", "text")
+    plain = docs.toDF(*names)
+    judged = identify_languages(plain, learn_languages(plain))
+    different = F.size(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
+    # Words are only counted where the answer hangs on them.
+    like = (F.col("score") >= FULL_LIKENESS) | (F.col("score") >= LEAST_LIKENESS + LIKENESS_PER_WORD * different)
+    return judged.filter((F.col("lang_pred") != UNKNOWN) & like).select(*names).toDF(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
