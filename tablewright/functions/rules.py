@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import _col, tokenize
@@ -165,21 +165,28 @@ def ethnicity_of(text: Column | str, rules: RuleList = ETHNICITY_RULES) -> Colum
     return first_known(tokenize(text), rules)
 
 
-def rules_from_table(rule_rows: DataFrame, rule_set: str) -> RuleList:
-    """Build a rule list from a table of (rule_set, rule_order, match_kind,
-    pattern, label) rows.
-
-    Rules are ordered by ``rule_order``; the list's one ``default`` row gives the
-    default label. A rule table is configuration: it is read to the driver whole
-    and compiled into an expression.
-    """
+def rule_rows(table: DataFrame, rule_set: str) -> list[Row]:
+    """The distinct rows of one list of a rule table, in the order in which they
+    are tried; the ``default`` row comes last. A rule table is configuration and
+    is read to Spark's driver whole."""
     rows = (
-        rule_rows.filter(F.col("rule_set") == rule_set)
+        table.filter(F.col("rule_set") == rule_set)
         .select("rule_order", "match_kind", "pattern", "label")
         .dropDuplicates()
         .orderBy("rule_order", "match_kind", "pattern")
         .collect()
     )
+    return sorted(rows, key=lambda r: r["match_kind"] == "default")
+
+
+def rules_from_table(table: DataFrame, rule_set: str) -> RuleList:
+    """Build a rule list from a table of (rule_set, rule_order, match_kind,
+    pattern, label) rows.
+
+    Rules are ordered by ``rule_order``; the list's one ``default`` row gives the
+    default label. The list is compiled into an expression.
+    """
+    rows = rule_rows(table, rule_set)
     defaults = [r for r in rows if r["match_kind"] == "default"]
     if len(defaults) != 1:
         raise ValueError(f"rule set {rule_set!r} needs exactly one default row, found {len(defaults)}")
@@ -189,3 +196,24 @@ def rules_from_table(rule_rows: DataFrame, rule_set: str) -> RuleList:
         if r["match_kind"] != "default"
     )
     return RuleList(name=rule_set, rules=rules, default=defaults[0]["label"])
+
+
+def rule_use(values: DataFrame, value: str, n: str, rules: list[Row]) -> DataFrame:
+    """How many values each rule matches when taken alone (``matches``) and how
+    many it decides, being the first to match (``decides``): one row per rule of
+    ``rule_rows``, with its rule_order and label.
+
+    ``values`` holds each distinct ``value`` with its count ``n``; all rules are
+    tried in one pass. The default rule matches everything, null included, and
+    no other rule matches null. A rule that decides nothing can be removed
+    without changing a label.
+    """
+    tests = [F.lit(True) if r["match_kind"] == "default"
+             else F.coalesce(Rule(r["match_kind"], r["pattern"], r["label"]).test(F.col(value)), F.lit(False)) for r in rules]
+    tried = values.select(F.col(n).alias("n"), F.array(*tests).alias("hits")).withColumn("first", F.array_position("hits", True))
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+    counts = tried.agg(F.array(*[
+        F.struct(F.lit(r["rule_order"]).cast("int").alias("rule_order"), F.lit(r["label"]).alias("label"),
+                 total(F.col("hits")[i]).alias("matches"), total(F.col("first") == i + 1).alias("decides"))
+        for i, r in enumerate(rules)]).alias("use"))
+    return counts.select(F.inline("use"))

@@ -88,34 +88,47 @@ def exact_quantiles(df: DataFrame, group: str | Sequence[str], value: str, proba
     return quantiles_of_ranked(ranked, group, value, probabilities, names, few_groups=few_groups)
 
 
-def medians_of_counts(counts: DataFrame, group: str | Sequence[str], value: str, n: str = "n",
-                      median: str = "median") -> DataFrame:
-    """Per group: ``n`` (how many values there are) and their exact ``median``,
-    from a table with one row per group and distinct ``value`` and its count ``n``.
+def cumulative_counts(counts: DataFrame, group: str | Sequence[str], value: str, n: str = "n") -> DataFrame:
+    """A table with one row per group and distinct non-null ``value`` and its
+    count ``n``, with ``up_to`` (how many values of the group are at or below it)
+    and ``total`` (how many there are).
 
-    The median is the middle value, or the mean of the two middle ones. The
-    distinct values are sorted by range and counted up within each range; a
+    The distinct values are sorted by range and counted up within each range; a
     table with one row per range and group gives every range its start. So a
     group with very many values is spread over many tasks, and repeats of a
     value cost nothing. Null values are left out; a null group is a group.
     """
     groups, part = _groups(group), "_tw_part"
     keys = [F.col(g).asc_nulls_first() for g in groups]
-    known = counts.filter(F.col(value).isNotNull()).select(*groups, value, F.col(n).alias("_n"))
+    known = counts.filter(F.col(value).isNotNull()).select(*groups, value, n)
     # Stored once, so that the sampled ranges stay the same for both uses.
     sorted_counts = materialize(known.orderBy(*keys, value).withColumn(part, F.spark_partition_id()), "value-counts")
     whole = Window.partitionBy(*groups)
     before = whole.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sorted_counts.groupBy(part, *groups).agg(F.sum("_n").alias("_size")).select(
-        part, *groups, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"), F.sum("_size").over(whole).alias("_total"))
-    up_to = F.sum("_n").over(Window.partitionBy(part, *groups).orderBy(value))
-    placed = join_null_safe(sorted_counts.withColumn("_up_to", up_to), starts, [part, *groups])
-    last = F.col("_start") + F.col("_up_to")
+    starts = sorted_counts.groupBy(part, *groups).agg(F.sum(n).alias("_size")).select(
+        part, *groups, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"), F.sum("_size").over(whole).alias("total"))
+    in_range = F.sum(n).over(Window.partitionBy(part, *groups).orderBy(value))
+    placed = join_null_safe(sorted_counts.withColumn("_in_range", in_range), starts, [part, *groups])
+    return placed.select(*groups, value, n, (F.col("_start") + F.col("_in_range")).alias("up_to"), "total")
+
+
+def medians_of_counts(counts: DataFrame, group: str | Sequence[str], value: str, n: str = "n",
+                      median: str = "median") -> DataFrame:
+    """Per group: ``n`` (how many values there are) and their exact ``median``,
+    from a table with one row per group and distinct ``value`` and its count ``n``.
+
+    The median is the middle value, or the mean of the two middle ones. No
+    group's values are gathered (see ``cumulative_counts``). Null values are left
+    out; a null group is a group.
+    """
+    groups = _groups(group)
+    placed = cumulative_counts(counts, groups, value, n)
     # The two middle places, counted from 1, are one place when the total is odd.
-    middle = [F.floor((F.col("_total") + k) / 2) for k in (1, 2)]
-    hits = sum((F.when((place > last - F.col("_n")) & (place <= last), 1).otherwise(0) for place in middle), F.lit(0))
+    middle = [F.floor((F.col("total") + k) / 2) for k in (1, 2)]
+    last = F.col("up_to")
+    hits = sum((F.when((place > last - F.col(n)) & (place <= last), 1).otherwise(0) for place in middle), F.lit(0))
     picked = placed.withColumn("_hits", hits).filter("_hits > 0")
-    return picked.groupBy(*groups).agg(F.max("_total").alias(n), (F.sum(F.col(value) * F.col("_hits")) / 2).alias(median))
+    return picked.groupBy(*groups).agg(F.max("total").alias(n), (F.sum(F.col(value) * F.col("_hits")) / 2).alias(median))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequence[float],

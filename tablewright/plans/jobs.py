@@ -30,6 +30,8 @@ from tablewright.functions.rules import (
     first_known,
     location_label,
     normalized_location,
+    rule_rows,
+    rule_use,
     rules_from_table,
 )
 from tablewright.functions.text import canonical_company, strip_edges, token_stats, tokenize
@@ -38,8 +40,9 @@ from tablewright.operators.classifier import train_and_predict
 from tablewright.operators.relational import join_null_safe
 from tablewright.operators.similarity import one_edit_clusters
 from tablewright.plans import flowers as flower_plans
-from tablewright.plans import survey_analysis
+from tablewright.plans import survey_analysis, survey_reviews
 from tablewright.plans import survey as survey_plans
+from tablewright.plans.deliveries import load_deliveries
 from tablewright.plans.stages import Stage, run_chain
 from tablewright.sources.commits import VersionedTable
 from tablewright.sources.csv import read_csv_typed, write_csv
@@ -531,6 +534,51 @@ def survey_public_release(spark: SparkSession, tables_dir: str, out_dir: str | N
     return survey_plans.write_output(released, _out(spark, out_dir, "survey-release"))
 
 
+def rule_change_impact(spark: SparkSession, tables_dir: str, changes_dir: str | None = None) -> DataFrame:
+    """What testing the ethnicity keyword 'american' last would do to the counts
+    and median pay per label; the responses that change are written out."""
+    return survey_reviews.rule_change_impact(
+        _survey(spark, tables_dir), survey_reviews.moved_last(ETHNICITY_RULES, "american"), _out(spark, changes_dir, "label-changes"))
+
+
+def label_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the survey each classification rule matches and decides."""
+    table = read_table(spark, tables_dir, "label_rules")
+    latest = _latest(spark, tables_dir, "title", "location")
+    count = F.count(F.lit(1)).alias("n")
+    tokens = materialize(latest.select(F.explode(tokenize("title")).alias("value")).groupBy("value").agg(count), "title-tokens")
+    locations = latest.groupBy(F.lower(strip_edges("location")).alias("value")).agg(count)
+    used = [rule_use(values, "value", "n", rule_rows(table, name)).select(F.lit(name).alias("rule_set"), "*")
+            for name, values in (("title_family", tokens), ("seniority", tokens), ("work_mode", locations))]
+    return used[0].unionByName(used[1]).unionByName(used[2])
+
+
+def comparable_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed pay of each response as a yearly amount with its currency."""
+    return survey_reviews.comparable_pay(_survey(spark, tables_dir))
+
+
+def expected_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each response's pay beside what people with the same job family,
+    seniority, location and experience earn."""
+    table = read_table(spark, tables_dir, "label_rules")
+    return survey_reviews.expected_pay(_survey(spark, tables_dir), rules_from_table(table, "title_family"),
+                                       rules_from_table(table, "seniority"))
+
+
+def survey_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's cleaned answers are distributed from the snapshot's."""
+    family = rules_from_table(read_table(spark, tables_dir, "label_rules"), "title_family")
+    return survey_reviews.survey_drift(_survey(spark, tables_dir), _snapshot(spark, tables_dir), family)
+
+
+def survey_delivery_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The survey as published from its sound monthly deliveries; the others are
+    held back whole, with the checks that they failed."""
+    checks = quality.checks_from_table(read_table(spark, tables_dir, "quality_checks"), target_table=SURVEY)
+    return load_deliveries(_survey(spark, tables_dir), checks, _out(spark, root, "survey-deliveries"))
+
+
 def sample_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A seeded 1% sample of responses in every location stratum."""
     latest = _latest(spark, tables_dir, "salary", "location")
@@ -805,6 +853,17 @@ def failed_check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.failing_rows(_survey(spark, tables_dir), checks, ["response_id", "revision"])
 
 
+def suggest_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks that describe the stored snapshot, each tried on the newest
+    revision of every response."""
+    checks = quality.suggest_checks(_snapshot(spark, tables_dir))
+    report = quality.evaluate_checks(survey_plans.current_view(_survey(spark, tables_dir)), checks)
+    listed = [(c.check_id, c.kind, None if c.allowed_values is None else list(c.allowed_values)) for c in checks]
+    proposed = spark.createDataFrame(listed, "check_id bigint, kind string, allowed_values array<string>")
+    return report.join(F.broadcast(proposed), "check_id").select(
+        "column_name", "kind", "allowed_values", "min_ratio", "considered", "passing", "status")
+
+
 def quality_gate(spark: SparkSession, tables_dir: str, allow_warnings: bool = False) -> DataFrame:
     """The raw survey, unchanged, when its declared checks pass; else an error."""
     checks = quality.checks_from_table(read_table(spark, tables_dir, "quality_checks"), target_table=SURVEY)

@@ -627,3 +627,59 @@ SELECT response_id, CASE WHEN newest IS NULL THEN 'withdrawn' WHEN source IS NUL
        CASE WHEN source IS NOT NULL THEN altered END AS altered_columns
 FROM t
 """
+
+_LATE_AMERICAN_SQL = _ethnicity_label_sql("x").replace(" OR contains(x, 'american')", "").replace(
+    "ELSE 'unknown/other'", "WHEN contains(x, 'american') THEN 'white' ELSE 'unknown/other'")
+
+
+def _first_label_sql(label: str) -> str:
+    return (f"CASE WHEN toks IS NOT NULL THEN coalesce(list_filter(list_transform(toks, lambda x: {label}), "
+            "lambda l: l <> 'unknown/other')[1], 'unknown/other') END")
+
+
+RULE_CHANGE_IMPACT_SQL = f"""
+WITH t AS (SELECT {_tokens_sql('gender_ethnicity')} AS toks, {_SALARY_SQL} AS salary FROM ({LATEST_REVISION_SQL})),
+l AS (SELECT salary, {_first_label_sql(_ethnicity_label_sql('x'))} AS old, {_first_label_sql(_LATE_AMERICAN_SQL)} AS new FROM t),
+s AS (SELECT old AS ethnicity, 'old' AS side, salary, false AS moved FROM l
+      UNION ALL SELECT new, 'new', salary, old IS DISTINCT FROM new FROM l)
+SELECT ethnicity, CAST(count(*) FILTER (side = 'old') AS BIGINT) AS responses_old, CAST(count(*) FILTER (side = 'new') AS BIGINT) AS responses_new,
+       CAST(count(*) FILTER (moved) AS BIGINT) AS moved_in, median(salary) FILTER (side = 'old') AS median_old,
+       median(salary) FILTER (side = 'new') AS median_new
+FROM s GROUP BY ethnicity
+"""
+
+LABEL_RULE_AUDIT_SQL = rf"""
+WITH latest AS ({LATEST_REVISION_SQL}),
+v AS (SELECT s.name, t.token AS value FROM (SELECT unnest({_tokens_sql('title')}) AS token FROM latest) t,
+             (VALUES ('title_family'), ('seniority')) s(name)
+      UNION ALL SELECT 'work_mode', regexp_replace(lower(location), '^[\s]+|[\s]+$', '', 'g') FROM latest),
+c AS (SELECT name, value, count(*) AS n FROM v GROUP BY ALL),
+r AS (SELECT DISTINCT rule_set, rule_order, match_kind, pattern, label FROM label_rules WHERE rule_set IN ('title_family', 'seniority', 'work_mode')),
+hits AS (SELECT rule_set, rule_order, n, rule_order = min(rule_order) OVER (PARTITION BY name, value) AS decides
+         FROM c JOIN r ON name = rule_set AND CASE match_kind WHEN 'default' THEN true WHEN 'equals' THEN value = pattern
+              WHEN 'contains' THEN contains(value, pattern) ELSE regexp_full_match(value, pattern) END)
+SELECT r.rule_set, r.rule_order, r.label, CAST(coalesce(sum(n), 0) AS BIGINT) AS matches,
+       CAST(coalesce(sum(n) FILTER (decides), 0) AS BIGINT) AS decides
+FROM r LEFT JOIN hits ON r.rule_set = hits.rule_set AND r.rule_order = hits.rule_order GROUP BY ALL
+"""
+
+_PAY_NUMBER_SQL = r"([0-9]{1,3}(?:[,.][0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?"
+
+
+def _pay_amount_sql(i: int) -> str:
+    return f"TRY_CAST(regexp_replace(p.n{i}, '[,.]', '', 'g') || p.c{i} AS DOUBLE)"
+
+
+COMPARABLE_PAY_SQL = rf"""
+WITH t AS (SELECT response_id, regexp_extract(lower(salary),
+       '^[\s]*(approx\.)?[\s]*([$€£]?){_PAY_NUMBER_SQL}(k?)(?:[\s]*-[\s]*([$€£]?){_PAY_NUMBER_SQL}(k?))?[\s]*(usd|eur|gbp)?[\s]*(/hr)?[\s]*$',
+       ['about', 's1', 'n1', 'c1', 'k1', 's2', 'n2', 'c2', 'k2', 'code', 'hourly']) AS p FROM ({LATEST_REVISION_SQL})),
+named AS (SELECT *, list_distinct(list_filter([translate(p.s1, '$€£', 'UEG'), translate(p.s2, '$€£', 'UEG'), upper(p.code[1])],
+                                              lambda x: x <> '')) AS codes FROM t),
+amounts AS (SELECT *, {_pay_amount_sql(1)} * CASE WHEN p.k1 || p.k2 <> '' THEN 1000 ELSE 1 END AS a,
+                   CASE WHEN p.n2 <> '' THEN {_pay_amount_sql(2)} * CASE WHEN p.k2 <> '' THEN 1000 ELSE 1 END END AS b
+            FROM named WHERE p.n1 <> '' AND len(codes) < 2)
+SELECT l.response_id, CASE codes[1] WHEN 'U' THEN 'USD' WHEN 'E' THEN 'EUR' WHEN 'G' THEN 'GBP' END AS currency,
+       least(a, b) AS low, greatest(a, b) AS high, (least(a, b) + greatest(a, b)) / 2 * CASE WHEN p.hourly <> '' THEN 2080 ELSE 1 END AS yearly_pay
+FROM (SELECT DISTINCT response_id FROM survey_responses) l LEFT JOIN amounts ON l.response_id = amounts.response_id
+"""

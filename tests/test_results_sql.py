@@ -68,6 +68,9 @@ CASES = [
     (jobs.classify_by_rule_table, results_sql.CLASSIFY_BY_RULE_TABLE_SQL),
     (jobs.title_family_label, results_sql.TITLE_FAMILY_LABEL_SQL),
     (jobs.revision_changes, results_sql.REVISION_CHANGES_SQL),
+    (jobs.rule_change_impact, results_sql.RULE_CHANGE_IMPACT_SQL),
+    (jobs.label_rule_audit, results_sql.LABEL_RULE_AUDIT_SQL),
+    (jobs.comparable_pay, results_sql.COMPARABLE_PAY_SQL),
     (jobs.revision_change_counts, results_sql.REVISION_CHANGE_COUNTS_SQL),
     (jobs.salary_by_title_family, results_sql.SALARY_BY_TITLE_FAMILY_SQL),
     (jobs.flower_feed_load, results_sql.FLOWER_FEED_SQL),
