@@ -15,11 +15,11 @@ def _value_counts(df: DataFrame, keep: list[str], numbers: Sequence[str], labels
     """Rows per ``keep``, column and value; numbers and labels share one value type."""
     none = F.lit(None)
     cells = [(c, F.col(c), none) for c in numbers] + [(c, none, F.col(c)) for c in labels]
-    named = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.struct(
-            number.cast("double").alias("number"), label.cast("string").alias("label"))).alias("value"))
-        for c, number, label in cells])
-    return df.select(*keep, F.inline(named)).groupBy(*keep, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), number.cast("double").alias("number"), label.cast("string").alias("label"))
+                      for c, number, label in cells])
+    counts = df.select(*keep, F.inline(named)).groupBy(*keep, "column_name", "number", "label").agg(F.count(F.lit(1)).alias("n"))
+    value = F.when(F.col("number").isNotNull() | F.col("label").isNotNull(), F.struct("number", "label"))
+    return counts.select(*keep, "column_name", value.alias("value"), "n")
 
 
 def distribution_drift(df: DataFrame, stored: DataFrame, group: str, numbers: Sequence[str], labels: Sequence[str]) -> DataFrame:

@@ -86,10 +86,11 @@ def survey_drift(raw: DataFrame, stored: DataFrame, family: RuleList) -> DataFra
     answers = ["salary", "experience_years", "location", "gender_ethnicity", "title"]
 
     def cleaned(df: DataFrame, *keep: str) -> DataFrame:
-        return df.select(
+        tokens = df.select(*keep, "salary", "experience_years", "location", tokenize("gender_ethnicity").alias("people"), tokenize("title").alias("title"))
+        return tokens.select(
             *keep, salary_number("salary").alias("salary"), decimal_number("experience_years").alias("experience"),
-            location_label("location").alias("location"), ethnicity_of("gender_ethnicity")["label"].alias("ethnicity"),
-            first_known(tokenize("title"), family)["label"].alias("title_family"))
+            location_label("location").alias("location"), first_known("people", ETHNICITY_RULES)["label"].alias("ethnicity"),
+            first_known("title", family)["label"].alias("title_family"))
 
     month = F.to_date(F.date_trunc("month", "submitted_at")).alias("month")
     revisions = raw.select("response_id", "revision", month, *answers).dropDuplicates(["response_id", "revision"])
