@@ -8,7 +8,8 @@ of one first letter together, so the work stays in array operations.
 
 ``common_prefixes`` gives, in text order, how many letters each suffix shares
 with the one before it in the array (the permuted form). Only irreducible
-values are compared letter by letter; the rest follow from their neighbours.
+values are compared, several letters at once; the rest follow from their
+neighbours.
 """
 
 from __future__ import annotations
@@ -172,39 +173,44 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, small, leaders)
 
 
+def _packed(text: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """For each place in the text and its end, the next letters in one number,
+    with the letters it holds and the bits of each. Beyond the end stands a
+    letter of its own, so two different suffixes always differ there."""
+    low = int(text.min())
+    bits = (int(text.max()) - low + 1).bit_length()
+    at_once = max(1, 63 // bits)
+    letters = np.zeros(len(text) + at_once, dtype=np.int64)
+    letters[: len(text)] = text - low + 1
+    words = np.zeros(len(text) + 1, dtype=np.int64)
+    for i in range(at_once):
+        words = (words << bits) | letters[i : i + len(words)]
+    return words, at_once, bits
+
+
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """For each suffix, in text order, the letters it shares with the one before
     it in ``order``, counted up to ``most``."""
     n = len(text)
+    if n < 2:
+        return np.zeros(n, dtype=np.int64)
     before = np.full(n, -1, dtype=np.int64)
     before[order[1:]] = order[:-1]
     at = np.arange(n)
-    has = before >= 0
     free = np.ones(n, dtype=bool)
-    inner = np.flatnonzero(has & (before > 0) & (at > 0))
+    inner = np.flatnonzero((before > 0) & (at > 0))
     free[inner] = text[inner - 1] != text[before[inner] - 1]
     shared = np.zeros(n, dtype=np.int64)
-    live = np.flatnonzero(free & has)
-    for step in range(most):
-        other = before[live]
-        live = live[(np.maximum(live, other) + step < n)]
-        live = live[text[live + step] == text[before[live] + step]]
-        if not len(live):
-            break
-        shared[live] = step + 1
-    # A value that repeats its left neighbour's match is one less than it; where
-    # the neighbour's was cut at the limit, the suffixes are compared directly.
+    words, at_once, bits = _packed(text)
+    live = np.flatnonzero(free & (before >= 0))
+    other, done = before[live], 0
+    while len(live):  # compared in full, as the neighbours' values follow from these
+        differ = words[live + done] ^ words[other + done]
+        same = differ == 0
+        ended, differ = live[~same], differ[~same]
+        shared[ended] = done + sum((differ >> (bits * i)) == 0 for i in range(1, at_once))
+        live, other = live[same], other[same]
+        done += at_once
+    # A value that repeats its left neighbour's match is one less than it.
     last = np.maximum.accumulate(np.where(free, at, 0))
-    follows = np.maximum(shared[last] - (at - last), 0)
-    cut = (shared[last] == most) & ~free
-    out = np.where(free, shared, follows)
-    live = np.flatnonzero(cut)
-    for step in range(most):
-        if not len(live):
-            break
-        reach = live[(np.maximum(live, before[live]) + step < n)]
-        reach = reach[text[reach + step] == text[before[reach] + step]]
-        out[np.setdiff1d(live, reach, assume_unique=True)] = step
-        live = reach
-    out[live] = most
-    return out
+    return np.minimum(shared[last] - (at - last), most)

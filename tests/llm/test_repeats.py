@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -141,6 +142,23 @@ def test_suffix_arrays_equal_sorting():
             assert shared[b] == n
 
 
+def test_comparing_long_repeats_takes_less_time_than_sorting_them():
+    r = np.random.default_rng(5)
+    passages = r.integers(97, 123, (400, 300))
+    text = np.concatenate([np.append(passages[i], r.integers(97, 123, 9)) for i in r.permutation(np.repeat(np.arange(400), 3))])
+
+    def least_time(work) -> float:
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    order = suffix_array(text)
+    assert least_time(lambda: common_prefixes(text, order, 200)) < least_time(lambda: suffix_array(text))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert document_components(empty).isEmpty()
