@@ -16,6 +16,7 @@ shuffled. Sequence numbers carry the task's number and do not repeat.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,7 +29,9 @@ TIERS = (1024, 512, 256, 128)
 STEP_TOKENS = 1 << 19  # tokens of a step group
 HELD_PIECES = 20_000  # pieces packed together
 END = 0
-KNOWN_WORDS = 800_000  # encoded words a task remembers
+HELD_BYTES = 1 << 24  # of their ids
+BATCH_BYTES = 1 << 22  # ids returned at a time
+KNOWN_WORDS = 100_000  # encoded words a task remembers, and as many from before
 
 # How byte-level BPE cuts a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -56,6 +59,7 @@ class WordEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self._merger()
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _merger(self):
         """A ``tiktoken`` encoder of the same vocabulary, where the file allows one."""
@@ -83,6 +87,10 @@ class WordEncoder:
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _merged(self, word: str) -> bytes:
+        ids = self.merge(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __call__(self, text: str) -> bytes:
         if self.merge is None:
             return self._encode(text)
@@ -96,11 +104,12 @@ class WordEncoder:
         try:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
+            if len(known) > KNOWN_WORDS:  # common words are soon met again and taken over
+                self.before, self.known = known, {}
+                known = self.known
             for word in words:
                 if word not in known:
-                    known[word] = np.array(self.merge(word), dtype="<u4").tobytes()
+                    known[word] = self.before.get(word) or self._merged(word)
             return b"".join(map(known.__getitem__, words))
 
 
@@ -180,9 +189,13 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, tiers: tuple[int,
         held: list[tuple[int | None, bytes]] = []
         size = 0
 
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, zip(*rows))], names=names)
+
         def close() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
-            rows = []
+            rows, copied = [], 0
             for window, parts in pack_pieces([len(ids) // 4 for _, ids in held], tiers):
                 offset = 0
                 step = first + (numbers[window] * window // STEP_TOKENS) * len(tiers) + tiers.index(window)
@@ -192,17 +205,20 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, tiers: tuple[int,
                     own = ids[4 * start : 4 * (start + length)]
                     rows.append((doc_id, start, length, zlib.crc32(own), len(ids) // 4, sequence, offset, window, step, own))
                     offset += length
+                    copied += len(own)
                 sequence += 1
-            for i in range(0, len(rows), 10_000):
-                columns = zip(*rows[i : i + 10_000])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names=names)
+                # The ids are copied for one batch at a time, not for all pieces at once.
+                if copied >= BATCH_BYTES:
+                    yield batch_of(rows)
+                    rows, copied = [], 0
+            if rows:
+                yield batch_of(rows)
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 held.append((doc_id, encode(text.as_py() or "") + end))
                 size += len(held[-1][1])
-                if len(held) >= HELD_PIECES or size >= 1 << 26:
+                if len(held) >= HELD_PIECES or size >= HELD_BYTES:
                     yield from close()
                     held, size = [], 0
         if held:

@@ -131,6 +131,18 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_encoder_remembers_a_bounded_number_of_words():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, plain = WordEncoder(path), Tokenizer.from_file(path)
+    for start in range(0, 300_000, 1000):
+        encode(" ".join(f"w{i}" for i in range(start, start + 1000)))
+    assert sum(len(v) for v in vars(encode).values() if isinstance(v, dict)) < 210_000
+    for text in ("w5 w150000 w299999", "w299999 new w5"):  # forgotten, older and recent words
+        assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_fill_windows():
     r = random.Random(6)
     for _ in range(100):
