@@ -62,6 +62,25 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise error
 
 
+def run_with_state(writer: DataStreamWriter, checkpoint: str, spark: SparkSession) -> None:
+    """``run_until_caught_up`` for a query that keeps state between batches.
+
+    Each batch loads and stores the state of every shuffle partition, however
+    little it holds. So a new query gets no more partitions than the cluster
+    has cores, and the cost of a batch does not grow with
+    ``spark.sql.shuffle.partitions``. A query that goes on from a checkpoint
+    keeps the number it began with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    # A query copies the session's settings when it starts.
+    spark.conf.set(setting, str(min(int(usual), max(2, spark.sparkContext.defaultParallelism))))
+    try:
+        run_until_caught_up(writer, checkpoint)
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def clean_stream(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Append cleaned survey rows to a Parquet folder; returns the output read back."""
     writer = clean_survey(stream).writeStream.format("parquet").option("path", output).outputMode("append")
@@ -111,7 +130,7 @@ def replace_by_key(current: DataFrame | None, updates: DataFrame, key: list[str]
 def _aggregate_to_table(aggregated: DataFrame, key: list[str], table_root: str, checkpoint: str) -> DataFrame:
     table = VersionedTable(aggregated.sparkSession, table_root)
     sink = _versioned_sink(table, lambda current, batch: replace_by_key(current, batch, key))
-    run_until_caught_up(aggregated.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    run_with_state(aggregated.writeStream.outputMode("update").foreachBatch(sink), checkpoint, aggregated.sparkSession)
     out = table.read()
     return out if out is not None else aggregated.sparkSession.createDataFrame([], aggregated.schema)
 
@@ -156,5 +175,5 @@ def watermarked_daily_counts(stream: DataFrame, output: str, checkpoint: str,
     counts = unique.groupBy("_day").agg(F.count(F.lit(1)).alias("revisions"))
     rows = counts.select(F.to_date("_day").alias("day"), "revisions")
     writer = rows.writeStream.format("parquet").option("path", output).outputMode("append")
-    run_until_caught_up(writer, checkpoint)
+    run_with_state(writer, checkpoint, stream.sparkSession)
     return stream.sparkSession.read.parquet(output)

@@ -161,3 +161,17 @@ def test_reading_the_input_is_recorded_but_not_copied(spark, survey, workdir):
     out = survey_plans.run_resumable(spark, survey, run)
     assert_same(spark_rows(out), spark_rows(survey_plans.clean_survey(survey)))
     assert not [name for name in os.listdir(run) if "read" in name]
+
+
+def test_state_partitions_follow_the_cores_not_the_setting(spark, survey, workdir):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    survey.limit(20).write.parquet(f"{workdir}/few")
+    cores = max(2, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 9))
+    try:
+        watermarked_daily_counts(read_survey_stream(spark, f"{workdir}/few"), f"{workdir}/days", f"{workdir}/progress")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 9)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    for operator in os.scandir(f"{workdir}/progress/state"):
+        assert sum(part.name.isdigit() for part in os.scandir(operator)) == cores
