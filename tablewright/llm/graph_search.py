@@ -13,7 +13,8 @@ vectors found get their ids back.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from tablewright.sources.scratch import materialize
 SHARD = 4_000  # vectors of a graph
 LINKS = 12  # neighbours of a vector; twice as many on the lowest level
 BUILD_BEAM = 48
+BLOCK = 32  # vectors measured together while a graph is built
 BEAM = 160
 QUERIES = 2_000  # queries of a block
 PARTS = 256  # parts that the copies of a vector are thinned in
@@ -36,6 +38,7 @@ class Graph:
 
     def __init__(self, vectors: np.ndarray, links: list[np.ndarray], top: int):
         self.vectors, self.links, self.top = vectors, links, top
+        self.squares = np.einsum("ij,ij->i", vectors, vectors)
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> Graph:
@@ -44,12 +47,17 @@ class Graph:
         graph = cls(vectors, [np.full((n, 2 * LINKS if i == 0 else LINKS), -1, dtype=np.int32) for i in range(levels.max() + 1)], 0)
         height = levels[0]
         for i in range(1, n):
+            if i % BLOCK == 1:  # a shard is small, so one product costs less than many small steps for each vector
+                new, met = slice(i, i + BLOCK), slice(i + BLOCK)
+                block = graph.squares[new, None] + graph.squares[met] - 2 * vectors[new] @ vectors[met].T
+            apart = block[(i - 1) % BLOCK].tolist()
             at = [graph.top]
             for level in range(height, -1, -1):
-                found = graph._walk(vectors[i], at, level, BUILD_BEAM if level <= levels[i] else 1)
+                found = graph._walk(lambda at: [apart[v] for v in at], at, level, BUILD_BEAM if level <= levels[i] else 1)
                 at = [v for _, v in found]
                 if level <= levels[i]:
-                    chosen = graph._spread(found, LINKS)
+                    # The product blurs distances between near copies, so those found are measured again.
+                    chosen = graph._spread(sorted(zip(graph._far(vectors[i], at), at)), LINKS)
                     graph.links[level][i, : len(chosen)] = chosen
                     for other in chosen:
                         graph._link(other, i, level)
@@ -57,15 +65,15 @@ class Graph:
                 height, graph.top = levels[i], i
         return graph
 
-    def _far(self, query: np.ndarray, at) -> np.ndarray:
-        apart = self.vectors[at] - query
-        return np.einsum("ij,ij->i", apart, apart)
+    def _far(self, query: np.ndarray, at: list[int]) -> list[float]:
+        apart = self.vectors.take(at, axis=0) - query
+        return np.einsum("ij,ij->i", apart, apart).tolist()
 
-    def _walk(self, query: np.ndarray, start: list[int], level: int, beam: int) -> list[tuple[float, int]]:
-        """The ``beam`` nearest vectors met on a level, nearest first."""
+    def _walk(self, far: Callable[[list[int]], list[float]], start: list[int], level: int, beam: int) -> list[tuple[float, int]]:
+        """The ``beam`` nearest vectors met on a level, nearest first; ``far`` measures vectors."""
         links = self.links[level]
-        seen = set(start)
-        queue = list(zip(self._far(query, start).tolist(), start))
+        seen = {-1, *start}
+        queue = list(zip(far(start), start))
         heapq.heapify(queue)
         best = [(-d, v) for d, v in queue]
         heapq.heapify(best)
@@ -73,11 +81,11 @@ class Graph:
             distance, at = heapq.heappop(queue)
             if len(best) >= beam and distance > -best[0][0]:
                 break
-            fresh = [v for v in links[at].tolist() if v >= 0 and v not in seen]
+            fresh = [v for v in links[at].tolist() if v not in seen]
             if not fresh:
                 continue
             seen.update(fresh)
-            for d, v in zip(self._far(query, fresh).tolist(), fresh):
+            for d, v in zip(far(fresh), fresh):
                 if len(best) < beam:
                     heapq.heappush(best, (-d, v))
                 elif d < -best[0][0]:
@@ -92,19 +100,18 @@ class Graph:
         if len(found) <= most:
             return [v for _, v in found]
         at = [v for _, v in found]
-        near = self.vectors[at]
-        square = np.einsum("ij,ij->i", near, near)
+        near, square = self.vectors.take(at, axis=0), self.squares.take(at)
         between = square[:, None] + square[None, :] - 2 * near @ near.T
+        blocks = between < np.array([d for d, _ in found])
         blocked = np.zeros(len(at), dtype=bool)
-        own = np.array([d for d, _ in found])
         chosen = []
         for i in range(len(at)):
             if not blocked[i]:
                 chosen.append(i)
                 if len(chosen) == most:
                     break
-                blocked |= between[i] < own
-        rest = [i for i in range(len(at)) if i not in set(chosen)]
+                blocked |= blocks[i]
+        rest = sorted(set(range(len(at))).difference(chosen))
         return [at[i] for i in (chosen + rest)[:most]]
 
     def _link(self, at: int, new: int, level: int) -> None:
@@ -114,14 +121,15 @@ class Graph:
             row[free[0]] = new
             return
         others = [*row.tolist(), new]
-        found = sorted(zip(self._far(self.vectors[at], others).tolist(), others))
+        found = sorted(zip(self._far(self.vectors[at], others), others))
         row[:] = self._spread(found, len(row))
 
     def search(self, query: np.ndarray, count: int, beam: int = BEAM) -> list[int]:
+        far = partial(self._far, query)
         at = [self.top]
         for level in range(len(self.links) - 1, 0, -1):
-            at = [v for _, v in self._walk(query, at, level, 1)]
-        return [v for _, v in self._walk(query, at, 0, max(beam, count))][:count]
+            at = [v for _, v in self._walk(far, at, level, 1)]
+        return [v for _, v in self._walk(far, at, 0, max(beam, count))][:count]
 
 
 def _smallest_ids(rows: DataFrame, most: int) -> DataFrame:

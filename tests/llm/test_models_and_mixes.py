@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import jobs
-from tablewright.llm.graph_search import nearest_neighbours
+from tablewright.llm.graph_search import Graph, nearest_neighbours
 from tablewright.llm.language_profiles import identify_languages, learn_languages
 from tablewright.llm.mixing import _nearest, flight, mix_sources, mixed_documents
 from tablewright.llm.packing import WordEncoder, pack_documents, pack_pieces
@@ -237,6 +237,37 @@ def test_neighbours_among_many_equal_vectors(spark):
     assert sum(len(want[q] & got[q]) for q in want) >= 0.97 * 10 * len(want)
 
 
+def test_graph_measures_new_vectors_together(monkeypatch):
+    """Near copies keep their neighbours, and a vector is not measured anew at every step of its walk."""
+    r = np.random.RandomState(7)
+    vectors = np.repeat(r.standard_normal((50, 16)), 12, axis=0) * (1 + 1e-6 * r.standard_normal((600, 16)))
+    vectors = vectors[r.permutation(600)]
+    calls, far = [], Graph._far
+    monkeypatch.setattr(Graph, "_far", lambda self, query, at: calls.append(len(at)) or far(self, query, at))
+    graph = Graph.build(vectors)
+    assert len(calls) < 20 * 600
+    for i in range(0, 600, 10):
+        apart = ((vectors - vectors[i]) ** 2).sum(axis=1)
+        assert graph.search(vectors[i], 10) == np.argsort(apart)[:10].tolist()
+
+
+def test_neighbours_of_odd_rows(spark):
+    """Null ids and vectors, zero vectors, rows that come twice, an id with two vectors, vectors of two lengths."""
+    r = np.random.RandomState(8)
+    sound = [(i, r.standard_normal(8 if i % 3 else 5).tolist()) for i in range(90)] + [(7, r.standard_normal(8).tolist())]
+    odd = [(None, sound[1][1]), (200, None), (201, [0.0] * 8), (202, [1.0, None] * 4), (203, [float("nan")] * 8), (204, [])]
+    table = spark.createDataFrame(sound + sound[:20] + odd, "vec_id long, embedding array<double>")
+    got: dict = {}
+    for row in nearest_neighbours(table, table.filter("vec_id % 10 = 0 or vec_id is null or vec_id > 200")).collect():
+        got.setdefault(row["query_id"], []).append((row["rank"], row["vec_id"], row["score"]))
+    assert sorted(got) == list(range(0, 90, 10))
+    for query, found in got.items():
+        own = np.array(sound[query][1])
+        want = sorted((np.sqrt(((own - v) ** 2).sum()), i) for i, v in sound if i != query and len(v) == len(own))[:10]
+        assert [f[:2] for f in sorted(found)] == [(n, i) for n, (_, i) in enumerate(want, 1)]
+        assert [f[2] for f in sorted(found)] == pytest.approx([d for d, _ in want])
+
+
 @pytest.mark.parametrize("common", [0.0, 0.8, 0.97])
 def test_tables_bring_pairs_together_whatever_vectors_share(common):
     r = np.random.RandomState(6)
