@@ -14,6 +14,7 @@ from tablewright.operators.quality import allowed_values_check, quality_gate
 from tablewright.operators.relational import exclude_value
 from tablewright.sources.csv import FLOWER_SCHEMA, line_fields, parse_lines, typed_fields
 from tablewright.sources.feeds import FeedTable
+from tablewright.sources.scratch import materialize
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -79,7 +80,9 @@ def load_feed(lines: DataFrame, root: str) -> FeedTable:
     feed = FeedTable(lines.sparkSession, root, LINE_KEY)
     split = lines.filter("line != ''").select(*LINE_KEY, "line", line_fields(F.col("line")).alias("_tw_fields"))
     typed = split.select(*LINE_KEY, "line", F.size("_tw_fields").alias("_tw_count"), *typed_fields(F.col("_tw_fields")))
-    judged = typed.withColumn("reasons", _faults(F.col("_tw_count")))
+    reasoned = typed.withColumn("reasons", _faults(F.col("_tw_count"))).drop("_tw_count")
+    # Stored, as a filter on the reasons would otherwise split every line again for each field it tests.
+    judged = materialize(reasoned.withColumn("line", F.when(F.size("reasons") > 0, F.col("line"))), "feed-lines")
     feed.load(judged.filter("size(reasons) = 0").select(*LINE_KEY, *FLOWER_SCHEMA.names),
               judged.filter("size(reasons) > 0").select(*LINE_KEY, "line", "reasons"))
     return feed

@@ -7,6 +7,7 @@ import pytest
 from tablewright.operators.quality import evaluate_checks
 from tablewright.plans import jobs
 from tablewright.plans.flowers import load_feed, remaining_species_check
+from tablewright.sources.feeds import FeedTable
 from tablewright.sources.snapshots import SnapshotVersionNotFound, list_snapshot_versions, read_snapshot_version
 
 GOOD = "5.1,3.5,1.4,0.2,Iris-virginica"
@@ -46,6 +47,29 @@ def test_loading_again_changes_nothing_and_a_mended_line_leaves_quarantine(spark
     assert [(r["line_no"], r["line"]) for r in feed.quarantined().collect()] == [(3, "yy")]
 
 
+def test_lines_are_split_once_for_both_tables(spark, workdir, monkeypatch):
+    plans, load = [], FeedTable.load
+
+    def planned(self, sound, faulty):
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in (sound, faulty))
+        return load(self, sound, faulty)
+
+    monkeypatch.setattr(FeedTable, "load", planned)
+    load_feed(delivery(spark, ("a", 1, GOOD), ("a", 2, "x")), f"{workdir}/feed")
+    assert len(plans) == 2 and not any("regexp_extract_all" in plan for plan in plans)
+
+
+def test_odd_keys_and_lines_are_loaded_like_others(spark, workdir):
+    """Null lines and an empty delivery give nothing; null keys count as one key, in each table on its own."""
+    lines = delivery(spark, (None, 1, GOOD), (None, 1, GOOD), ("a", None, "x"), ("a", None, "x"), ("a", 3, None), ("a", 4, GOOD), ("a", 4, "y"))
+    feed = load_feed(lines, f"{workdir}/feed")
+    assert sorted((r["file_name"] or "", r["line_no"]) for r in feed.loaded().collect()) == [("", 1), ("a", 4)]
+    assert [(r["file_name"], r["line_no"], r["line"]) for r in feed.quarantined().collect()] == [("a", None, "x")]
+    assert feed.log.records()[0]["info"] == '{"loaded": 2, "quarantine": 2}'
+    none = load_feed(lines.limit(0), f"{workdir}/empty")
+    assert none.loaded().isEmpty() and none.quarantined().isEmpty()
+
+
 def test_a_stopped_load_is_never_read(spark, workdir):
     feed = load_feed(delivery(spark, ("a", 1, GOOD)), f"{workdir}/feed")
     feed.loaded().write.parquet(f"{workdir}/feed/_loads/00000002-stopped/loaded")
