op9_packing: merge whole texts instead of single words

Symptom: Encoding the documents takes nearly all of the query's CPU time, in Python.
Evidence: Each new word cost a call of its own: 785,000 calls for 8,000 documents, nearly half of the encoding time. Texts with runs of white space went to a tokenizer about six times slower.
Fix: A text goes to the merger whole, or in parts of up to 20,000 characters if it is very long. The store of known words and the detour for white space are gone; the token ids are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 335 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3212 -> 2315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 189 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,7 +16,6 @@ shuffled. Sequence numbers carry the task's number and do not repeat.
 from __future__ import annotations
 
 import re
-import struct
 import zlib
 from collections.abc import Iterator
 
@@ -31,25 +30,18 @@ HELD_PIECES = 20_000  # pieces packed together
 END = 0
 HELD_BYTES = 1 << 24  # of their ids
 BATCH_BYTES = 1 << 22  # ids returned at a time
-KNOWN_WORDS = 100_000  # encoded words a task remembers, and as many from before
 
 # How byte-level BPE cuts a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Runs of white space that the tokenizer may split by what follows them.
-_OPEN_SPACE = re.compile(r"\s  |\s\s$")
-
 
 class WordEncoder:
     """Token ids of a text, by a ``tokenizers`` file, as packed 32-bit numbers.
 
-    A byte-level BPE tokenizer never joins a letter with a blank after it. With
-    such a file a text is encoded word by word, each with the blank before it;
-    words met before are looked up and new ones merged by ``tiktoken`` with the
-    file's vocabulary, which gives the same ids faster. Texts with runs of white
-    space whose split depends on what comes next are encoded whole, and so are
-    texts that hold a special token's name (it gets that token's id) and every
-    text with any other kind of tokenizer.
+    With a byte-level BPE file ``tiktoken`` merges with the file's vocabulary,
+    which gives the same ids faster. Texts that hold a special token's name (it
+    gets that token's id) go to the tokenizer itself, and so does every text
+    with any other kind of tokenizer.
     """
 
     def __init__(self, path: str):
@@ -58,8 +50,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self._merger()
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
 
     def _merger(self):
         """A ``tiktoken`` encoder of the same vocabulary, where the file allows one."""
@@ -87,30 +77,16 @@ class WordEncoder:
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _merged(self, word: str) -> bytes:
-        ids = self.merge(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _merged(self, text: str) -> bytes:
+        return np.array(self.merge(text), dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         if self.merge is None:
             return self._encode(text)
-        if _OPEN_SPACE.search(text) or any(token in text for token in self.added):
-            # A very long text goes in parts, cut only before a single blank between words.
-            parts = re.findall(r"(?s).{1,20000}(?:(?<=\S)(?= \S)|$)|.+?(?:(?<=\S)(?= \S)|$)", text)
-            return b"".join(map(self._encode, parts))
-        first, *rest = text.split(" ")
-        words = [first, *[" " + word for word in rest]]
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > KNOWN_WORDS:  # common words are soon met again and taken over
-                self.before, self.known = known, {}
-                known = self.known
-            for word in words:
-                if word not in known:
-                    known[word] = self.before.get(word) or self._merged(word)
-            return b"".join(map(known.__getitem__, words))
+        # A very long text goes in parts, cut only before a single blank between words.
+        parts = re.findall(r"(?s).{1,20000}(?:(?<=\S)(?= \S)|$)|.+?(?:(?<=\S)(?= \S)|$)", text)
+        special = any(token in text for token in self.added)
+        return b"".join(map(self._encode if special else self._merged, parts))
 
 
 def pack_pieces(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[tuple[int, list[tuple[int, int, int]]]]:

@@ -120,6 +120,19 @@ def test_packing_is_an_exact_round_trip(spark, odd_documents):
         assert at <= window <= 1024
 
 
+def test_a_text_is_merged_whole_however_it_is_spaced():
+    """Made-up texts of new words, runs of white space and great length: same ids as the tokenizer, a few calls each."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, calls = WordEncoder(path), []
+    merge = encode.merge
+    encode.merge = lambda text: calls.append(text) or merge(text)
+    new = " ".join(f"w{i}rd" for i in range(300))
+    for text in ("", " ", "a   b\n\n", f"{new}\n\n   {new}  \n", "\u3000\xa0 x\t\t y ", "漢字" * 50, f"{new} " * 40):
+        calls.clear()
+        assert encode(text) == np.array(encode.tokenizer.encode(text).ids, dtype="<u4").tobytes()
+        assert "".join(calls) == text and len(calls) <= 1 + len(text) // 15_000
+
+
 def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
